@@ -1,0 +1,51 @@
+"""Language analysers for ``sentiment.analyser_scorer``.
+
+Each function returns a factory that is a closure. Spark ships closures by value, so executors
+need not have this library installed.
+"""
+
+import importlib.util
+import re
+from collections.abc import Callable
+
+from starmart.operators.sentiment import NEGATION_FACTOR, NEGATIONS, Analyser
+
+# Everyday English words of praise and blame, by polarity.
+_EVERYDAY_WORDS = {
+    1.0: "amazing best brilliant delicious excellent fantastic perfect superb wonderful",
+    0.5: "enjoyable fresh good great love lovely nice pleasant tasty terrific",
+    -0.5: "bad bland burnt disappointing greasy poor soggy stale tasteless",
+    -1.0: "appalling awful disgusting dreadful hate horrible inedible terrible worst",
+}
+
+
+def textblob_analyser() -> Callable[[], Analyser]:
+    """Polarity by the optional TextBlob package, which the executors must have."""
+
+    def make() -> Analyser:
+        from textblob import TextBlob
+
+        return lambda text: TextBlob(text).polarity
+
+    return make
+
+
+def everyday_word_analyser() -> Callable[[], Analyser]:
+    """Polarity by a few everyday words: a rough stand-in that needs no package and no lexicon."""
+    polarities = {word: value for value, words in _EVERYDAY_WORDS.items() for word in words.split()}
+
+    def analyse(text: str) -> float:
+        words = re.findall("[a-z]+", text.lower())
+        hits = [
+            polarities[word] * (NEGATION_FACTOR if before in NEGATIONS else 1)
+            for before, word in zip(["", *words], words)
+            if word in polarities
+        ]
+        return sum(hits) / len(hits) if hits else 0.0
+
+    return lambda: analyse
+
+
+def default_analyser() -> Callable[[], Analyser]:
+    """TextBlob where it is installed, and the stand-in otherwise."""
+    return textblob_analyser() if importlib.util.find_spec("textblob") else everyday_word_analyser()
