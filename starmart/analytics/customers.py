@@ -39,7 +39,9 @@ def rfm_scores(orders: DataFrame) -> DataFrame:
         for index, (name, merit) in enumerate(merits.items())
     ]
     recency = F.lit(latest).cast("int") - F.unix_date("last_date")
-    return customers.select("customer_id", recency.alias("recency_days"), "orders", "revenue", *scores)
+    return customers.select(
+        "customer_id", recency.alias("recency_days"), "orders", "revenue", *scores
+    )
 
 
 def _score_cuts(customers: DataFrame, merits: list[Column], population: int) -> dict[int, list]:
@@ -47,10 +49,9 @@ def _score_cuts(customers: DataFrame, merits: list[Column], population: int) ->
     values = F.array(*(merit.cast(MONEY_SUM_TYPE) for merit in merits))
     counts = customers.select(F.posexplode(values).alias("measure", "value"))
     counts = counts.groupBy("measure", "value").count()
-    totals = with_running_total(counts, ["measure", "value"], "count", "running")
-    at_most = F.col("running") - F.col("measure").cast("bigint") * population
+    totals = with_running_total(counts, ["measure"], ["value"], F.col("count"), "at_most")
     cuts = [
-        F.min(F.when(at_most * SCORE_LEVELS >= level * population, F.col("value")))
+        F.min(F.when(F.col("at_most") * SCORE_LEVELS >= level * population, F.col("value")))
         for level in range(1, SCORE_LEVELS)
     ]
     return dict(totals.groupBy("measure").agg(F.array(*cuts)).collect())
@@ -85,7 +86,7 @@ def discount_usage(orders: DataFrame) -> DataFrame:
     Of two orders at the same time, the one that is earlier in the source is the first.
     """
     offer = ["order_month", "discount_construct"]
-    per_customer = (
+    per_customer = materialize(
         orders.withColumn("order_month", month_start("order_placed_at"))
         .groupBy("customer_id", *offer)
         .agg(
@@ -95,14 +96,18 @@ def discount_usage(orders: DataFrame) -> DataFrame:
             F.min(F.struct("order_placed_at", "src_pos")).alias("earliest"),
         )
     )
-    first_order = F.min("earliest").over(Window.partitionBy("customer_id"))
+    first_orders = (
+        per_customer.groupBy("customer_id")
+        .agg(F.min_by(F.struct(*offer), "earliest").alias("offer"))
+        .select("offer.*", F.lit(True).alias("won_customer"))
+    )
     return (
-        per_customer.withColumn("won_customer", F.col("earliest") == first_order)
+        per_customer.unionByName(first_orders, allowMissingColumns=True)
         .groupBy(*offer)
         .agg(
             F.sum("orders").alias("orders"),
-            F.count("*").alias("customers"),
-            F.count_if("won_customer").alias("first_orders"),
+            F.count("customer_id").alias("customers"),
+            F.count("won_customer").alias("first_orders"),
             *(money_sum(name).alias(name) for name in ("subtotal", "discount", "revenue")),
         )
         .withColumn("discount_rate", ratio(F.col("discount"), F.col("subtotal")))

@@ -2,11 +2,12 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.orders import item_lines, line_dish, line_quantity
 from starmart.operators.itemsets import frequent_itemsets
+from starmart.operators.ordering import with_running_total
 from starmart.sources.scratch import materialize
 
 
@@ -24,16 +25,17 @@ def dish_sales(orders: DataFrame) -> DataFrame:
         F.zip_with("dishes", "lines", lambda dish, line: tally(dish, 0, line_quantity(line))),
         F.transform(F.array_distinct("dishes"), lambda dish: tally(dish, 1, F.lit(0))),
     )
-    menu = Window.partitionBy("restaurant_id").orderBy(F.desc("quantity"), "dish")
-    return (
+    sold = (
         orders.withColumn("lines", item_lines("items_in_order"))
         .withColumn("dishes", F.transform("lines", line_dish))
         .select("restaurant_id", F.inline(tallies))
         .where(F.col("dish").isNotNull())
         .groupBy("restaurant_id", "dish")
         .agg(F.sum("orders").alias("orders"), F.sum("quantity").alias("quantity"))
-        .withColumn("dish_rank", F.row_number().over(menu))
     )
+    best_first = [F.desc("quantity"), "dish"]
+    ranked = with_running_total(sold, ["restaurant_id"], best_first, F.lit(1), "dish_rank")
+    return ranked.withColumn("dish_rank", F.col("dish_rank").cast("int"))
 
 
 def frequent_dish_sets(
@@ -45,9 +47,9 @@ def frequent_dish_sets(
     """
     dishes = F.array_compact(F.transform(item_lines("items_in_order"), line_dish))
     baskets = materialize(
-        orders.groupBy(F.sort_array(F.array_distinct(dishes)).alias("items")).agg(
-            F.count("*").alias("baskets")
-        )
+        orders.groupBy(F.sort_array(F.array_distinct(dishes)).alias("items"))
+        .agg(F.count("*").alias("baskets"))
+        .withColumn("basket_id", F.sha2(F.to_json("items"), 256))
     ).where(F.size("items") > 0)
     total = baskets.select(F.sum("baskets")).first()[0] or 0
     threshold = max(min_baskets, math.ceil(total / one_basket_in))

@@ -13,9 +13,9 @@ from starmart.analytics import (
     sales,
     sessions,
 )
-from starmart.model.layouts import EVENTS, ORDERS, SURVEY
-from starmart.plans.queries import dim_restaurant, fact_reviews, read_orders
-from starmart.plans.records import complete_records, timed_events
+from starmart.model.layouts import ORDERS
+from starmart.plans.inputs import read_orders, read_responses, read_timed_events
+from starmart.plans.queries import dim_restaurant, fact_reviews
 from starmart.sources.raw import read_raw
 from starmart.sources.scratch import materialize
 from starmart.sources.store import scratch_store
@@ -94,27 +94,27 @@ def frequent_dish_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per app session."""
-    return sessions.session_summary(_timed_events(spark, data_dir))
+    return sessions.session_summary(read_timed_events(spark, data_dir))
 
 
 def session_conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily funnel of sessions from view to cart to purchase."""
-    return sessions.conversion_funnel(_timed_events(spark, data_dir))
+    return sessions.conversion_funnel(read_timed_events(spark, data_dir))
 
 
 def event_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How users move from one kind of event to the next, and where sessions end."""
-    return sessions.event_transitions(_timed_events(spark, data_dir))
+    return sessions.event_transitions(read_timed_events(spark, data_dir))
 
 
 def product_cart_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views, carts, abandoned carts, purchases and revenue of each app product."""
-    return products.cart_conversion(_timed_events(spark, data_dir))
+    return products.cart_conversion(read_timed_events(spark, data_dir))
 
 
 def product_navigation_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """App products ranked by how browsing flows into them."""
-    return products.navigation_rank(_timed_events(spark, data_dir))
+    return products.navigation_rank(read_timed_events(spark, data_dir))
 
 
 def review_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,18 +129,18 @@ def review_sentiment_mismatches(spark: SparkSession, data_dir: str) -> DataFrame
 
 def survey_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Respondents compared by occupation and age band."""
-    return respondents.segment_summary(_responses(spark, data_dir))
+    return respondents.segment_summary(read_responses(spark, data_dir))
 
 
 def survey_rating_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which answers go with good or bad restaurant and delivery ratings."""
-    return respondents.rating_correlations(_responses(spark, data_dir))
+    return respondents.rating_correlations(read_responses(spark, data_dir))
 
 
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily, weekly and monthly active users, estimated from stored daily sketches."""
     with scratch_store(spark).change() as stored:
-        sketches = estimates.daily_user_sketches(_timed_events(spark, data_dir))
+        sketches = estimates.daily_user_sketches(read_timed_events(spark, data_dir))
         stored.replace(estimates.DAILY_USERS, sketches)
     return estimates.active_users(stored.read(estimates.DAILY_USERS))
 
@@ -153,12 +153,4 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 def approx_frequent_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's most viewed app products, without an exact count for every product."""
-    return estimates.frequent_products(_timed_events(spark, data_dir))
-
-
-def _timed_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return timed_events(read_raw(spark, data_dir, EVENTS))
-
-
-def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return complete_records(read_raw(spark, data_dir, SURVEY), SURVEY)
+    return estimates.frequent_products(read_timed_events(spark, data_dir))

@@ -1,7 +1,7 @@
 """Restaurants over time and against each other.
 
-Orders are aggregated before any window, so the busiest restaurant brings a window no more than one
-row per day, or per distinct measured value.
+Orders are aggregated first, so the busiest restaurant brings a plain window no more than one row
+per day.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -12,6 +12,7 @@ from starmart.model.layouts import ORDERS
 from starmart.model.tables import RESTAURANT_ATTRIBUTES
 from starmart.operators.frames import all_of, null_safe_join
 from starmart.operators.graphs import connected_components
+from starmart.operators.ordering import with_running_total
 from starmart.operators.skew import lookup
 from starmart.plans import marts
 from starmart.plans.records import typed_records
@@ -66,19 +67,16 @@ def duration_percentiles(orders: DataFrame) -> DataFrame:
 
     They are read off the counts of each distinct value, so no task holds a restaurant's orders.
     """
-    counts = (
+    series = ["restaurant_id", "duration"]
+    counts = materialize(
         orders.unpivot("restaurant_id", list(_DURATIONS.values()), "duration", "minutes")
-        .groupBy("restaurant_id", "duration", "minutes")
+        .groupBy(*series, "minutes")
         .count()
     )
-    readable = F.when(F.col("minutes").isNotNull(), F.col("count"))
-    series = Window.partitionBy("restaurant_id", "duration")
-    ranked = counts.withColumns(
-        {
-            "up_to": F.sum(readable).over(series.orderBy("minutes")),
-            "size": F.sum(readable).over(series),
-        }
-    )
+    readable = F.when(F.col("minutes").isNotNull(), F.col("count")).otherwise(0)
+    sizes = materialize(counts.groupBy(*series).agg(F.sum(readable).alias("size")))
+    cumulative = with_running_total(counts, series, ["minutes"], readable, "up_to")
+    ranked = lookup(cumulative, sizes, series)
 
     def percentile(column: str, percent: int) -> Column:
         hundredths = (F.col("size") - 1) * percent

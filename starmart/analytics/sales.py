@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from starmart.functions.measures import money_mean, money_sum, ratio, rounded_percent
 from starmart.functions.orders import has_failed
 from starmart.functions.times import month_start, weekday_name
+from starmart.operators.skew import lookup
 from starmart.plans import marts
+from starmart.sources.scratch import materialize
 
 LAST_KM_BIN = 20
 LAST_ITEMS_BIN = 10
@@ -76,20 +78,23 @@ def distance_items_histogram(orders: DataFrame) -> DataFrame:
 def cancellation_losses(orders: DataFrame) -> DataFrame:
     """Per restaurant and reason: the failed orders, what they cost, and their share of all."""
     failed = has_failed(F.col("order_status"))
-    outcomes = orders.groupBy(
-        "restaurant_id",
-        failed.alias("failed"),
-        F.when(failed, F.col("cancellation_reason")).alias("cancellation_reason"),
-    ).agg(
-        F.count("*").alias("orders"),
-        money_sum("total").alias("lost_total"),
-        money_sum("restaurant_compensation").alias("compensation"),
-        money_sum("restaurant_penalty").alias("penalty"),
+    reason = F.when(failed, F.col("cancellation_reason")).alias("cancellation_reason")
+    costs = {
+        "lost_total": "total",
+        "compensation": "restaurant_compensation",
+        "penalty": "restaurant_penalty",
+    }
+    outcomes = materialize(
+        orders.groupBy("restaurant_id", failed.alias("failed"), reason).agg(
+            F.count("*").alias("orders"), *(money_sum(of).alias(name) for name, of in costs.items())
+        )
     )
-    all_orders = F.sum("orders").over(Window.partitionBy("restaurant_id"))
-    return (
-        outcomes.withColumn("pct_of_orders", rounded_percent(F.col("orders"), all_orders))
-        .where("failed")
-        .drop("failed")
-        .withColumnRenamed("orders", "failed_orders")
+    # Reasons are free text, so a window over one restaurant's reasons would have no bound.
+    totals = outcomes.groupBy("restaurant_id").agg(F.sum("orders").alias("all_orders"))
+    return lookup(outcomes.where("failed"), materialize(totals), ["restaurant_id"]).select(
+        "restaurant_id",
+        "cancellation_reason",
+        F.col("orders").alias("failed_orders"),
+        *costs,
+        rounded_percent(F.col("orders"), F.col("all_orders")).alias("pct_of_orders"),
     )

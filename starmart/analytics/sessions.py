@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.events import ADD_TO_CART, PRODUCT_VIEW, PURCHASE, is_event
 from starmart.functions.measures import money_sum, ratio
-from starmart.functions.times import MICROS_PER_SECOND
+from starmart.functions.times import MICROS_PER_SECOND, micros_between
 from starmart.operators.ordering import with_preceding
 from starmart.operators.skew import lookup
 from starmart.sources.scratch import materialize
@@ -68,7 +68,7 @@ def conversion_funnel(events: DataFrame) -> DataFrame:
         )
     )
     first_view, last_purchase = F.col("first_view"), F.col("last_purchase")
-    carts = events.where(is_event(ADD_TO_CART)).select(*SESSION, F.struct(*EVENT_ORDER).alias("cart"))
+    carts = events.where(is_event(ADD_TO_CART)).withColumn("cart", F.struct(*EVENT_ORDER))
     converted = (
         lookup(carts, sessions.where(first_view < last_purchase), SESSION)
         .where(F.col("cart").between(first_view, last_purchase))
@@ -89,7 +89,7 @@ def conversion_funnel(events: DataFrame) -> DataFrame:
 
 
 def event_transitions(events: DataFrame) -> DataFrame:
-    """How often and how quickly one kind of event follows another. A null ``to_event`` is an end."""
+    """How often and how fast one kind of event follows another. A null ``to_event`` is an end."""
     named = in_sessions(events).where(F.col("event_name").isNotNull())
     steps = with_preceding(
         named.select(*SESSION, *EVENT_ORDER, "event_name"),
@@ -98,7 +98,7 @@ def event_transitions(events: DataFrame) -> DataFrame:
         F.struct("event_name", "event_time"),
         "next",
     )
-    micros = F.timestamp_diff("MICROSECOND", "event_time", "next.event_time")
+    micros = micros_between(F.col("event_time"), F.col("next.event_time"))
     leaving = F.sum("transitions").over(Window.partitionBy("from_event"))
     return (
         steps.groupBy(

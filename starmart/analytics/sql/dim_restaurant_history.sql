@@ -17,7 +17,8 @@ WITH triples AS (
     WINDOW history AS (PARTITION BY restaurant_id ORDER BY valid_from)
 )
 SELECT v.restaurant_id, number::INTEGER AS "version", v.state[1] AS restaurant_name,
-       v.state[2] AS subzone, v.state[3] AS city, valid_from, valid_to, sum(orders)::BIGINT AS orders
+       v.state[2] AS subzone, v.state[3] AS city, valid_from, valid_to,
+       sum(orders)::BIGINT AS orders
 FROM versions v JOIN daily d ON v.restaurant_id = d.restaurant_id
 WHERE order_date >= valid_from AND (valid_to IS NULL OR order_date < valid_to)
 GROUP BY ALL

@@ -3,8 +3,8 @@ WITH padded AS (
     SELECT * FROM dim_customer UNION ALL BY NAME SELECT NULL AS customer_id
 ), numbers AS (
     SELECT COLUMNS([
-        'restaurant_rating', 'delivery_rating', 'age', 'family_size', 'orders_placed', 'order_value',
-        'delivery_time', 'ease_convenience', 'health_concern', 'bad_experience',
+        'restaurant_rating', 'delivery_rating', 'age', 'family_size', 'orders_placed',
+        'order_value', 'delivery_time', 'ease_convenience', 'health_concern', 'bad_experience',
         'more_offers_discount', 'self_cooking', 'late_delivery', 'poor_hygiene'
     ])::DOUBLE
     FROM padded

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starmart.functions.text import fold_text
+from starmart.functions.text import whole_field
 
 # The five-point agreement scale.
 AGREEMENT_SCORES = {
@@ -26,4 +26,5 @@ def agreement_score(answer: Column) -> Column:
 
 def yes_flag(answer: Column) -> Column:
     """Whether the answer means yes, whatever its case and padding. Never null."""
-    return F.coalesce(fold_text(answer).isin(*YES_ANSWERS), F.lit(False))
+    any_ascii_case = "(?i-U:" + "|".join(YES_ANSWERS) + ")"
+    return answer.rlike(whole_field(any_ascii_case)).eqNullSafe(True)

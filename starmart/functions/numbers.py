@@ -12,9 +12,11 @@ from starmart.functions.text import strip_text, whole_field
 DECIMAL_TYPE = "decimal(10,2)"
 
 _MANTISSA = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
+_SMALL_INTEGER = r"^[0-9]{1,9}\z"
 _PLAIN = r"^[0-9]++\.?+[0-9]*+\z"
 _NUMERAL = whole_field(rf"{_MANTISSA}(?:[eE][+-]?+[0-9]++)?+")
-# Spark reads 0e99 as an overflow, and would expand 1e-999999999 digit by digit.
+# Spark's cast reads 0e99 as an overflow, and expands a long exponent digit by digit.
+_CASTABLE = whole_field(rf"{_MANTISSA}(?:[eE][+-]?+0*[0-9]{{1,4}})?")
 _VANISHING = whole_field(
     rf"(?:[+-]?+(?:0++\.?+0*+|\.0++)[eE][+-]?+[0-9]++|{_MANTISSA}[eE]-0*+[0-9]{{5,}}+)"
 )
@@ -39,7 +41,13 @@ def to_truncated_int(text: Column) -> Column:
     """The number truncated toward zero to a 32-bit integer."""
     # The fraction goes before the cast, which would round a long run of nines up.
     whole = F.regexp_replace(_numeral(text), r"\.[0-9]*\z", ".0")
-    return whole.try_cast("decimal(38,28)").try_cast("int")
+    general = whole.try_cast("decimal(38,28)").try_cast("int")
+    return F.when(text.rlike(_SMALL_INTEGER), text.try_cast("int")).otherwise(general)
+
+
+def may_be_out_of_range(text: Column) -> Column:
+    """A quick test that clears most texts: a large number needs nine characters or an exponent."""
+    return (F.octet_length(text) >= 9) | text.contains("e") | text.contains("E")
 
 
 def _numeral(text: Column) -> Column:
@@ -47,5 +55,5 @@ def _numeral(text: Column) -> Column:
     return (
         F.when(text.rlike(_PLAIN), text)
         .when(text.rlike(_VANISHING), "0")
-        .when(is_numeral(text), strip_text(text))
+        .when(text.rlike(_CASTABLE), strip_text(text))
     )

@@ -25,6 +25,7 @@ EVENT_TIME_PATTERN = whole_field(
 )
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_MICROSECOND = timedelta(microseconds=1)
 
 
 def to_order_time(text: Column) -> Column:
@@ -58,14 +59,18 @@ def to_review_time(text: Column) -> Column:
     return from_unix_seconds(to_unix_seconds(text))
 
 
-def slot_start(time: Column | str, length: timedelta) -> Column:
+def micros_between(earlier: Column, later: Column) -> Column:
+    """The exact time that passed. ``timestamp_diff`` would go through the session's time zone."""
+    return F.call_function("div", later - earlier, F.lit(_MICROSECOND))
+
+
+def slot_start(time: Column, length: timedelta) -> Column:
     """The start of the time's slot, when slots of the given length are counted from 1970."""
-    micros = F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), time)
-    into_slot = F.pmod(micros, length // timedelta(microseconds=1))
+    into_slot = F.pmod(micros_between(F.expr(_EPOCH), time), length // _MICROSECOND)
     return F.timestamp_add("MICROSECOND", -into_slot, time)
 
 
-def hour_start(time: Column | str) -> Column:
+def hour_start(time: Column) -> Column:
     """The time cut to the hour. ``date_trunc`` would go through the session's time zone."""
     return slot_start(time, timedelta(hours=1))
 

@@ -85,6 +85,13 @@ class Field:
         """Whether a value can be too wide or too large for the warehouse."""
         return self.kind.is_number or self.width is not None
 
+    @cached_property
+    def may_be_oversize(self) -> Column:
+        """A test of a bounded field that parses nothing, and that every oversize value passes."""
+        if self.kind.is_number:
+            return numbers.may_be_out_of_range(F.col(self.name))
+        return F.octet_length(self.name) > self.width - len(self.prefix)
+
     @cached_property
     def oversize(self) -> Column:
         """Whether the raw value of a bounded field doesn't fit. Null counts as false."""

@@ -1,9 +1,10 @@
 """Graph algorithms over edge tables. Every iteration is written down, which cuts the lineage."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from starmart.operators.skew import lookup
+from starmart.operators.skew import fits_broadcast, lookup
+from starmart.session import hot_key_rows
 from starmart.sources.scratch import materialize
 
 
@@ -12,36 +13,44 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has two columns. A node that is the smallest of its component has no row. This
     alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014), so a chain of any length takes a logarithmic number of steps.
+    MapReduce and Beyond" (2014), which shorten even the longest chain in a few iterations.
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("smaller"))
     while True:
         links = materialize(links.where(F.col("node") != F.col("smaller")).distinct())
-        parents = links.groupBy("node").agg(F.min("smaller").alias("parent"))
-        if _is_settled(links):
+        unsettled, top_degree = _progress(links)
+        if not unsettled:
             return links.withColumnRenamed("smaller", "component")
-        links = _small_star(_large_star(links, materialize(parents)))
-
-
-def _is_settled(links: DataFrame) -> bool:
-    """Whether every node has at most one link downward, and none if it has one from above."""
-    roles = links.select("node", F.lit(1).alias("down")).union(links.select("smaller", F.lit(0)))
-    nodes = roles.groupBy("node").agg(F.sum("down").alias("down"), F.count("*").alias("links"))
-    return nodes.where((F.col("down") > 0) & (F.col("links") > 1)).isEmpty()
+        has_hub = top_degree >= hot_key_rows(links.sparkSession)
+        # Large star: each link moves from its smaller end to that end's own parent.
+        links = _with_parent(links, "smaller", has_hub).select(
+            "node", F.coalesce("parent", "smaller").alias("smaller")
+        )
+        # Small star: each node, and all its smaller neighbours, link to the smallest of them.
+        links = _with_parent(materialize(links), "node", has_hub).select(
+            F.explode(F.array("node", "smaller")).alias("node"), F.col("parent").alias("smaller")
+        )
 
 
-def _large_star(links: DataFrame, parents: DataFrame) -> DataFrame:
-    """Move each link from its smaller end to that end's own parent."""
-    moved = lookup(links, parents.withColumnRenamed("node", "smaller"), ["smaller"], "left")
-    return materialize(moved.select("node", F.coalesce("parent", "smaller").alias("smaller")))
+def _progress(links: DataFrame) -> tuple[int, int]:
+    """How many nodes have more than their one link to a root, and the most links of any node."""
+    down = F.count_if(F.col("end") == 0)
+    nodes = (
+        links.select(F.posexplode(F.array("node", "smaller")).alias("end", "node"))
+        .groupBy("node")
+        .agg(down.alias("down"), F.count("*").alias("degree"))
+    )
+    unsettled = (F.col("down") > 0) & (F.col("degree") > 1)
+    return nodes.select(F.count_if(unsettled), F.max("degree")).first()
 
 
-def _small_star(links: DataFrame) -> DataFrame:
-    """Link each node, and all its smaller neighbours, to the smallest of them."""
-    parents = materialize(links.groupBy("node").agg(F.min("smaller").alias("parent")))
-    neighbours = lookup(links, parents, ["node"]).select("smaller", "parent")
-    return parents.union(neighbours).toDF("node", "smaller")
+def _with_parent(links: DataFrame, end: str, has_hub: bool) -> DataFrame:
+    """Add the ``parent`` of one end of each link: its smallest smaller neighbour, if it has any."""
+    parents = links.groupBy("node").agg(F.min("smaller")).toDF(end, "parent")
+    if has_hub:
+        return lookup(links, materialize(parents), [end], "left")
+    return links.join(parents, end, "left")
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
@@ -56,16 +65,21 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     )
     # A loop that passes nothing keeps a node that no edge reaches in every iteration's table.
     shares = materialize(shares.union(outgoing.select("source", "source", F.lit(0.0))))
-    received = materialize(shares.select(F.col("target").alias("node")).distinct())
-    nodes = received.count()
-    ranks = received.withColumn("rank", F.lit(1 / max(nodes, 1)))
-    for _ in range(iterations if nodes else 0):
+    nodes = materialize(shares.select(F.col("target").alias("node")).distinct())
+    size = max(nodes.count(), 1)
+    ranks = nodes.withColumn("rank", F.lit(1 / size))
+    # The ranks never change in size. If they are too large to broadcast, both sides of the join
+    # are plain tables, for which adaptive execution splits a hub's partition.
+    is_small = fits_broadcast(ranks)
+    for _ in range(iterations):
+        flow = Observation()
         received = materialize(
-            shares.join(ranks, F.col("source") == F.col("node"))
+            shares.join(F.broadcast(ranks) if is_small else ranks, F.col("source") == F.col("node"))
             .groupBy(F.col("target").alias("node"))
             .agg(F.sum(F.col("rank") * F.col("share")).alias("received"))
+            .observe(flow, F.sum("received").alias("total"))
         )
         # Whatever didn't flow along an edge, by damping or from a dead end, is spread evenly.
-        rest = (1 - received.select(F.sum("received")).scalar()) / nodes
+        rest = (1 - (flow.get["total"] or 0)) / size
         ranks = received.select("node", (F.col("received") + rest).alias("rank"))
     return ranks

@@ -1,8 +1,8 @@
 """Frequent itemsets up to a given size.
 
 MLlib's FP-growth has no size limit, so a few copies of one long basket make it list an exponential
-number of sets. This grows sets one item at a time instead, as in the prefix projection of Pei et
-al., "PrefixSpan" (2001): each basket row carries a set and the later items that may extend it.
+number of sets. This grows sets one item at a time instead, as in Agrawal and Srikant's Apriori
+(1994): only a frequent set is extended, and only by a frequent item that follows it in a basket.
 """
 
 from pyspark.sql import DataFrame
@@ -16,27 +16,22 @@ from starmart.sources.scratch import materialize
 def frequent_itemsets(baskets: DataFrame, min_baskets: int, max_size: int) -> DataFrame:
     """The sets of 2 to ``max_size`` items that at least ``min_baskets`` baskets contain.
 
-    Each input row is a sorted array of distinct ``items`` and the number of ``baskets`` that equal
-    it. Each result row is the same for a set, plus ``item_baskets``, the counts of its single items.
-    Only frequent sets are extended, and candidates are counted map-side, so none is shuffled.
+    Each input row is an array of distinct ``items`` with a unique ``basket_id`` and the number of
+    ``baskets`` that it stands for; it is read twice. Each result row has a set's sorted ``items``,
+    its ``baskets``, and ``item_baskets``, the counts of its single items.
     """
-    occurrences = baskets.select(
-        F.slice("items", 1, 0).alias("set"), F.col("items").alias("basket"), "baskets"
-    ).withColumn("used", F.lit(0))
+    contents = baskets.select("basket_id", "baskets", F.explode("items").alias("item"))
+    singles = _frequent(contents, "item", min_baskets).withColumnRenamed("baskets", "count")
+    occurrences = _starts(lookup(contents, singles, ["item"], "left_semi"))
+
     levels = []
-    for _ in range(max_size):
+    for size in range(2, max_size + 1):
         candidates = _extended(occurrences)
-        frequent = materialize(
-            candidates.groupBy("set")
-            .agg(F.sum("baskets").alias("baskets"))
-            .where(F.col("baskets") >= min_baskets)
-        )
-        levels.append(frequent)
-        if len(levels) < max_size:
-            occurrences = lookup(candidates, frequent.select("set"), ["set"])
+        levels.append(_frequent(candidates, "set", min_baskets))
+        if size < max_size:
+            occurrences = lookup(candidates, levels[-1].select("set"), ["set"], "left_semi")
 
-    singles = levels[0].select(F.col("set")[0].alias("item"), F.col("baskets").alias("count"))
-    members = union_all(levels[1:]).withColumn("item", F.explode("set"))
+    members = union_all(levels).withColumn("item", F.explode("set"))
     return (
         lookup(members, singles, ["item"])
         .groupBy(F.col("set").alias("items"), "baskets")
@@ -44,8 +39,25 @@ def frequent_itemsets(baskets: DataFrame, min_baskets: int, max_size: int) -> Da
     )
 
 
+def _frequent(candidates: DataFrame, key: str, min_baskets: int) -> DataFrame:
+    counts = candidates.groupBy(key).agg(F.sum("baskets").alias("baskets"))
+    return materialize(counts.where(F.col("baskets") >= min_baskets))
+
+
+def _starts(contents: DataFrame) -> DataFrame:
+    """Each item as a ``set`` of one, with its ``basket`` and how many of that are ``used`` up."""
+    baskets = contents.groupBy("basket_id", "baskets").agg(
+        F.sort_array(F.collect_list("item")).alias("basket")
+    )
+    return _extended(
+        materialize(baskets.where(F.size("basket") > 1)).withColumns(
+            {"set": F.slice("basket", 1, 0), "used": F.lit(0)}
+        )
+    )
+
+
 def _extended(occurrences: DataFrame) -> DataFrame:
-    """Each set with one more item, from those after the first ``used`` of its basket."""
+    """Each set with one more item, from those of its basket that are not used up."""
     return (
         occurrences.where(F.col("used") < F.size("basket"))
         .withColumn("used", F.explode(F.sequence(F.col("used") + 1, F.size("basket"))))

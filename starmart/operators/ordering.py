@@ -1,10 +1,11 @@
 """Window functions over a whole table, or over groups of any size, without a single-task sort.
 
 Each cuts the ordered rows into slices of similar size, works inside the slices in parallel, and
-passes one summary row per slice on to the later slices.
+passes one summary per slice on to the later slices. The keyed ones do that for hot keys only, and
+give the others a plain window. All write their input down, so pass only the columns needed.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -14,75 +15,89 @@ from starmart.operators.frames import null_safe_join
 from starmart.operators.skew import hot_keys
 from starmart.sources.scratch import materialize
 
-_SLICE = "_slice"
-_PLACE = "_place_in_slice"
 # monotonically_increasing_id counts a partition's rows in its lowest 33 bits.
 ROW_ID_BITS = 33
 
+Order = Sequence[Column | str]
+
+_SLICE = "_slice"
+_PLACE = "_place_in_slice"
+_WITHIN = "_within_slice"
+_CARRIED = "_from_earlier_slices"
+
 
 def place_in_partition() -> Column:
     """A row's place in its partition, from 0. It is stable only once it has been written."""
     return F.monotonically_increasing_id().bitwiseAND(2**ROW_ID_BITS - 1)
 
 
-def with_row_number(df: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+def with_row_number(df: DataFrame, order: Order, name: str) -> DataFrame:
     """Number all rows from 1, without gaps. ``order`` must tell all rows apart."""
     sliced = _sliced(df, order)
-    number = _sum_of_earlier_slices(sliced, F.lit(1)) + F.col(_PLACE) + 1
+    # One count per slice is collected, and so no more than there are shuffle partitions.
+    sizes = dict(sliced.groupBy(_SLICE).count().collect())
+    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
+    number = F.get(F.lit(list(starts)), F.col(_SLICE)) + F.col(_PLACE)
     return sliced.withColumn(name, number).drop(_SLICE, _PLACE)
 
 
-def with_running_total(df: DataFrame, order: Sequence[str], count: str, name: str) -> DataFrame:
-    """Add the sum of the integer column ``count`` over all rows up to and including this one."""
-    sliced = _sliced(df, order)
-    so_far = Window.partitionBy(_SLICE).orderBy(_PLACE).rowsBetween(Window.unboundedPreceding, 0)
-    total = _sum_of_earlier_slices(sliced, F.col(count)) + F.sum(count).over(so_far)
-    return sliced.withColumn(name, total).drop(_SLICE, _PLACE)
+def with_running_total(
+    df: DataFrame, keys: Sequence[str], order: Order, count: Column, name: str
+) -> DataFrame:
+    """Add the sum of ``count``, which is never null, over a key's rows up to and including this."""
+    rows = _over_earlier_rows(df, keys, order, count, F.sum, F.sum(count))
+    total = F.coalesce(_CARRIED, F.lit(0)) + F.coalesce(_WITHIN, F.lit(0)) + count
+    return rows.withColumn(name, total).drop(_WITHIN, _CARRIED)
 
 
 def with_preceding(
-    df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: Column, name: str
+    df: DataFrame, keys: Sequence[str], order: Order, value: Column, name: str
 ) -> DataFrame:
     """Add the last non-null ``value`` among the earlier rows of the same key.
 
     With a value that is never null this is ``lag``; with one that only some rows have, it is an
-    as-of lookup. Ordinary keys take a plain window and only hot ones are sliced.
+    as-of lookup.
     """
+    last_of_slice = F.max_by(value, F.when(value.isNotNull(), F.col(_PLACE)))
+    rows = _over_earlier_rows(df, keys, order, value, lambda of: F.last(of, True), last_of_slice)
+    return rows.withColumn(name, F.coalesce(_WITHIN, _CARRIED)).drop(_WITHIN, _CARRIED)
+
+
+def _over_earlier_rows(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    value: Column,
+    aggregate: Callable[[Column], Column],
+    slice_summary: Column,
+) -> DataFrame:
+    """Aggregate a key's earlier rows in two parts: those of the row's slice, and those before."""
+    df = materialize(df)
     hot = hot_keys(df, keys)
     ordinary = df if hot is None else null_safe_join(df, hot, keys, "left_anti")
-    result = ordinary.withColumn(name, F.last(value, True).over(_earlier_rows(keys, order)))
+    result = ordinary.withColumns(
+        {_WITHIN: aggregate(value).over(_earlier_rows(keys, order)), _CARRIED: F.lit(None)}
+    )
     if hot is None:
         return result
 
     piece = [*keys, _SLICE]
     sliced = _sliced(null_safe_join(df, hot, keys, "left_semi"), [*keys, *order])
+    carry = aggregate(F.col("summary")).over(_earlier_rows(keys, [_SLICE])).alias(_CARRIED)
     # At most one row per hot key plus one per slice, which bounds the broadcast.
-    carried = (
-        sliced.groupBy(*piece)
-        .agg(F.max_by(value, F.when(value.isNotNull(), F.col(_PLACE))).alias("_last"))
-        .select(*piece, F.last("_last", True).over(_earlier_rows(keys, [_SLICE])).alias("_carried"))
-    )
-    inside = sliced.withColumn(name, F.last(value, True).over(_earlier_rows(piece, [_PLACE])))
-    crowded = null_safe_join(inside, F.broadcast(carried), piece)
-    return result.unionByName(
-        crowded.withColumn(name, F.coalesce(name, "_carried")).select(*result.columns)
-    )
+    carried = sliced.groupBy(*piece).agg(slice_summary.alias("summary")).select(*piece, carry)
+    within = sliced.withColumn(_WITHIN, aggregate(value).over(_earlier_rows(piece, [_PLACE])))
+    crowded = null_safe_join(within, F.broadcast(carried), piece).drop(_SLICE, _PLACE)
+    return result.unionByName(crowded)
 
 
-def _earlier_rows(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
+def _earlier_rows(keys: Sequence[str], order: Order) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _sliced(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def _sliced(df: DataFrame, order: Order) -> DataFrame:
     """The rows with their slice and place, written down because the cuts come from a sample."""
     ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
     return materialize(
         ordered.withColumns({_SLICE: F.spark_partition_id(), _PLACE: place_in_partition()})
     )
-
-
-def _sum_of_earlier_slices(sliced: DataFrame, count: Column) -> Column:
-    """Collects one number per slice, and so no more than there are shuffle partitions."""
-    sums = dict(sliced.groupBy(_SLICE).agg(F.sum(count)).collect())
-    offsets = accumulate((sums.get(index, 0) for index in range(max(sums, default=0))), initial=0)
-    return F.get(F.lit(list(offsets)).cast("array<bigint>"), F.col(_SLICE))

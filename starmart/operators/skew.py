@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.frames import null_safe_join, small_frame
 from starmart.session import broadcast_bytes, hot_key_rows
+from starmart.sources.scratch import materialize
 
 MAX_HOT_KEYS = 2000
 
@@ -63,3 +64,8 @@ def lookup(
     crowded = null_safe_join(null_safe_join(facts, hot, keys, "left_semi"), hot_members, keys, how)
     ordinary = null_safe_join(null_safe_join(facts, hot, keys, "left_anti"), dimension, keys, how)
     return ordinary.unionByName(crowded)
+
+
+def sharing_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key also occurs in ``others``: a semi join in which both sides may be hot."""
+    return lookup(rows, materialize(others.select(*keys).distinct()), keys, "left_semi")
