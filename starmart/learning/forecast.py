@@ -73,9 +73,8 @@ def _fitted(history: DataFrame, first_day: int) -> DataFrame:
     slope = F.coalesce(F.when(F.lit(len(days) >= _DAYS_FOR_TREND), slope), F.lit(0.0))
     shape = [slope, *map(factor, range(WEEK))]
     trust = F.sum("orders") / (F.sum("orders") + _TRUST_ORDERS)
-    slope, *factors = (
-        trust * own + (1 - trust) * common for own, common in zip(shape, history.select(shape).first())
-    )
+    pooled = history.select(shape).first()
+    slope, *factors = (trust * own + (1 - trust) * common for own, common in zip(shape, pooled))
     return history.groupBy("city").agg(
         level.alias("level"),
         F.lit(middle).alias("middle"),

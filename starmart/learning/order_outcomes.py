@@ -67,8 +67,8 @@ FAILURE = Outcome(
 def train(orders: DataFrame, outcome: Outcome, path: str) -> None:
     """Learn an outcome from past orders, and store the model in the new folder ``path``."""
     spark = orders.sparkSession
-    examples = materialize(orders.select("restaurant_id", *_features(), outcome.label().alias("label")))
-    examples = examples.where(F.col("label").isNotNull())
+    labelled = orders.select("restaurant_id", *_features(), outcome.label().alias("label"))
+    examples = materialize(labelled).where(F.col("label").isNotNull())
     mean = examples.select(F.avg("label")).first()[0] or 0.0
     excess = F.col("label") - mean
     records = examples.groupBy("restaurant_id").agg(

@@ -17,7 +17,8 @@ from starmart.learning import (
 )
 from starmart.model.layouts import REVIEWS
 from starmart.plans.facts import kept_reviews
-from starmart.plans.queries import dim_customer, dim_restaurant, read_orders
+from starmart.plans.inputs import read_orders
+from starmart.plans.queries import dim_customer, dim_restaurant
 from starmart.sources.raw import read_lexicon, read_raw
 from starmart.sources.scratch import materialize, scratch_path
 from starmart.sources.store import scratch_store
@@ -58,14 +59,12 @@ def review_score_model(
 
 def sentiment_lexicon_learning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word polarities learned from review scores and stored as a lexicon, beside the known ones."""
-    table = review_words.LEARNED_LEXICON.extended(reviews="bigint")
-    with scratch_store(spark).change() as stored:
-        stored.replace(table, review_words.learn_polarities(_rated_reviews(spark, data_dir)))
+    learned = materialize(review_words.learn_polarities(_rated_reviews(spark, data_dir)))
+    with scratch_store(spark).change() as draft:
+        draft.replace(review_words.LEARNED_LEXICON, learned)
     known = read_lexicon(spark, data_dir).withColumnRenamed("polarity", "known_polarity")
-    return (
-        stored.read(table)
-        .join(known, "word", "left")
-        .select("word", "reviews", "known_polarity", F.col("polarity").alias("learned_polarity"))
+    return learned.join(known, "word", "left").select(
+        "word", "reviews", "known_polarity", F.col("polarity").alias("learned_polarity")
     )
 
 

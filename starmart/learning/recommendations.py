@@ -24,7 +24,9 @@ def recommend_restaurants(orders: DataFrame, picks: int = 5) -> DataFrame:
     charts = _charts(lookup(visits.drop("area"), customers, ["customer_id"]))
 
     # A chart's first (tried + picks) places hold enough untried restaurants, or all that it has.
-    bounds = charts.groupBy("audience").agg(F.min("place").alias("top"), F.max("place").alias("end"))
+    bounds = charts.groupBy("audience").agg(
+        F.min("place").alias("top"), F.max("place").alias("end")
+    )
     audiences = customers.withColumn("audience", F.explode(F.array("home", F.lit(None))))
     deep_enough = F.least("end", F.col("top") + F.col("tried") + picks - 1)
     places = lookup(audiences, materialize(bounds), ["audience"]).select(

@@ -89,5 +89,7 @@ def _vectorized(reviews: DataFrame) -> DataFrame:
         words_in_context(F.col("summary")),
         lambda token: F.concat(F.when(token["negated"], "not ").otherwise(""), token["word"]),
     )
-    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_WORDS, binary=True)
+    hasher = HashingTF(
+        inputCol="terms", outputCol="features", numFeatures=_HASHED_WORDS, binary=True
+    )
     return hasher.transform(reviews.withColumn("terms", terms))

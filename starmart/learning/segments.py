@@ -28,7 +28,7 @@ def segment_respondents(responses: DataFrame, segments: int = 4, starts: int = 3
     """
     responses = materialize(responses.select("customer_id", *TRAITS))
     moments = responses.select(*(F.array(F.avg(t), F.stddev_pop(t)) for t in TRAITS)).first()
-    if moments[0][0] is None:
+    if not any(spread for _, spread in moments):
         return responses.withColumn("segment", F.lit(1))
     scaled = [(F.col(t) - mean) / (spread or 1.0) for t, (mean, spread) in zip(TRAITS, moments)]
     points = responses.select(array_to_vector(F.array(*scaled)).alias("features"))

@@ -129,7 +129,9 @@ def stored_daily_revenue(release: Release) -> DataFrame:
 def daily_revenue_restatement(before: Release, after: Release) -> DataFrame:
     """Each day's stored figures in one release, beside its orders and revenue in an earlier one."""
     earlier = stored_daily_revenue(before).select(
-        "order_date", F.col("orders").alias("orders_before"), F.col("revenue").alias("revenue_before")
+        "order_date",
+        F.col("orders").alias("orders_before"),
+        F.col("revenue").alias("revenue_before"),
     )
     days = stored_daily_revenue(after).join(earlier, "order_date", "full")
     return days.fillna(0, ["orders", "orders_before"])
@@ -159,23 +161,26 @@ def merge_restaurants(draft: Draft, raw_updates: DataFrame) -> None:
     draft.replace(MERGED_RESTAURANTS, merged)
 
 
-def apply_order_updates(store: TableStore, raw_updates: DataFrame) -> None:
-    """Merge updates into the fact and its three dimensions as a unit, so that every key resolves.
-
-    Members keep their keys, and new times go on from the last ``time_key``.
-    """
+def merge_dimensions(draft: Draft, raw_updates: DataFrame) -> None:
+    """Give all three dimensions their new members. New times go on from the last ``time_key``."""
     records = _as_export(raw_updates)
+
+    def add_customers() -> None:
+        customers = dimensions.dim_customer_orders(records)
+        draft.append(DIM_CUSTOMER_ORDERS, unseen_rows(draft, DIM_CUSTOMER_ORDERS, customers))
+
+    def add_times() -> None:
+        draft.append(DIM_TIME, dimensions.dim_time(records, known=draft.read(DIM_TIME)))
+
+    merges = [add_customers, add_times, lambda: merge_restaurants(draft, records)]
+    in_parallel(records.sparkSession, merges)
+
+
+def apply_order_updates(store: TableStore, raw_updates: DataFrame) -> None:
+    """Merge updates into the fact and its dimensions as a unit, so that every key resolves."""
     with store.change() as draft:
-        customers = unseen_rows(draft, DIM_CUSTOMER_ORDERS, dimensions.dim_customer_orders(records))
-        in_parallel(
-            store.spark,
-            [
-                lambda: upsert_orders(draft, raw_updates),
-                lambda: merge_restaurants(draft, raw_updates),
-                lambda: draft.append(DIM_CUSTOMER_ORDERS, customers),
-                lambda: draft.append(DIM_TIME, dimensions.dim_time(records, draft.read(DIM_TIME))),
-            ],
-        )
+        merge_dimensions(draft, raw_updates)
+        upsert_orders(draft, raw_updates)
 
 
 def _as_export(raw_updates: DataFrame) -> DataFrame:

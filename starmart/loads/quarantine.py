@@ -7,7 +7,7 @@ from starmart.loads.order_updates import VERSIONED_ORDERS
 from starmart.model.layouts import ORDER_UPDATES
 from starmart.model.tables import Table, columns_of, raw_fields
 from starmart.operators.frames import any_of
-from starmart.operators.skew import lookup
+from starmart.operators.skew import lookup, sharing_keys
 from starmart.plans.records import typed_records
 from starmart.session import in_parallel
 from starmart.sources.scratch import materialize
@@ -35,7 +35,7 @@ def append_new_orders(draft: Draft, raw_updates: DataFrame) -> None:
     """
     fields = ORDER_UPDATES.fields
     fault = F.when(any_of(f.value.isNull() for f in fields if f.required), "incomplete").when(
-        any_of(f.oversize for f in fields if f.is_bounded), "oversize"
+        any_of(f.may_be_oversize & f.oversize for f in fields if f.is_bounded), "oversize"
     )
     batch = materialize(
         raw_updates.distinct()
@@ -72,8 +72,7 @@ def _claims(draft: Draft, sound: DataFrame) -> DataFrame:
     """Per order of the batch: its ``first_seq``, and why its key is ``taken`` if it is stored."""
     was_loaded = F.bool_or(F.isnull("inserted") | ~F.col("inserted"))
     taken = (
-        draft.read(VERSIONED_ORDERS)
-        .join(sound, "order_id", "left_semi")
+        sharing_keys(draft.read(VERSIONED_ORDERS), sound, ["order_id"])
         .groupBy("order_id")
         .agg(F.when(was_loaded, "existing_key").otherwise("repeated_key").alias("taken"))
     )

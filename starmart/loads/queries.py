@@ -105,7 +105,8 @@ def warehouse_refresh_resume(spark: SparkSession, data_dir: str) -> DataFrame:
         first_run = refresh.Run("drill", attempt=1)
         refresh.refresh_warehouse(warehouse, sources, stopping, first_run, concurrently=False)
     after_stop = warehouse.row_counts()
-    reports = refresh.refresh_warehouse(warehouse, sources, options, refresh.Run("drill", attempt=2))
+    second_run = refresh.Run("drill", attempt=2)
+    reports = refresh.refresh_warehouse(warehouse, sources, options, second_run)
 
     rows = []
     for report in reports:
@@ -231,6 +232,20 @@ def dim_restaurant_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(order_updates.MERGED_RESTAURANTS)
 
 
+def orders_star_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the updates into the whole orders star as a unit, and count its tables both times."""
+    warehouse, raw_orders = _trial_warehouse(spark), read_raw(spark, data_dir, ORDERS)
+    with warehouse.store(ORDERS_STAR).change() as draft:
+        order_updates.start_orders(draft, raw_orders)
+        order_updates.merge_dimensions(draft, raw_orders)
+    before = warehouse.row_counts([ORDERS_STAR])
+    updates = read_raw(spark, data_dir, ORDER_UPDATES)
+    order_updates.apply_order_updates(warehouse.store(ORDERS_STAR), updates)
+    after = warehouse.row_counts([ORDERS_STAR])
+    rows = [(table, before[table], after[table]) for table in before]
+    return small_frame(spark, rows, "table_name string, rows_before long, rows_after long")
+
+
 def revenue_daily_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store daily revenue, move it with the updates, and return each day before and after."""
     store = scratch_store(spark)

@@ -52,8 +52,13 @@ class Warehouse:
 
     def read(self, table: Table) -> DataFrame:
         """A table as published now, empty if it has never been loaded."""
-        (subject,) = (subject for subject in SUBJECTS if table in subject.tables)
-        return self.store(subject).read(table)
+        return self.read_together(table)[0]
+
+    def read_together(self, *wanted: Table) -> list[DataFrame]:
+        """Tables of one subject from the same release, even while a load is publishing."""
+        (subject,) = (subject for subject in SUBJECTS if set(wanted) <= set(subject.tables))
+        release = self.store(subject).current()
+        return [release.read(table) for table in wanted]
 
     def create(self, subjects: Iterable[Subject] = SUBJECTS, afresh: bool = False) -> None:
         """Create the namespace and the typed tables where absent, and keep their rows.

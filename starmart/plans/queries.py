@@ -8,21 +8,12 @@ from starmart.model.layouts import EVENTS, ORDERS, REVIEWS, SURVEY
 from starmart.operators.analysers import default_analyser
 from starmart.operators.sentiment import Analyser, analyser_scorer, lexicon_scorer
 from starmart.plans import dimensions, facts, marts, reports
-from starmart.plans.records import complete_orders, complete_records, typed_records
+from starmart.plans.inputs import read_events, read_orders
+from starmart.plans.records import complete_records
 from starmart.sources.raw import read_lexicon, read_raw
 from starmart.sources.scratch import materialize
 
 
-def read_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The complete orders: the fact's columns, their source position and their own restaurant."""
-    return complete_orders(read_raw(spark, data_dir, ORDERS))
-
-
-def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned events, with ``user_id`` in place of a surrogate key."""
-    return typed_records(read_raw(spark, data_dir, EVENTS), EVENTS)
-
-
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid survey responses, keyed by their place in the source."""
     return dimensions.dim_customer(read_raw(spark, data_dir, SURVEY))

@@ -15,9 +15,10 @@ def latest_orders(orders: DataFrame, restaurants: DataFrame, limit: int = 20) ->
     # Unchecked orders may repeat an id, and are then told apart by their source position.
     tie_breakers = [name for name in ("order_id", "src_pos") if name in orders.columns]
     newest_first = [F.desc("order_placed_at"), *tie_breakers]
-    newest = orders.drop(*RESTAURANT_ATTRIBUTES).orderBy(*newest_first).limit(limit)
+    measured = marts.with_order_measures(orders.drop(*RESTAURANT_ATTRIBUTES))
     return (
-        marts.with_order_measures(newest)
+        measured.orderBy(*newest_first)
+        .limit(limit)
         .join(restaurants, "restaurant_id")
         .orderBy(*newest_first)
         .limit(limit)

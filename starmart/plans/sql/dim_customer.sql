@@ -5,8 +5,8 @@ WITH typed AS (
            try_cast(trunc(try_cast(regexp_extract(
                COLUMNS('^age|family_size|restaurant_rating|delivery_rating|^order'), $numeral, 1
            ) AS DECIMAL(38, 24))) AS INTEGER),
-           try_cast(try_cast(regexp_extract(delivery_time, $numeral, 1) AS DECIMAL(18, 0)) AS INTEGER)
-               AS delivery_time,
+           try_cast(try_cast(regexp_extract(delivery_time, $numeral, 1) AS DECIMAL(18, 0))
+                    AS INTEGER) AS delivery_time,
            coalesce(list_position(
                ['Strongly disagree', 'Disagree', 'Neutral', 'Agree', 'Strongly agree'],
                COLUMNS('ease_convenience|health_concern|bad_experience|more_offers_discount')

@@ -11,7 +11,8 @@ SELECT src_pos, export_date, user_id,
        nullif(regexp_replace(outcome, $padding, '', 'g'), 'nan') AS outcome,
        CASE WHEN NOT starts_with(time_text, '0000') AND regexp_full_match(
                 time_text,
-                '\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?)?'
+                '\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?'
+                || '(Z|[+-]\d\d:\d\d)?)?'
             )
             THEN try_cast(regexp_replace(time_text, '(Z|[+-]\d\d:\d\d)$', '') AS TIMESTAMP)
        END AS event_time

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.measures import MONEY_SUM_TYPE
 from starmart.operators.ordering import with_preceding
+from starmart.operators.skew import sharing_keys
 from starmart.sources.scratch import materialize
 
 TRACKED_FIELDS = ("order_placed_at", "order_status", "restaurant_id", "total")
@@ -15,7 +16,7 @@ def order_change_log(orders: DataFrame, updates: DataFrame) -> DataFrame:
     version = F.struct(*TRACKED_FIELDS)
     updates = materialize(updates.select("order_id", "update_seq", *TRACKED_FIELDS).distinct())
     originals = (
-        orders.join(updates, "order_id", "left_semi")
+        sharing_keys(orders, updates, ["order_id"])
         .groupBy("order_id")
         .agg(F.max_by(version, "src_pos").alias("version"))
     )
@@ -23,9 +24,7 @@ def order_change_log(orders: DataFrame, updates: DataFrame) -> DataFrame:
     versions = updates.select("order_id", "update_seq", version.alias("version")).unionByName(
         originals, allowMissingColumns=True
     )
-    compared = with_preceding(
-        materialize(versions), ["order_id"], ["update_seq"], F.col("version"), "previous"
-    )
+    compared = with_preceding(versions, ["order_id"], ["update_seq"], F.col("version"), "previous")
 
     new, old = F.col("version"), F.col("previous")
     differing = F.concat_ws(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmart.functions.text import null_if_missing, strip_text
 from starmart.model.fields import Field
 from starmart.model.layouts import Layout
-from starmart.operators.frames import small_frame
+from starmart.operators.frames import any_of, small_frame
 
 
 def required_field_violations(
@@ -21,17 +21,18 @@ def required_field_violations(
         return missing.when(field.value.isNull(), "unreadable") if field.kind.parse else missing
 
     fields = [field for field in layout.fields if field.required or field.name in also_required]
-    return _findings(raw, layout, {field.name: problem(field) for field in fields})
+    incomplete = raw.where(any_of(field.value.isNull() for field in fields))
+    return _findings(incomplete, layout, {field.name: problem(field) for field in fields})
 
 
 def type_bound_violations(raw: DataFrame, layout: Layout) -> DataFrame:
     """One row per value that is ``too_long`` or ``out_of_range`` for its warehouse column."""
+    fields = [field for field in layout.fields if field.is_bounded]
     problems = {
         field.name: F.when(field.oversize, "out_of_range" if field.kind.is_number else "too_long")
-        for field in layout.fields
-        if field.is_bounded
+        for field in fields
     }
-    return _findings(raw, layout, problems)
+    return _findings(raw.where(any_of(field.may_be_oversize for field in fields)), layout, problems)
 
 
 def field_profile(raw: DataFrame, layout: Layout) -> DataFrame:
@@ -75,23 +76,21 @@ def field_profile(raw: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
-def _findings(raw: DataFrame, layout: Layout, problems: dict[str, Column]) -> DataFrame:
+def _findings(suspects: DataFrame, layout: Layout, problems: dict[str, Column]) -> DataFrame:
     """One row per record and field whose problem is not null."""
-    pairs = raw.select(
-        layout.position,
-        *(
-            F.struct(problem.alias("problem"), F.col(name).alias("text")).alias(name)
-            for name, problem in problems.items()
-        ),
-    )
+    findings = [
+        F.struct(
+            F.lit(name).alias("field_name"), problem.alias("problem"), F.col(name).alias("text")
+        )
+        for name, problem in problems.items()
+    ]
+    found = F.filter(F.array(*findings), lambda finding: finding["problem"].isNotNull())
     return (
-        pairs.unpivot(layout.position, list(problems), "field_name", "finding")
-        .where(F.col("finding.problem").isNotNull())
-        .select(
+        suspects.select(
             F.lit(layout.raw_table).alias("source_table"),
             F.col(layout.position).alias("record_pos"),
-            "field_name",
-            "finding.problem",
-            null_if_missing(F.col("finding.text")).alias("raw_value"),
+            F.inline(found),
         )
+        .withColumn("raw_value", null_if_missing(F.col("text")))
+        .drop("text")
     )

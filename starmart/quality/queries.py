@@ -3,11 +3,13 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starmart.model.layouts import EVENTS, ORDER_UPDATES, ORDERS, REVIEWS, SUBJECT_LAYOUTS
+from starmart.functions.times import to_event_time, to_order_time, to_review_time
+from starmart.model.layouts import EVENTS, ORDER_UPDATES, ORDERS, REVIEWS, SUBJECT_LAYOUTS, SURVEY
 from starmart.operators.frames import union_all
 from starmart.plans.records import complete_orders
-from starmart.quality import bills, changes, fields, keys
+from starmart.quality import bills, changes, fields, keys, losses
 from starmart.sources.raw import read_raw
 
 
@@ -63,3 +65,33 @@ def order_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
         complete_orders(read_raw(spark, data_dir, layout)) for layout in (ORDERS, ORDER_UPDATES)
     )
     return changes.order_change_log(orders, updates)
+
+
+def order_revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each day's exported records and amounts split into reported revenue and losses."""
+    return losses.revenue_reconciliation(read_raw(spark, data_dir, ORDERS))
+
+
+def misread_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distance texts that the marts drop or misread, with their numbers of orders."""
+    return losses.misread_distances(complete_orders(read_raw(spark, data_dir, ORDERS)))
+
+
+def defaulted_survey_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answers that silently become neutral or false, such as "Strongly Agree" and "y"."""
+    return losses.defaulted_answers(read_raw(spark, data_dir, SURVEY))
+
+
+def source_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after the fact each source's records arrive."""
+    own_times = {
+        ORDERS: to_order_time(F.col("order_placed_at")),
+        EVENTS: to_event_time(F.col("event_ts")),
+        REVIEWS: to_review_time(F.col("review_time")),
+    }
+    return union_all(
+        losses.arrival_delays(read_raw(spark, data_dir, layout), time).select(
+            F.lit(layout.raw_table).alias("source_table"), "*"
+        )
+        for layout, time in own_times.items()
+    )

@@ -17,7 +17,8 @@ WITH cells AS (
     FROM response_texts UNPIVOT INCLUDE NULLS (
         raw_value FOR field_name IN (COLUMNS(* EXCLUDE (src_pos, export_date))))
 ), timed AS (
-    SELECT if(is_update, 'raw_order_updates', 'raw_orders') AS source_table, src_pos, true AS has_time
+    SELECT if(is_update, 'raw_order_updates', 'raw_orders') AS source_table,
+           src_pos, true AS has_time
     FROM typed_orders WHERE order_placed_at IS NOT NULL
     UNION
     SELECT 'raw_app_events', src_pos, true FROM typed_events WHERE event_time IS NOT NULL

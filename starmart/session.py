@@ -17,6 +17,8 @@ def session_builder(app_name: str = "starmart") -> SparkSession.Builder:
         SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        # HotSpot compiles no longer method, and cleaning a wide record can generate one.
+        .config("spark.sql.codegen.hugeMethodLimit", "8000")
     )
 
 

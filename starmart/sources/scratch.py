@@ -2,6 +2,7 @@
 
 import tempfile
 import threading
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,7 @@ from starmart.sources.filesystem import Folder, OwnFolder
 
 _folders_by_application: dict[str, str] = {}
 _lock = threading.Lock()
+_copies: weakref.WeakSet[DataFrame] = weakref.WeakSet()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -18,14 +20,18 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute a frame once and continue from its written copy.
+    """Compute a frame once and continue from its written copy. A copy is not copied again.
 
     The copy cuts the lineage and survives the loss of any executor. Unlike a cached frame, it also
     gives the optimizer a true size and lets later steps read single columns.
     """
+    if df in _copies:
+        return df
     path = scratch_path(df.sparkSession, "table")
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    copy = df.sparkSession.read.schema(df.schema).parquet(path)
+    _copies.add(copy)
+    return copy
 
 
 def clear_scratch(spark: SparkSession) -> None:

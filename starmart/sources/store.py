@@ -66,9 +66,13 @@ class Release:
         periods = rows.select(F.explode(F.array(*map(self.period, times)))).distinct()
         return {row[0] for row in periods.collect()}
 
+    def stored_periods(self, table: Table) -> set[str]:
+        """The periods in which a dated table has rows."""
+        return set(map(_period_of_folder, self.folders.get(table.name, [])))
+
     def periods_between(self, table: Table, first_day: date, last_day: date = date.max) -> set[str]:
         """The stored periods of a dated table that can hold the given days."""
-        stored = set(map(_period_of_folder, self.folders.get(table.name, [])))
+        stored = self.stored_periods(table)
         first = max((period for period in stored if period <= first_day.isoformat()), default="")
         return {period for period in stored if first <= period <= last_day.isoformat()}
 
@@ -105,7 +109,8 @@ class Draft(Release):
         partitions = [_PERIOD] if table.dated_by else []
         if table.dated_by:
             # Rebalancing gives each task few periods, and splits a period that is too big for one.
-            rows = rows.withColumn(_PERIOD, self.period(table.dated_by())).hint("rebalance", _PERIOD)
+            period = self.period(table.dated_by())
+            rows = rows.withColumn(_PERIOD, period).hint("rebalance", _PERIOD)
         if table.sorted_by:
             rows = rows.sortWithinPartitions(*partitions, *table.sorted_by)
         writer = rows.write.options(**self.store.options, **_bloom_filter_options(table))

@@ -1,8 +1,8 @@
 """Reading uploaded CSV files: many small ones, one per row, each with its own header and faults.
 
-Spark's CSV reader takes neither a column of bytes nor a header per file, and it silently repairs
-the faults for which an upload must be refused. The files are cut up by two regular expressions
-instead, inside the JVM and without a shuffle.
+Spark's CSV reader can't take a column of bytes, and it silently repairs the bad encodings and open
+quotes for which an upload must be refused. The files are cut up by two regular expressions instead,
+inside the JVM and without a shuffle.
 """
 
 from urllib.parse import unquote
@@ -14,6 +14,7 @@ from starmart.functions.text import null_if_missing
 from starmart.model.layouts import SUBJECT_LAYOUTS, Layout
 from starmart.operators.frames import computed_once, small_frame
 from starmart.operators.skew import lookup
+from starmart.sources.exports import header_columns
 
 OK = "ok"
 
@@ -39,15 +40,12 @@ def unpack_uploads(uploads: DataFrame, layout: Layout) -> DataFrame:
     A file without usable records gives one row with a null ``record_no``, so that a single pass
     feeds both ``uploaded_records`` and ``uploaded_files``.
     """
-    header_places = F.transform(
-        F.lit(layout.headers), lambda header: F.array_position("header", header).cast("int") - 1
-    )
     records = F.when(F.col("status") == OK, F.slice("rows", 2, F.size("rows")))
     values = F.transform("places", lambda place: null_if_missing(_unquoted(F.get("record", place))))
     file_columns = ["file_id", "file_name", "status"]
     return (
         _parsed(uploads.where(F.col("subject") == layout.subject))
-        .withColumn("places", header_places)
+        .withColumn("places", header_columns("header", layout))
         .select(*file_columns, "places", F.posexplode_outer(records).alias("index", "record"))
         .withColumn("values", values)
         .select(
@@ -135,7 +133,7 @@ def _decoded(content: Column, encoding: str) -> Column:
     """The file's text without a byte order mark, or null if it isn't valid in its encoding."""
     if encoding != "UTF-8":
         return F.decode(content, encoding)
-    return F.regexp_replace(F.try_validate_utf8(content.cast("string")), "^﻿", "")
+    return F.regexp_replace(F.try_validate_utf8(content.cast("string")), "^\ufeff", "")
 
 
 def _unquoted(field: Column) -> Column:

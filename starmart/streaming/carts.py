@@ -10,6 +10,7 @@ from starmart.functions.events import ADD_TO_CART, PURCHASE, is_event
 from starmart.loads.merging import upsert_rows
 from starmart.model.tables import Table, columns_of
 from starmart.operators.ordering import with_preceding
+from starmart.operators.skew import sharing_keys
 from starmart.plans.records import timed_events
 from starmart.sources.scratch import materialize
 from starmart.sources.store import Draft, TableStore
@@ -77,7 +78,7 @@ def _stored_near(
 ) -> DataFrame:
     """The stored rows of the new rows' users and products, in the periods within their reach."""
     periods = draft.periods_of(new, F.col(time), F.col(time) + reach)
-    return draft.read(table, periods).join(new.select(*_SHOPPER), _SHOPPER, "left_semi")
+    return sharing_keys(draft.read(table, periods), new, _SHOPPER)
 
 
 def _with_latest_cart(purchases: DataFrame, carts: DataFrame) -> DataFrame:

@@ -107,7 +107,7 @@ def _count_by_hour(draft: Draft, batch: DataFrame) -> None:
     )
     increments = (
         typed_records(records, EVENTS)
-        .groupBy(hour_start("event_time").alias("hour_start"), "event_name")
+        .groupBy(hour_start(F.col("event_time")).alias("hour_start"), "event_name")
         .agg(
             F.count_if(~F.col("late")).alias("events"),
             money_sum(F.when(~F.col("late"), F.col("amount"))).alias("amount"),

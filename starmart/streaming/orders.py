@@ -57,10 +57,10 @@ def keep_orders_current(
     """
 
     def upsert(draft: Draft, batch: DataFrame) -> None:
-        increments = status_totals(draft) if draft.is_empty(STATUS_TOTALS) else None
-        movements = order_updates.upsert_orders(draft, batch)
-        moved = order_updates.sales_increments(movements, "order_status")
-        add_to_totals(draft, STATUS_TOTALS, moved if increments is None else moved.union(increments))
+        if draft.is_empty(STATUS_TOTALS):
+            draft.replace(STATUS_TOTALS, status_totals(draft))
+        moved = order_updates.upsert_orders(draft, batch)
+        add_to_totals(draft, STATUS_TOTALS, order_updates.sales_increments(moved, "order_status"))
 
     return start("order_updates", raw_updates, store, upsert, every)
 

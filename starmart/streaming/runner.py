@@ -85,4 +85,5 @@ def _stream_table(
 ) -> DataFrame:
     # A plain path must be a folder, whereas a glob may also match a table that is a single file.
     glob = table_path(data_dir, "{" + table + "}")
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", max_batch_bytes).parquet(glob)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_batch_bytes)
+    return reader.parquet(glob)

@@ -1,8 +1,8 @@
 WITH records AS (
     SELECT e.event_time, e.event_name, e.amount, e.export_date - e.event_time::DATE > 2 AS is_late,
            1 = row_number() OVER (
-               PARTITION BY is_late, t.user_id, t.session_id, t.event_ts, t.event_type, t.product_id,
-                            t.amount, t.outcome
+               PARTITION BY is_late, t.user_id, t.session_id, t.event_ts, t.event_type,
+                            t.product_id, t.amount, t.outcome
            ) AS is_first
     FROM typed_events e JOIN event_texts t USING (src_pos)
     WHERE e.event_time IS NOT NULL

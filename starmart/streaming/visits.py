@@ -44,7 +44,7 @@ def _merge_batch(draft: Draft, events: DataFrame) -> None:
     # Events within one slot are never a pause apart, so even the busiest user brings the window
     # below no more than one span per half hour.
     spans = (
-        events.groupBy("user_id", slot_start("event_time", LONGEST_PAUSE))
+        events.groupBy("user_id", slot_start(F.col("event_time"), LONGEST_PAUSE))
         .agg(
             F.min("event_time").alias("started_at"),
             F.max("event_time").alias("ended_at"),
