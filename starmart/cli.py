@@ -164,7 +164,8 @@ def _refresh_uploads(spark: SparkSession, args: argparse.Namespace) -> None:
 def _update_orders(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge a raw Parquet table of order updates into the orders star."""
     updates = spark.read.schema(ORDER_UPDATES.raw_schema).parquet(args.source)
-    apply_order_updates(_warehouse(spark, args).store(ORDERS_STAR), updates)
+    with _warehouse(spark, args).store(ORDERS_STAR).change() as draft:
+        apply_order_updates(draft, updates)
 
 
 def _append_events(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -197,7 +198,7 @@ def _export_database(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a streaming job. It keeps its tables under streams/JOB in the warehouse folder."""
+    """Run a streaming job. order_updates changes the orders star; the others fill streams/JOB."""
     warehouse = _warehouse(spark, args)
     store = TableStore(spark, (warehouse.root / "streams" / args.job).path)
     order_star = warehouse.store(ORDERS_STAR)
@@ -211,11 +212,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
             stream = stream_raw(spark, args.data, ORDERS)
             query = orders.keep_revenue_by_area(stream, order_star, store, args.every)
         case "order_updates":
-            if store.current().is_empty(FACT_ORDERS):
-                with store.change() as draft:
-                    draft.replace(FACT_ORDERS, order_star.read(FACT_ORDERS))
             stream = stream_raw(spark, args.data, ORDER_UPDATES)
-            query = orders.keep_orders_current(stream, store, args.every)
+            query = orders.keep_orders_current(stream, order_star, args.every)
         case job:
             query = _EVENT_STREAMS[job](stream_raw(spark, args.data, EVENTS), store, args.every)
     query.awaitTermination()

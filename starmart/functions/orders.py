@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starmart.functions.text import fold_text, strip_text
+from starmart.functions.text import first_group, fold_text, strip_text
 
 DISTANCE_NOISE_PATTERN = "[^0-9.]+"
 DISTANCE_TYPE = "decimal(18,6)"
@@ -39,7 +39,7 @@ def item_lines(items: Column | str) -> Column:
 
 def line_quantity(line: Column) -> Column:
     """The quantity of a line such as ``2 x Rice``, or null if it has another form."""
-    return F.regexp_extract(line, f"^([0-9]{{1,6}}){QUANTITY_MARK}", 1).try_cast("int")
+    return first_group(line, f"^([0-9]{{1,6}}){QUANTITY_MARK}").cast("int")
 
 
 def line_dish(line: Column) -> Column:

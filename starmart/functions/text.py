@@ -51,6 +51,11 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit("[a-z]+"), 0)
 
 
+def first_group(text: Column, pattern: str) -> Column:
+    """What the pattern's first group matches, or null."""
+    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
+
+
 def whole_field(pattern: str) -> str:
     """A regular expression for a field that holds ``pattern`` and otherwise only padding."""
     return rf"(?U)^\s*+{pattern}\s*+\z"

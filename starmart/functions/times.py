@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starmart.functions.text import strip_text, whole_field
+from starmart.functions.text import first_group, strip_text, whole_field
 
 MICROS_PER_SECOND = 1_000_000
 
@@ -46,7 +46,7 @@ def to_event_time(text: Column) -> Column:
 
 def to_unix_seconds(text: Column) -> Column:
     """A review time, which is one to ten digits."""
-    return F.regexp_extract(text, whole_field("([0-9]{1,10})"), 1).try_cast("bigint")
+    return first_group(text, whole_field("([0-9]{1,10})")).cast("bigint")
 
 
 def from_unix_seconds(seconds: Column) -> Column:

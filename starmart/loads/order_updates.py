@@ -1,29 +1,26 @@
 """Merging restated and late orders into the stored orders star.
 
-The functions that take a ``Draft`` can be combined, and their changes are then published together.
-All of them give the same tables when a batch is delivered again.
+Changes to one ``Draft`` are published together. Every merge gives the same tables when a batch is
+delivered again.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.measures import money_sum, ratio
-from starmart.loads.merging import add_to_totals, unseen_rows, upsert_rows
+from starmart.loads.merging import unseen_rows, upsert_rows
+from starmart.loads.summaries import SUMMARISED, move_summaries
 from starmart.model.tables import (
     DIM_CUSTOMER_ORDERS,
     DIM_RESTAURANT,
     DIM_TIME,
     FACT_ORDERS,
     RESTAURANT_ATTRIBUTES,
-    Table,
-    columns_of,
 )
 from starmart.plans import dimensions
-from starmart.plans.marts import order_date
 from starmart.plans.records import complete_orders
 from starmart.session import in_parallel
 from starmart.sources.scratch import materialize
-from starmart.sources.store import Draft, Release, TableStore
+from starmart.sources.store import Draft, Release
 
 # Both columns are null in rows that a full load wrote. ``inserted`` marks an order that is known
 # only from updates.
@@ -32,18 +29,6 @@ VERSIONED_ORDERS = FACT_ORDERS.extended(update_seq="bigint", inserted="boolean")
 # ``merge_action`` is what the latest merge did to the row.
 MERGED_RESTAURANTS = DIM_RESTAURANT.extended(merge_action="string")
 
-# ``priced_orders`` counts the orders with a total, which tells a revenue of 0 from none at all.
-SALES_MEASURES = columns_of(orders="bigint", priced_orders="bigint", revenue="decimal(20,2)")
-
-DAILY_REVENUE = Table(
-    "revenue_daily",
-    columns_of(order_date="date") + SALES_MEASURES,
-    key=("order_date",),
-    dated_by=lambda: F.col("order_date"),
-)
-
-_MOVEMENT_COLUMNS = ("order_id", "order_placed_at", "order_status", "total")
-
 
 def latest_versions(raw_orders: DataFrame, position: str) -> DataFrame:
     """Each order's complete record with the highest ``position``."""
@@ -61,32 +46,22 @@ def start_orders(draft: Draft, raw_orders: DataFrame) -> None:
     draft.replace(FACT_ORDERS, latest_versions(raw_orders, "src_pos"))
 
 
-def as_movements(release: Release) -> DataFrame:
-    """The whole stored fact as movements, from which an aggregate can start."""
-    return release.read(FACT_ORDERS).select(*_MOVEMENT_COLUMNS, F.lit(1).alias("sign"))
-
-
-def upsert_orders(draft: Draft, raw_updates: DataFrame) -> DataFrame:
-    """Store each order's newest update, unless an equal or newer one is stored already.
-
-    Returns the movements: the versions that entered the fact with ``sign`` 1, and those that left
-    it with -1. Stored aggregates follow from these without reading the fact again.
-    """
+def upsert_orders(draft: Draft, raw_updates: DataFrame) -> None:
+    """Store each order's newest update, unless an equal or newer one is stored already."""
     updates = materialize(latest_versions(raw_updates, "update_seq"))
     stored = (
         draft.read(VERSIONED_ORDERS)
         .join(updates, "order_id", "left_semi")
-        .select("order_id", F.struct(*_MOVEMENT_COLUMNS, "update_seq", "inserted").alias("old"))
+        .select("order_id", F.struct(*SUMMARISED, "update_seq", "inserted").alias("old"))
     )
     changes = materialize(
         updates.join(stored, "order_id", "left")
         .where(F.isnull("old.update_seq") | (F.col("old.update_seq") < F.col("update_seq")))
         .withColumn("inserted", F.isnull("old") | F.col("old.inserted").eqNullSafe(True))
     )
-    superseded = changes.where(F.col("old").isNotNull()).select("old.*")
+    superseded = changes.where(F.col("old").isNotNull()).select("order_id", "old.*")
     upsert_rows(draft, VERSIONED_ORDERS, changes, superseded.select("order_id", "order_placed_at"))
-    entered = changes.select(*_MOVEMENT_COLUMNS, F.lit(1).alias("sign"))
-    return entered.union(superseded.select(*_MOVEMENT_COLUMNS, F.lit(-1)))
+    move_summaries(draft, entered=changes, left=superseded)
 
 
 def merged_orders(release: Release) -> DataFrame:
@@ -100,43 +75,6 @@ def merged_orders(release: Release) -> DataFrame:
     return orders.select(*FACT_ORDERS.column_names, action.alias("merge_action"))
 
 
-def sales_increments(movements: DataFrame, group: Column | str) -> DataFrame:
-    """What movements add to each group's ``SALES_MEASURES``."""
-    sign, total = F.col("sign"), F.col("total")
-    return movements.groupBy(group).agg(
-        F.sum(sign).alias("orders"),
-        F.sum(F.when(total.isNotNull(), sign).otherwise(0)).alias("priced_orders"),
-        money_sum(F.when(sign > 0, total).otherwise(-total)).alias("revenue"),
-    )
-
-
-def known_revenue() -> Column:
-    """A stored ``revenue``, or null once its group has no priced order left."""
-    return F.when(F.col("priced_orders") > 0, F.col("revenue")).alias("revenue")
-
-
-def update_daily_revenue(draft: Draft, movements: DataFrame) -> None:
-    """Change the stored daily revenue on the days that orders entered or left."""
-    add_to_totals(draft, DAILY_REVENUE, materialize(sales_increments(movements, order_date())))
-
-
-def stored_daily_revenue(release: Release) -> DataFrame:
-    """The stored daily revenue, with the columns of the mart."""
-    aov = ratio(F.col("revenue"), F.col("priced_orders")).alias("aov")
-    return release.read(DAILY_REVENUE).select("order_date", "orders", known_revenue(), aov)
-
-
-def daily_revenue_restatement(before: Release, after: Release) -> DataFrame:
-    """Each day's stored figures in one release, beside its orders and revenue in an earlier one."""
-    earlier = stored_daily_revenue(before).select(
-        "order_date",
-        F.col("orders").alias("orders_before"),
-        F.col("revenue").alias("revenue_before"),
-    )
-    days = stored_daily_revenue(after).join(earlier, "order_date", "full")
-    return days.fillna(0, ["orders", "orders_before"])
-
-
 def merge_restaurants(draft: Draft, raw_updates: DataFrame) -> None:
     """Add new restaurants and adopt smaller names, as a rebuild from all records would."""
     candidates = dimensions.dim_restaurant(_as_export(raw_updates))
@@ -176,11 +114,11 @@ def merge_dimensions(draft: Draft, raw_updates: DataFrame) -> None:
     in_parallel(records.sparkSession, merges)
 
 
-def apply_order_updates(store: TableStore, raw_updates: DataFrame) -> None:
-    """Merge updates into the fact and its dimensions as a unit, so that every key resolves."""
-    with store.change() as draft:
+def apply_order_updates(draft: Draft, raw_updates: DataFrame) -> None:
+    """Merge updates into the fact and, if it is part of a star, its dimensions too."""
+    if draft.has(DIM_RESTAURANT):
         merge_dimensions(draft, raw_updates)
-        upsert_orders(draft, raw_updates)
+    upsert_orders(draft, raw_updates)
 
 
 def _as_export(raw_updates: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.loads.order_updates import VERSIONED_ORDERS
+from starmart.loads.summaries import move_summaries
 from starmart.model.layouts import ORDER_UPDATES
 from starmart.model.tables import Table, columns_of, raw_fields
 from starmart.operators.frames import any_of
@@ -50,13 +51,14 @@ def append_new_orders(draft: Draft, raw_updates: DataFrame) -> None:
     claims = _claims(draft, batch.where(F.isnull("fault")))
     judged = lookup(batch, claims, ["order_id"], "left").withColumn("reason", reason)
     accepted = typed_records(judged.where(F.isnull("reason")), ORDER_UPDATES)
-    in_parallel(
+    appended, _ = in_parallel(
         raw_updates.sparkSession,
         [
             lambda: draft.append(VERSIONED_ORDERS, accepted.withColumn("inserted", F.lit(True))),
             lambda: draft.append(QUARANTINE, judged.where(F.col("reason").isNotNull())),
         ],
     )
+    move_summaries(draft, entered=appended)
 
 
 def dispositions(release: Release) -> DataFrame:

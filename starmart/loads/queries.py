@@ -14,7 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.measures import money_sum
-from starmart.loads import delivery, event_batches, lookups, order_updates, quarantine, refresh
+from starmart.loads import (
+    delivery,
+    event_batches,
+    lookups,
+    order_updates,
+    quarantine,
+    refresh,
+    summaries,
+)
 from starmart.loads.stars import LoadOptions, LoadReport, load_subject
 from starmart.loads.warehouse import (
     EVENTS_STAR,
@@ -239,8 +247,8 @@ def orders_star_merge(spark: SparkSession, data_dir: str) -> DataFrame:
         order_updates.start_orders(draft, raw_orders)
         order_updates.merge_dimensions(draft, raw_orders)
     before = warehouse.row_counts([ORDERS_STAR])
-    updates = read_raw(spark, data_dir, ORDER_UPDATES)
-    order_updates.apply_order_updates(warehouse.store(ORDERS_STAR), updates)
+    with warehouse.store(ORDERS_STAR).change() as draft:
+        order_updates.apply_order_updates(draft, read_raw(spark, data_dir, ORDER_UPDATES))
     after = warehouse.row_counts([ORDERS_STAR])
     rows = [(table, before[table], after[table]) for table in before]
     return small_frame(spark, rows, "table_name string, rows_before long, rows_after long")
@@ -251,11 +259,10 @@ def revenue_daily_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     store = scratch_store(spark)
     with store.change() as before:
         order_updates.start_orders(before, read_raw(spark, data_dir, ORDERS))
-        order_updates.update_daily_revenue(before, order_updates.as_movements(before))
+        summaries.start_summary(before, summaries.DAILY_REVENUE)
     with store.change() as after:
-        movements = order_updates.upsert_orders(after, read_raw(spark, data_dir, ORDER_UPDATES))
-        order_updates.update_daily_revenue(after, movements)
-    return order_updates.daily_revenue_restatement(before, after)
+        order_updates.upsert_orders(after, read_raw(spark, data_dir, ORDER_UPDATES))
+    return summaries.daily_revenue_restatement(before, after)
 
 
 def app_events_incremental_append(
@@ -270,7 +277,7 @@ def app_events_incremental_append(
 
 
 class _DrillStop(BaseException):
-    """Ends a refresh as a killed process would: no handler runs, and nothing is cleaned up."""
+    """Ends a refresh as a killed process would: no handler runs, and half-written tables stay."""
 
 
 def _trial_warehouse(spark: SparkSession) -> Warehouse:

@@ -90,6 +90,8 @@ def load_subject(
     rows_extracted = raw.count()
     try:
         with warehouse.store(subject).change() as draft:
+            # Whatever was derived from the old tables, such as a summary, goes with them.
+            draft.folders.clear()
             candidates = _write_tables(draft, subject, raw, options)
             _stage_and_check(warehouse, candidates, options)
             draft.notes = {**(notes or {}), "rows_extracted": rows_extracted}

@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -10,6 +12,8 @@ BROADCAST_BYTES = "spark.starmart.broadcastBytes"
 HOT_KEY_ROWS = "spark.starmart.hotKeyRows"
 PARTITION_GRAIN = "spark.starmart.partitionGrain"
 
+T = TypeVar("T")
+
 
 def session_builder(app_name: str = "starmart") -> SparkSession.Builder:
     """A builder with the recommended settings. Master and sizing are left to the caller."""
@@ -17,7 +21,9 @@ def session_builder(app_name: str = "starmart") -> SparkSession.Builder:
         SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        # HotSpot compiles no longer method, and cleaning a wide record can generate one.
+        # Recording the Python line of every column expression doubles the time to build a plan.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # HotSpot won't compile a method beyond this size, which a wide record can generate.
         .config("spark.sql.codegen.hugeMethodLimit", "8000")
     )
 
@@ -45,11 +51,14 @@ def partition_grain(spark: SparkSession) -> str:
     return grain
 
 
-def in_parallel[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions together, so that small ones don't idle the cluster.
 
     Every action has ended by the time this returns or raises.
     """
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [future.result() for future in futures]

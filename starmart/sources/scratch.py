@@ -3,6 +3,9 @@
 import tempfile
 import threading
 import weakref
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,12 +14,13 @@ from starmart.sources.filesystem import Folder, OwnFolder
 
 _folders_by_application: dict[str, str] = {}
 _lock = threading.Lock()
+_scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 _copies: weakref.WeakSet[DataFrame] = weakref.WeakSet()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new path that every executor can reach."""
-    return _application_folder(spark).new_child(label).path
+    return (_scope.get() or _application_folder(spark)).new_child(label).path
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -34,6 +38,18 @@ def materialize(df: DataFrame) -> DataFrame:
     return copy
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate results of a block when it ends, as a long-running job must."""
+    folder = _application_folder(spark).new_child("scope")
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
+
+
 def clear_scratch(spark: SparkSession) -> None:
     """Remove this application's intermediate results. Frames that read them become unusable."""
     with _lock:

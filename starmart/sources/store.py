@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from starmart.model.tables import Table
 from starmart.session import partition_grain
 from starmart.sources.filesystem import Folder, OwnFolder
-from starmart.sources.scratch import scratch_path
+from starmart.sources.scratch import scratch_path, scratch_scope
 
 _RELEASES = "_releases"
 _PERIOD = "period"
@@ -51,6 +51,10 @@ class Release:
         rows = reader.load(paths, self.store.file_format)
         return rows if paths else rows.limit(0)
 
+    def has(self, table: Table) -> bool:
+        """Whether the table has been written, if only without rows."""
+        return table.name in self.folders
+
     def is_empty(self, table: Table) -> bool:
         """Whether the table is known to be empty without reading anything."""
         return not self.folders.get(table.name)
@@ -70,7 +74,7 @@ class Release:
         """The periods in which a dated table has rows."""
         return set(map(_period_of_folder, self.folders.get(table.name, [])))
 
-    def periods_between(self, table: Table, first_day: date, last_day: date = date.max) -> set[str]:
+    def periods_between(self, table: Table, first_day: date, last_day: date) -> set[str]:
         """The stored periods of a dated table that can hold the given days."""
         stored = self.stored_periods(table)
         first = max((period for period in stored if period <= first_day.isoformat()), default="")
@@ -150,11 +154,15 @@ class TableStore:
 
     @contextmanager
     def change(self) -> Iterator[Draft]:
-        """A draft that is published when the block ends, and discarded if the block raises."""
+        """A draft that is published when the block ends, and discarded if the block raises.
+
+        Either way, the block's intermediate results are removed.
+        """
         base = self.current()
         draft = Draft(self, base.number + 1, base.grain, base.folders, base.notes)
         try:
-            yield draft
+            with scratch_scope(self.spark):
+                yield draft
         except Exception:
             for folder in draft.written:
                 folder.remove()
@@ -166,9 +174,11 @@ class TableStore:
 
     def unused_paths(self) -> list[str]:
         """The folders that the newest release doesn't list, for a retention job to expire."""
-        listed = self.current().folders.values()
-        used = {folder.partition("/")[0] for folders in listed for folder in folders}
-        return [(self.root / name).path for name in self.root.names() if name not in used]
+        used = {folder for folders in self.current().folders.values() for folder in folders}
+        partly_used = {folder.partition("/")[0] for folder in used} - used
+        present = [name for name in self.root.names() if name not in partly_used]
+        present += [f"{name}/{part}" for name in partly_used for part in (self.root / name).names()]
+        return [(self.root / folder).path for folder in sorted(set(present) - used)]
 
 
 def scratch_store(spark: SparkSession) -> TableStore:

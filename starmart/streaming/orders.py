@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.loads import order_updates
 from starmart.loads.merging import add_to_totals
+from starmart.loads.order_updates import apply_order_updates
+from starmart.loads.summaries import STATUS_TOTALS, start_summary
 from starmart.model.tables import DIM_RESTAURANT, Table, columns_of
 from starmart.plans import marts
 from starmart.plans.records import complete_orders
-from starmart.sources.store import Draft, Release, TableStore
+from starmart.sources.store import Draft, TableStore
 from starmart.streaming.runner import start
 
 AREA_REVENUE = Table(
@@ -18,11 +19,6 @@ AREA_REVENUE = Table(
     ),
     key=("order_date", "city", "subzone"),
 )
-STATUS_TOTALS = Table(
-    "order_status_totals",
-    columns_of(order_status="string") + order_updates.SALES_MEASURES,
-    key=("order_status",),
-)
 
 
 def keep_revenue_by_area(
@@ -57,22 +53,7 @@ def keep_orders_current(
     """
 
     def upsert(draft: Draft, batch: DataFrame) -> None:
-        if draft.is_empty(STATUS_TOTALS):
-            draft.replace(STATUS_TOTALS, status_totals(draft))
-        moved = order_updates.upsert_orders(draft, batch)
-        add_to_totals(draft, STATUS_TOTALS, order_updates.sales_increments(moved, "order_status"))
+        start_summary(draft, STATUS_TOTALS)
+        apply_order_updates(draft, batch)
 
     return start("order_updates", raw_updates, store, upsert, every)
-
-
-def status_totals(release: Release) -> DataFrame:
-    """The stored totals per status or, before the first update, those of the stored fact."""
-    if not release.is_empty(STATUS_TOTALS):
-        return release.read(STATUS_TOTALS)
-    return order_updates.sales_increments(order_updates.as_movements(release), "order_status")
-
-
-def status_shares(release: Release) -> DataFrame:
-    """Orders, revenue and percentage per status, among the current versions of all orders."""
-    totals = status_totals(release).select("order_status", "orders", order_updates.known_revenue())
-    return marts.with_percent_of_orders(totals)

@@ -5,6 +5,7 @@ Each fills a new store in the scratch folder and returns the table that it keeps
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.loads import summaries
 from starmart.loads.order_updates import start_orders
 from starmart.model.layouts import EVENTS, ORDER_UPDATES, ORDERS, REVIEWS
 from starmart.model.tables import DIM_RESTAURANT
@@ -67,8 +68,9 @@ def stream_order_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     store = scratch_store(spark)
     with store.change() as draft:
         start_orders(draft, read_raw(spark, data_dir, ORDERS))
+        summaries.start_summary(draft, summaries.STATUS_TOTALS)
     orders.keep_orders_current(stream_raw(spark, data_dir, ORDER_UPDATES), store).awaitTermination()
-    return orders.status_shares(store.current())
+    return summaries.status_shares(store.current())
 
 
 def stream_reviews_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,7 +88,8 @@ def test_exporting_to_a_database(spark, starmart, inbox, tmp_path):
 @pytest.mark.parametrize("job", cli.STREAMS)
 def test_a_stream_catches_up_and_stops(spark, starmart, data_dir, tmp_path, job):
     assert starmart("stream", job, "--data", data_dir) == 0
-    notes = TableStore(spark, str(tmp_path / "dw" / "streams" / job)).current().notes
+    folder = "orders" if job == "order_updates" else f"streams/{job}"
+    notes = TableStore(spark, str(tmp_path / "dw" / folder)).current().notes
     assert notes == {f"last_batch_of_{job}": 0}
 
 

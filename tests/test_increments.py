@@ -5,12 +5,12 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.loads import event_batches, order_updates, quarantine
+from starmart.loads import event_batches, order_updates, quarantine, summaries
 from starmart.loads.stars import load_subject
 from starmart.loads.warehouse import EVENTS_STAR, ORDERS_STAR, Warehouse
 from starmart.model.layouts import EVENTS, ORDER_UPDATES, ORDERS
 from starmart.model.tables import DIM_RESTAURANT, DIM_TIME, FACT_ORDERS
-from starmart.plans import dimensions, facts
+from starmart.plans import dimensions, facts, marts
 from starmart.quality.constraints import count_violations
 from starmart.sources.raw import read_raw
 from tests.oracle import assert_matches_sql, assert_same_rows, run_sql
@@ -35,14 +35,15 @@ def warehouse(spark, tmp_path) -> Warehouse:
 def test_upserts_out_of_order_and_replayed(store, awkward_dir, raw_orders, updates):
     with store.change() as before:
         order_updates.start_orders(before, raw_orders)
-        order_updates.update_daily_revenue(before, order_updates.as_movements(before))
-    for batch in ("update_seq > 3000", "update_seq < 1500", "update_seq >= 1500", "true"):
+        summaries.start_summary(before, summaries.DAILY_REVENUE)
+    for batch in ("update_seq > 3000", "update_seq < 1500", "update_seq >= 1500"):
         with store.change() as after:
-            movements = order_updates.upsert_orders(after, updates.where(batch))
-            order_updates.update_daily_revenue(after, movements)
-    assert movements.isEmpty()
+            order_updates.upsert_orders(after, updates.where(batch))
+    with store.change() as replayed:
+        order_updates.upsert_orders(replayed, updates)
+    assert replayed.folders == after.folders
     assert_matches_sql(order_updates.merged_orders(after), "fact_orders_upsert", awkward_dir)
-    restated = order_updates.daily_revenue_restatement(before, after)
+    restated = summaries.daily_revenue_restatement(before, after)
     assert_matches_sql(restated, "revenue_daily_incremental", awkward_dir)
 
 
@@ -58,6 +59,7 @@ def test_merging_restaurants_again_changes_no_attribute(store, awkward_dir, raw_
 def test_quarantine_in_two_batches_and_replayed(store, awkward_dir, raw_orders, updates):
     with store.change() as draft:
         draft.replace(FACT_ORDERS, facts.fact_orders(raw_orders))
+        summaries.start_summary(draft, summaries.DAILY_REVENUE)
     started_with = store.read(FACT_ORDERS)
     for batch in ("update_seq < 2500", "true", "true"):
         with store.change() as draft:
@@ -68,6 +70,8 @@ def test_quarantine_in_two_batches_and_replayed(store, awkward_dir, raw_orders,
     appended = outcome.where(F.col("disposition") == quarantine.APPENDED)
     accepted = facts.fact_orders(updates.distinct().join(appended, "update_seq", "left_semi"))
     assert_same_rows(store.read(FACT_ORDERS), started_with.union(accepted))
+    rebuilt = marts.revenue_daily(store.read(FACT_ORDERS))
+    assert_same_rows(summaries.daily_revenue(store.current()), rebuilt)
     refused = updates.distinct().join(appended, "update_seq", "left_anti")
     assert_same_rows(store.read(quarantine.QUARANTINE).drop("reason"), refused)
 
@@ -76,8 +80,10 @@ def test_updating_a_loaded_star_keeps_its_constraints(spark, warehouse):
     load_subject(warehouse, ORDERS_STAR, frame(spark, ORDERS, [order("o1"), order("o2")]))
     moved = order("o2", restaurant_id="r2", customer_id="b", order_placed_at="1:00 AM, May 1 2024")
     store = warehouse.store(ORDERS_STAR)
+    updates = frame(spark, ORDER_UPDATES, [moved, order("o3")])
     for _ in range(2):
-        order_updates.apply_order_updates(store, frame(spark, ORDER_UPDATES, [moved, order("o3")]))
+        with store.change() as draft:
+            order_updates.apply_order_updates(draft, updates)
 
     assert count_violations({table: store.read(table) for table in ORDERS_STAR.tables}) == {}
     assert_same_rows(store.read(DIM_TIME).select("time_key", "month"), [(1, 9), (2, 5)])

@@ -36,6 +36,9 @@ SIZE_DEPENDENT = (
     "revenue_area_rollup",
     "restaurant_identity_groups",
     "customer_rfm_scores",
+    "cancellation_losses",
+    "kitchen_time_percentiles",
+    "dish_sales",
     "frequent_dish_sets",
     "session_conversion_funnel",
     "event_transitions",

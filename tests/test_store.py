@@ -2,6 +2,7 @@
 
 from datetime import date
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -57,6 +58,14 @@ def test_a_failed_change_leaves_nothing_behind(filled, rows_of):
     assert filled.unused_paths() == []
 
 
+def test_a_change_cleans_up_the_intermediate_results_of_all_its_threads(spark, store):
+    with store.change():
+        (copy,) = session.in_parallel(spark, [lambda: scratch.materialize(spark.range(3))])
+        path = Path(urlparse(copy.inputFiles()[0]).path)
+        assert path.exists()
+    assert not path.exists()
+
+
 def test_the_slower_of_two_writers_fails(filled, rows_of):
     with pytest.raises(FileExistsError), filled.change() as slower:
         slower.replace(PLAIN, rows_of((MONDAY, 1)))
@@ -80,6 +89,7 @@ def test_an_upsert_rewrites_only_its_periods(filled, rows_of):
     assert_same_rows(filled.read(DATED), [(SUNDAY, 1), (MONDAY, 20), (TUESDAY, 3), (None, 4)])
     (rewritten,) = before - set(draft.folders[DATED.name])
     assert rewritten.endswith("period=2024-03-04")
+    assert filled.unused_paths() == [(filled.root / rewritten).path]
 
 
 @pytest.mark.parametrize("table", [PLAIN, DATED], ids=lambda table: table.name)

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from starmart import session
 from starmart.loads.order_updates import merged_orders, start_orders
+from starmart.loads.summaries import status_shares
 from starmart.model.layouts import EVENTS, ORDER_UPDATES, ORDERS, REVIEWS
 from starmart.model.tables import DIM_RESTAURANT, FACT_REVIEWS
 from starmart.operators.sentiment import lexicon_scorer
@@ -100,7 +101,7 @@ def test_order_updates(spark, feed, store, awkward_dir):
     feed(ORDER_UPDATES, lambda stream: orders.keep_orders_current(stream, store))
     release = store.current()
     assert_matches_sql(merged_orders(release), "fact_orders_upsert", awkward_dir)
-    assert_matches_sql(orders.status_shares(release), "stream_order_status_upsert", awkward_dir)
+    assert_matches_sql(status_shares(release), "stream_order_status_upsert", awkward_dir)
 
 
 def test_event_files(spark, feed, store, awkward_dir):
