@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starmart.functions.events import ADD_TO_CART, PRODUCT_VIEW, PURCHASE, is_event
 from starmart.functions.measures import money_sum, ratio
 from starmart.functions.times import MICROS_PER_SECOND, micros_between
+from starmart.operators.frames import where_not_null
 from starmart.operators.ordering import with_preceding
 from starmart.operators.skew import lookup
 from starmart.sources.scratch import materialize
@@ -20,7 +21,7 @@ EVENT_ORDER = ("event_time", "src_pos")
 
 def in_sessions(events: DataFrame) -> DataFrame:
     """The events that belong to a session."""
-    return events.dropna(subset=list(SESSION))
+    return where_not_null(events, "sessionid").where(F.col("user_id").isNotNull())
 
 
 def session_summary(events: DataFrame) -> DataFrame:
@@ -90,7 +91,7 @@ def conversion_funnel(events: DataFrame) -> DataFrame:
 
 def event_transitions(events: DataFrame) -> DataFrame:
     """How often and how fast one kind of event follows another. A null ``to_event`` is an end."""
-    named = in_sessions(events).where(F.col("event_name").isNotNull())
+    named = where_not_null(in_sessions(events), "event_name")
     steps = with_preceding(
         named.select(*SESSION, *EVENT_ORDER, "event_name"),
         SESSION,

@@ -7,7 +7,7 @@ Every reader gives null for text that is no number and for a number that is out
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starmart.functions.text import strip_text, whole_field
+from starmart.functions.text import whole_field, without_padding
 
 DECIMAL_TYPE = "decimal(10,2)"
 
@@ -55,5 +55,5 @@ def _numeral(text: Column) -> Column:
     return (
         F.when(text.rlike(_PLAIN), text)
         .when(text.rlike(_VANISHING), "0")
-        .when(text.rlike(_CASTABLE), strip_text(text))
+        .when(text.rlike(_CASTABLE), without_padding(text))
     )

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starmart.functions.text import first_group, fold_text, strip_text
+from starmart.functions.text import first_group, fold_text
 
 DISTANCE_NOISE_PATTERN = "[^0-9.]+"
 DISTANCE_TYPE = "decimal(18,6)"
@@ -44,8 +44,7 @@ def line_quantity(line: Column) -> Column:
 
 def line_dish(line: Column) -> Column:
     """The dish of a line such as ``2 x Rice``, or null if it has another form."""
-    name = F.regexp_extract(line, f"(?s)^[0-9]{{1,6}}{QUANTITY_MARK}(.*)", 1)
-    return F.nullif(strip_text(name), F.lit(""))
+    return first_group(line, rf"(?sU)^[0-9]{{1,6}}{QUANTITY_MARK}\s*+(.*\S)")
 
 
 def has_failed(status: Column) -> Column:

@@ -9,31 +9,38 @@ MISSING_TOKENS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
-# Every character with the Unicode White_Space property.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
+# Unicode white space at either end. The lookbehind keeps a long inner run from being rescanned.
+_PADDING = r"(?U)^\s++|(?<!\s)\s++\z"
+
+
+def is_present(text: Column) -> Column:
+    """Whether the text is none of the missing-value tokens. Null counts as false."""
+    return ~text.isin(*MISSING_TOKENS)
 
 
 def null_if_missing(text: Column) -> Column:
-    """The text as written, or null if it is exactly one of the missing-value tokens."""
-    return F.when(~text.isin(*MISSING_TOKENS), text)
+    """The text as written, or null if it is missing."""
+    return F.when(is_present(text), text)
 
 
-def strip_text(text: Column) -> Column:
+def without_padding(text: Column) -> Column:
     """The text without surrounding white space. ``trim`` would remove plain spaces only."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_replace(text, _PADDING, "")
+
+
+def strip_text(text: Column) -> Column:
+    """A source field without padding, or null if it is missing."""
+    return _unless_bare(text, without_padding(text))
 
 
 def clean_text(text: Column) -> Column:
-    """The stripped text, or null if that leaves exactly ``nan``."""
-    return F.nullif(strip_text(text), F.lit("nan"))
+    """A stripped source field, or null if it is missing or stripping leaves exactly ``nan``."""
+    return _unless_bare(text, F.nullif(without_padding(text), F.lit("nan")))
 
 
 def fold_text(text: Column) -> Column:
     """The form in which texts are compared when padding and case don't matter."""
-    return F.lower(strip_text(text))
+    return F.lower(without_padding(text))
 
 
 def prefixed_key(key: Column, prefix: str) -> Column:
@@ -59,3 +66,9 @@ def first_group(text: Column, pattern: str) -> Column:
 def whole_field(pattern: str) -> str:
     """A regular expression for a field that holds ``pattern`` and otherwise only padding."""
     return rf"(?U)^\s*+{pattern}\s*+\z"
+
+
+def _unless_bare(text: Column, tidied: Column) -> Column:
+    """Most values start and end in visible ASCII, and seeing that is far cheaper than tidying."""
+    is_bare = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(is_present(text), F.when(is_bare, text).otherwise(tidied))

@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starmart.functions.text import first_group, strip_text, whole_field
+from starmart.functions.text import first_group, whole_field, without_padding
 
 MICROS_PER_SECOND = 1_000_000
 
@@ -32,7 +32,7 @@ def to_order_time(text: Column) -> Column:
     """An order time in any letter case, where each space may be a run of white space."""
     tidy = F.when(text.rlike(rf"^{_ORDER_TIME}\z"), text).when(
         text.rlike(whole_field(_ORDER_TIME.replace(" ", r"\s++"))),
-        F.regexp_replace(strip_text(text), r"(?U)\s+", " "),
+        F.regexp_replace(without_padding(text), r"(?U)\s+", " "),
     )
     # Only the zoned parser can fail softly, so the text is read as UTC and the zone dropped.
     instant = F.try_to_timestamp(F.concat(tidy, F.lit("Z")), F.lit(_ORDER_TIME_FORMAT + "X"))

@@ -27,9 +27,11 @@ def segment_respondents(responses: DataFrame, segments: int = 4, starts: int = 3
     several starts is kept.
     """
     responses = materialize(responses.select("customer_id", *TRAITS))
-    moments = responses.select(*(F.array(F.avg(t), F.stddev_pop(t)) for t in TRAITS)).first()
-    if not any(spread for _, spread in moments):
+    # MLlib fails when it is asked for more clusters than there are different points.
+    segments = responses.select(*TRAITS).distinct().limit(segments).count()
+    if segments < 2:
         return responses.withColumn("segment", F.lit(1))
+    moments = responses.select(*(F.array(F.avg(t), F.stddev_pop(t)) for t in TRAITS)).first()
     scaled = [(F.col(t) - mean) / (spread or 1.0) for t, (mean, spread) in zip(TRAITS, moments)]
     points = responses.select(array_to_vector(F.array(*scaled)).alias("features"))
     fits = [partial(KMeans(k=segments, seed=seed, tol=1e-3).fit, points) for seed in range(starts)]

@@ -28,8 +28,8 @@ def _number(data_type: str, read: Callable[[Column], Column]) -> Kind:
 
 
 TEXT = Kind("string", text.null_if_missing)
-STRIPPED = Kind("string", lambda raw: text.strip_text(text.null_if_missing(raw)))
-CLEANED = Kind("string", lambda raw: text.clean_text(text.null_if_missing(raw)))
+STRIPPED = Kind("string", text.strip_text)
+CLEANED = Kind("string", text.clean_text)
 DECIMAL = _number(numbers.DECIMAL_TYPE, numbers.to_decimal)
 ROUNDED_INT = _number("int", numbers.to_rounded_int)
 TRUNCATED_INT = _number("int", numbers.to_truncated_int)

@@ -59,3 +59,8 @@ def computed_once(df: DataFrame, column: str) -> DataFrame:
     can't push one below a generator, and a one-element ``explode`` costs next to nothing.
     """
     return df.withColumn(column, F.explode(F.array(column)))
+
+
+def where_not_null(df: DataFrame, column: str) -> DataFrame:
+    """The rows that have a value in a costly column, which is computed only once."""
+    return computed_once(df, column).where(F.col(column).isNotNull())

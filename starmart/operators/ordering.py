@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.frames import null_safe_join
 from starmart.operators.skew import hot_keys
+from starmart.session import shuffle_partitions
 from starmart.sources.scratch import materialize
 
 # monotonically_increasing_id counts a partition's rows in its lowest 33 bits.
@@ -86,7 +87,9 @@ def _over_earlier_rows(
     carry = aggregate(F.col("summary")).over(_earlier_rows(keys, [_SLICE])).alias(_CARRIED)
     # At most one row per hot key plus one per slice, which bounds the broadcast.
     carried = sliced.groupBy(*piece).agg(slice_summary.alias("summary")).select(*piece, carry)
-    within = sliced.withColumn(_WITHIN, aggregate(value).over(_earlier_rows(piece, [_PLACE])))
+    # Hashing the slices, or letting adaptive execution merge them, would pile some onto one task.
+    spread = sliced.repartitionById(shuffle_partitions(df.sparkSession), _SLICE)
+    within = spread.withColumn(_WITHIN, aggregate(value).over(_earlier_rows(piece, [_PLACE])))
     crowded = null_safe_join(within, F.broadcast(carried), piece).drop(_SLICE, _PLACE)
     return result.unionByName(crowded)
 

@@ -11,8 +11,9 @@ from starmart.functions.measures import money_mean, money_sum, rounded_percent
 from starmart.functions.orders import DISCOUNTS, distance_km, items_count
 from starmart.functions.times import to_event_time
 from starmart.model.tables import RESTAURANT_ATTRIBUTES
-from starmart.operators.frames import computed_once
+from starmart.operators.frames import where_not_null
 from starmart.operators.skew import lookup
+from starmart.sources.scratch import materialize
 
 BASE_COLUMNS = (
     "order_id",
@@ -73,6 +74,7 @@ def with_restaurant(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
 
 def with_percent_of_orders(groups: DataFrame) -> DataFrame:
     """Add ``pct``, each group's percentage of the ``orders`` of all groups."""
+    groups = materialize(groups)
     total = groups.select(F.sum("orders")).scalar()
     return groups.withColumn("pct", rounded_percent(F.col("orders"), total))
 
@@ -121,7 +123,7 @@ def order_status_ratio(orders: DataFrame) -> DataFrame:
 def distance_items_dist(orders: DataFrame) -> DataFrame:
     """Distance, item count and total of every order with a known distance, without binning."""
     rows = with_order_measures(orders).select("order_date", "distance_km", "items_count", "total")
-    return computed_once(rows, "distance_km").where(F.col("distance_km").isNotNull())
+    return where_not_null(rows, "distance_km")
 
 
 def event_funnel(events: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starmart.functions.text import null_if_missing
 from starmart.functions.times import to_event_time
 from starmart.model.layouts import EVENTS, ORDERS, REVIEWS, Layout
-from starmart.operators.frames import all_of, computed_once
+from starmart.operators.frames import all_of, computed_once, where_not_null
 
 OUT_OF_RANGE = "out_of_range"
 
@@ -33,11 +33,12 @@ def complete_records(raw: DataFrame, layout: Layout, flag_ranges: bool = False)
 
     With ``flag_ranges``, a required number that is merely too large keeps its record, flagged.
     """
-    records = typed_records(raw, layout, flag_ranges)
+    required = [field for field in layout.fields if field.required]
+    # This part of the test needs no cleaning, so it reaches the scan.
+    written = raw.where(all_of(F.isnotnull(field.name) for field in required))
+    records = typed_records(written, layout, flag_ranges)
     conditions = []
-    for field in layout.fields:
-        if not field.required:
-            continue
+    for field in required:
         name = field.stored.name
         if field.kind.parse:
             records = computed_once(records, name)
@@ -57,7 +58,7 @@ def timed_events(raw_events: DataFrame) -> DataFrame:
     """The typed events whose time is readable, with that time as ``event_time``."""
     events = typed_records(raw_events, EVENTS)
     events = events.withColumn("event_time", to_event_time(F.col("timestamp")))
-    return computed_once(events, "event_time").where(F.col("event_time").isNotNull())
+    return where_not_null(events, "event_time")
 
 
 def distinct_reviews(raw_reviews: DataFrame) -> DataFrame:

@@ -15,9 +15,13 @@ def latest_orders(orders: DataFrame, restaurants: DataFrame, limit: int = 20) ->
     # Unchecked orders may repeat an id, and are then told apart by their source position.
     tie_breakers = [name for name in ("order_id", "src_pos") if name in orders.columns]
     newest_first = [F.desc("order_placed_at"), *tie_breakers]
-    measured = marts.with_order_measures(orders.drop(*RESTAURANT_ATTRIBUTES))
+    # Finding the cut-off in the time column alone spares reading all the others in full.
+    times = orders.select("order_placed_at").orderBy(F.desc("order_placed_at")).limit(limit)
+    cut_off = F.lit(times.select(F.min("order_placed_at").cast("string")).first()[0])
+    recent = orders.where(F.col("order_placed_at") >= cut_off.cast("timestamp_ntz"))
     return (
-        measured.orderBy(*newest_first)
+        marts.with_order_measures(recent.drop(*RESTAURANT_ATTRIBUTES))
+        .orderBy(*newest_first)
         .limit(limit)
         .join(restaurants, "restaurant_id")
         .orderBy(*newest_first)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.text import null_if_missing, strip_text
+from starmart.functions.text import null_if_missing, without_padding
 from starmart.model.fields import Field
 from starmart.model.layouts import Layout
 from starmart.operators.frames import any_of, small_frame
@@ -68,7 +68,7 @@ def field_profile(raw: DataFrame, layout: Layout) -> DataFrame:
         .agg(
             F.sum("count").alias("records"),
             F.sum(records_where(text.isNull())).alias("missing"),
-            F.sum(records_where(strip_text(text) != text)).alias("padded"),
+            F.sum(records_where(without_padding(text) != text)).alias("padded"),
             F.count(text).alias("distinct_values"),
             F.max(F.length(text)).alias("max_length"),
             F.sum(F.coalesce(*unreadable)).alias("unreadable"),

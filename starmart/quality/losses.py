@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starmart.functions.answers import AGREEMENT_SCORES, yes_flag
 from starmart.functions.measures import money_sum, ratio
 from starmart.functions.orders import distance_km
-from starmart.functions.text import fold_text, null_if_missing
+from starmart.functions.text import fold_text, is_present
 from starmart.model.fields import AGREEMENT, FLAG
 from starmart.model.layouts import ORDERS, SURVEY
 from starmart.plans.records import typed_records
@@ -65,7 +65,7 @@ def defaulted_answers(raw_survey: DataFrame) -> DataFrame:
     stored_as = F.when(is_flag, "false").otherwise("neutral").alias("stored_as")
     return (
         raw_survey.unpivot([], agreements + flags, "field_name", "answer")
-        .where(null_if_missing(answer).isNotNull() & ~is_known)
+        .where(is_present(answer) & ~is_known)
         .groupBy("field_name", answer, stored_as)
         .agg(F.count("*").alias("records"))
     )

@@ -33,6 +33,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks among which the session divides a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest uncompressed table that may be broadcast."""
     return int(spark.conf.get(BROADCAST_BYTES, str(64 * 1024 * 1024)))

@@ -10,7 +10,7 @@ from starmart.functions.times import hour_start, to_event_time
 from starmart.loads.merging import add_to_totals, unseen_rows, upsert_rows
 from starmart.model.layouts import EVENTS
 from starmart.model.tables import Table, columns_of, raw_fields, stored_fields
-from starmart.operators.frames import computed_once
+from starmart.operators.frames import where_not_null
 from starmart.plans.marts import daily_event_counts
 from starmart.plans.records import typed_records
 from starmart.session import in_parallel
@@ -88,7 +88,7 @@ def keep_hourly_activity(
     """
     texts = {field.name: null_if_missing(F.col(field.name)) for field in EVENTS.fields}
     records = raw_events.withColumns({**texts, "event_time": to_event_time(F.col("event_ts"))})
-    timed = computed_once(records, "event_time").where(F.col("event_time").isNotNull())
+    timed = where_not_null(records, "event_time")
     return start("hourly_activity", timed, store, _count_by_hour, every)
 
 

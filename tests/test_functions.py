@@ -12,6 +12,7 @@ from starmart.operators.frames import small_frame
 CASES = {
     text.null_if_missing: {"": None, "NA": None, "1.#QNAN": None, " NA": " NA", "na": "na"},
     text.strip_text: {"\t a b\xa0\u3000\n": "a b", "  ": "", "\u200ba": "\u200ba", None: None},
+    text.fold_text: {" Timed OUT\n": "timed out", "NA": "na"},
     text.clean_text: {" view ": "view", " nan ": None, " NaN": "NaN", " ": ""},
     text.words: {"Isn't CAFÉ no.1": ["isn", "t", "caf", "no"], "123": []},
     numbers.to_decimal: {

@@ -36,7 +36,7 @@ def untrained_dir(tmp_path_factory) -> str:
         tmp_path_factory.mktemp("untrained"),
         raw_orders=[samples.order("o1", kpt_duration="12")],
         raw_reviews=[samples.review("A", review_time=str(MARCH_SECONDS), review_text="fine jam")],
-        raw_survey=[samples.response()] * 2,
+        raw_survey=[samples.response(), samples.response(), samples.response(age="40")],
     )
 
 

@@ -36,8 +36,10 @@ def test_cleaning_needs_neither_a_shuffle_nor_python(plan_of, name):
     assert not re.search("Exchange|Python", plan_of(name))
 
 
-def test_a_mart_reads_only_its_columns(plan_of):
-    (schema,) = re.findall("ReadSchema: struct<(.*)>", plan_of("revenue_daily", "formatted"))
+def test_a_mart_filters_at_the_scan_and_reads_only_its_columns(plan_of):
+    plan = plan_of("revenue_daily", "formatted")
+    assert re.search(r"PushedFilters: .*IsNotNull\(order_id\)", plan)
+    (schema,) = re.findall("ReadSchema: struct<(.*)>", plan)
     read = {column.partition(":")[0] for column in schema.split(",")}
     assert read == {"order_id", "restaurant_id", "customer_id", "order_placed_at", "total"}
 

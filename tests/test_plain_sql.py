@@ -47,11 +47,29 @@ SIZE_DEPENDENT = (
 )
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request) -> dict[tuple[str, str], Future]:
+    """The outcomes of all selected cases. Run one by one, they would leave most cores idle."""
+
+    def compare(name: str, data_dir: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir, ordered=name in ORDERED)
+
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["folder"])
+        for item in request.session.items
+        if item.originalname == "test_query_matches_its_sql"
+    ]
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            (name, folder): pool.submit(compare, name, request.getfixturevalue(folder))
+            for name, folder in selected
+        }
+
+
 @pytest.mark.parametrize("name", QUERIES)
 @pytest.mark.parametrize("folder", ["small_dir", "awkward_dir", "empty_dir"])
-def test_query_matches_its_sql(spark, request, folder, name):
-    data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir, ordered=name in ORDERED)
+def test_query_matches_its_sql(comparisons, folder, name):
+    comparisons[name, folder].result()
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
