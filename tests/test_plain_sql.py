@@ -1,5 +1,7 @@
 """Every query that SQL can state, against that SQL."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from starmart.plain_sql import has_sql
