@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starmart.loads import refresh
 from starmart.loads.delivery import deliver_events_star
 from starmart.loads.event_batches import append_event_batch
-from starmart.loads.order_updates import apply_order_updates
+from starmart.loads.star_merge import merge_into_star
 from starmart.loads.stars import LoadOptions, LoadReport
 from starmart.loads.warehouse import EVENTS_STAR, ORDERS_STAR, SUBJECTS, Warehouse
 from starmart.model.layouts import EVENTS, ORDER_UPDATES, ORDERS, REVIEWS
@@ -27,10 +27,12 @@ from starmart.operators.analysers import default_analyser
 from starmart.operators.sentiment import Scorer, analyser_scorer, lexicon_scorer
 from starmart.plans import marts, reports
 from starmart.plans.views import publish_views, view_row_counts
+from starmart.quality.constraints import ConstraintsViolated
 from starmart.registry import all_queries
 from starmart.session import session_builder
 from starmart.sources.database import Database
 from starmart.sources.exports import read_source
+from starmart.sources.filesystem import Folder
 from starmart.sources.scratch import clear_scratch
 from starmart.sources.store import TableStore
 from starmart.sources.uploads import OK, read_upload_folder
@@ -81,11 +83,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Run a parsed command. The exit code is 1 if any subject was not loaded."""
+    """Run a parsed command. The exit code is 1 if any subject or batch was not loaded."""
     try:
         args.command(spark, args)
-    except refresh.RefreshIncomplete as incomplete:
-        log.error("%s", incomplete)
+    except (refresh.RefreshIncomplete, ConstraintsViolated) as refusal:
+        log.error("%s", refusal)
         return 1
     return 0
 
@@ -118,7 +120,9 @@ def build_parser() -> argparse.ArgumentParser:
     for subject in SUBJECTS:
         command.add_argument(f"--{subject.name}", metavar="SOURCE", help="CSV or *.parquet")
     add("refresh-uploads", _refresh_uploads, loading).add_argument("folder")
-    add("update-orders", _update_orders, target).add_argument("source")
+    command = add("update-orders", _update_orders, target)
+    command.add_argument("source")
+    command.add_argument("--append-only", action="store_true", help="never change a stored order")
     command = add("append-events", _append_events, target)
     command.add_argument("source")
     command.add_argument("--batch", type=int, required=True)
@@ -133,7 +137,7 @@ def build_parser() -> argparse.ArgumentParser:
     command = add("query", _query, showing)
     command.add_argument("name", choices=all_queries(), metavar="NAME")
     command.add_argument("--data", required=True, help="the folder of raw tables")
-    add("unused-paths", _unused_paths, target)
+    add("unused-paths", _unused_paths, target).add_argument("--staging")
     return parser
 
 
@@ -165,7 +169,7 @@ def _update_orders(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge a raw Parquet table of order updates into the orders star."""
     updates = spark.read.schema(ORDER_UPDATES.raw_schema).parquet(args.source)
     with _warehouse(spark, args).store(ORDERS_STAR).change() as draft:
-        apply_order_updates(draft, updates)
+        merge_into_star(draft, updates, args.append_only)
 
 
 def _append_events(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -213,7 +217,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
             query = orders.keep_revenue_by_area(stream, order_star, store, args.every)
         case "order_updates":
             stream = stream_raw(spark, args.data, ORDER_UPDATES)
-            query = orders.keep_orders_current(stream, order_star, args.every)
+            query = orders.keep_orders_current(stream, order_star, args.every, merge_into_star)
         case job:
             query = _EVENT_STREAMS[job](stream_raw(spark, args.data, EVENTS), store, args.every)
     query.awaitTermination()
@@ -227,9 +231,10 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 def _unused_paths(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the folders that no published table uses any more."""
     warehouse = _warehouse(spark, args)
-    streams = warehouse.root / "streams"
     stores = [warehouse.store(subject) for subject in SUBJECTS]
-    for store in stores + [TableStore(spark, (streams / job).path) for job in streams.names()]:
+    for parent in filter(None, [(warehouse.root / "streams").path, args.staging]):
+        stores += [TableStore(spark, f"{parent}/{name}") for name in Folder(spark, parent).names()]
+    for store in stores:
         for path in store.unused_paths():
             print(path)
 

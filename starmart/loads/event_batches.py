@@ -6,24 +6,32 @@ from pyspark.sql import functions as F
 from starmart.model.tables import DIM_USER, FACT_APP_EVENTS
 from starmart.plans.dimensions import dim_user
 from starmart.plans.facts import fact_app_events
+from starmart.quality.constraints import enforce_constraints, with_range_flag
 from starmart.sources.store import Release, TableStore
 
 # ``first_batch`` is null for the users of a full load.
 BATCHED_USERS = DIM_USER.extended(first_batch="int")
 
 
-def append_event_batch(store: TableStore, raw_events: DataFrame, batch: int) -> bool:
+def append_event_batch(
+    store: TableStore, raw_events: DataFrame, batch: int, check: bool = True
+) -> bool:
     """Add a numbered batch's unseen users and its events. Returns False if it was loaded before.
 
     The number is published together with the rows, so a batch is stored exactly once wherever a
-    job stops. Earlier batches are not rewritten, and no constraint is checked.
+    job stops, and earlier batches are not rewritten. With ``check``, a batch that breaks a
+    constraint raises ``ConstraintsViolated`` and adds nothing.
     """
     if batch in store.current().notes.get("batches", []):
         return False
     with store.change() as draft:
         new_users = dim_user(raw_events, known=draft.read(DIM_USER))
         draft.append(BATCHED_USERS, new_users.withColumn("first_batch", F.lit(batch)))
-        draft.append(FACT_APP_EVENTS, fact_app_events(raw_events, draft.read(DIM_USER)))
+        users = draft.read(DIM_USER)
+        events = fact_app_events(raw_events, users, flag_ranges=check)
+        appended = draft.append(with_range_flag(FACT_APP_EVENTS, events), events)
+        if check:
+            enforce_constraints({DIM_USER: users, FACT_APP_EVENTS: appended})
         draft.notes.setdefault("batches", []).append(batch)
     return True
 

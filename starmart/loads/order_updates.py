@@ -1,24 +1,15 @@
-"""Merging restated and late orders into the stored orders star.
+"""Merging restated and late orders into the stored order fact.
 
-Changes to one ``Draft`` are published together. Every merge gives the same tables when a batch is
-delivered again.
+Each stored row remembers the update that wrote it, so batches may come in any order, or twice.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.loads.merging import unseen_rows, upsert_rows
+from starmart.loads.merging import upsert_rows
 from starmart.loads.summaries import SUMMARISED, move_summaries
-from starmart.model.tables import (
-    DIM_CUSTOMER_ORDERS,
-    DIM_RESTAURANT,
-    DIM_TIME,
-    FACT_ORDERS,
-    RESTAURANT_ATTRIBUTES,
-)
-from starmart.plans import dimensions
+from starmart.model.tables import FACT_ORDERS
 from starmart.plans.records import complete_orders
-from starmart.session import in_parallel
 from starmart.sources.scratch import materialize
 from starmart.sources.store import Draft, Release
 
@@ -26,9 +17,6 @@ from starmart.sources.store import Draft, Release
 # only from updates.
 VERSIONED_ORDERS = FACT_ORDERS.extended(update_seq="bigint", inserted="boolean")
 
-# ``merge_action`` is what the latest merge did to the row.
-MERGED_RESTAURANTS = DIM_RESTAURANT.extended(merge_action="string")
-
 
 def latest_versions(raw_orders: DataFrame, position: str) -> DataFrame:
     """Each order's complete record with the highest ``position``."""
@@ -73,53 +61,3 @@ def merged_orders(release: Release) -> DataFrame:
     )
     orders = release.read(VERSIONED_ORDERS)
     return orders.select(*FACT_ORDERS.column_names, action.alias("merge_action"))
-
-
-def merge_restaurants(draft: Draft, raw_updates: DataFrame) -> None:
-    """Add new restaurants and adopt smaller names, as a rebuild from all records would."""
-    candidates = dimensions.dim_restaurant(_as_export(raw_updates))
-    both = (
-        draft.read(DIM_RESTAURANT)
-        .withColumn("is_new", F.lit(False))
-        .unionByName(candidates.withColumn("is_new", F.lit(True)))
-    )
-    chosen = F.min_by(
-        F.struct(*RESTAURANT_ATTRIBUTES, "is_new"), dimensions.restaurant_preference("is_new")
-    )
-    action = (
-        F.when(F.col("only_new"), "inserted")
-        .when(F.col("chosen.is_new"), "updated")
-        .otherwise("kept")
-    )
-    merged = (
-        both.groupBy("restaurant_id")
-        .agg(chosen.alias("chosen"), F.bool_and("is_new").alias("only_new"))
-        .select("restaurant_id", "chosen.*", action.alias("merge_action"))
-    )
-    draft.replace(MERGED_RESTAURANTS, merged)
-
-
-def merge_dimensions(draft: Draft, raw_updates: DataFrame) -> None:
-    """Give all three dimensions their new members. New times go on from the last ``time_key``."""
-    records = _as_export(raw_updates)
-
-    def add_customers() -> None:
-        customers = dimensions.dim_customer_orders(records)
-        draft.append(DIM_CUSTOMER_ORDERS, unseen_rows(draft, DIM_CUSTOMER_ORDERS, customers))
-
-    def add_times() -> None:
-        draft.append(DIM_TIME, dimensions.dim_time(records, known=draft.read(DIM_TIME)))
-
-    merges = [add_customers, add_times, lambda: merge_restaurants(draft, records)]
-    in_parallel(records.sparkSession, merges)
-
-
-def apply_order_updates(draft: Draft, raw_updates: DataFrame) -> None:
-    """Merge updates into the fact and, if it is part of a star, its dimensions too."""
-    if draft.has(DIM_RESTAURANT):
-        merge_dimensions(draft, raw_updates)
-    upsert_orders(draft, raw_updates)
-
-
-def _as_export(raw_updates: DataFrame) -> DataFrame:
-    return raw_updates.withColumnRenamed("update_seq", "src_pos")

@@ -1,6 +1,6 @@
 """Appending newly reported orders, with a quarantine for the rows that the fact can't take."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.loads.order_updates import VERSIONED_ORDERS
@@ -10,6 +10,7 @@ from starmart.model.tables import Table, columns_of, raw_fields
 from starmart.operators.frames import any_of
 from starmart.operators.skew import lookup, sharing_keys
 from starmart.plans.records import typed_records
+from starmart.quality.constraints import OVERSIZE, REPEATED_KEY
 from starmart.session import in_parallel
 from starmart.sources.scratch import materialize
 from starmart.sources.store import Draft, Release
@@ -27,6 +28,12 @@ QUARANTINE = Table(
 )
 
 
+def has_oversize_value() -> Column:
+    """Whether any field of a raw order is too wide or too large to store. Null counts as false."""
+    bounded = [field for field in ORDER_UPDATES.fields if field.is_bounded]
+    return any_of(field.may_be_oversize & field.oversize for field in bounded)
+
+
 def append_new_orders(draft: Draft, raw_updates: DataFrame) -> None:
     """Append the acceptable orders to the fact, and quarantine the others unchanged.
 
@@ -34,10 +41,8 @@ def append_new_orders(draft: Draft, raw_updates: DataFrame) -> None:
     its order, or as ``repeated_key`` if an earlier update did. Stored rows never change, and
     updates that were handled before are skipped.
     """
-    fields = ORDER_UPDATES.fields
-    fault = F.when(any_of(f.value.isNull() for f in fields if f.required), "incomplete").when(
-        any_of(f.may_be_oversize & f.oversize for f in fields if f.is_bounded), "oversize"
-    )
+    is_incomplete = any_of(f.value.isNull() for f in ORDER_UPDATES.fields if f.required)
+    fault = F.when(is_incomplete, "incomplete").when(has_oversize_value(), OVERSIZE)
     batch = materialize(
         raw_updates.distinct()
         .join(dispositions(draft), "update_seq", "left_anti")
@@ -46,7 +51,7 @@ def append_new_orders(draft: Draft, raw_updates: DataFrame) -> None:
     reason = F.coalesce(
         "fault",
         "taken",
-        F.when(F.col("update_seq") > F.col("first_seq"), "repeated_key"),
+        F.when(F.col("update_seq") > F.col("first_seq"), REPEATED_KEY),
     )
     claims = _claims(draft, batch.where(F.isnull("fault")))
     judged = lookup(batch, claims, ["order_id"], "left").withColumn("reason", reason)
@@ -76,7 +81,7 @@ def _claims(draft: Draft, sound: DataFrame) -> DataFrame:
     taken = (
         sharing_keys(draft.read(VERSIONED_ORDERS), sound, ["order_id"])
         .groupBy("order_id")
-        .agg(F.when(was_loaded, "existing_key").otherwise("repeated_key").alias("taken"))
+        .agg(F.when(was_loaded, "existing_key").otherwise(REPEATED_KEY).alias("taken"))
     )
     firsts = sound.groupBy("order_id").agg(F.min("update_seq").alias("first_seq"))
     return materialize(firsts.join(taken, "order_id", "left"))

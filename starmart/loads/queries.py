@@ -21,6 +21,7 @@ from starmart.loads import (
     order_updates,
     quarantine,
     refresh,
+    star_merge,
     summaries,
 )
 from starmart.loads.stars import LoadOptions, LoadReport, load_subject
@@ -46,6 +47,7 @@ from starmart.model.tables import (
 )
 from starmart.operators.frames import small_frame, union_all
 from starmart.operators.sentiment import lexicon_scorer
+from starmart.plans import facts
 from starmart.plans import queries as built
 from starmart.plans.views import publish_views, view_row_counts
 from starmart.quality.constraints import OVERSIZE, REPEATED_KEY
@@ -182,9 +184,9 @@ def app_events_database_export(
     if database is None:
         with embedded_database(spark) as embedded:
             return materialize(app_events_database_export(spark, data_dir, embedded))
-    store = scratch_store(spark)
-    event_batches.append_event_batch(store, read_raw(spark, data_dir, EVENTS), batch=1)
-    delivery.deliver_events_star(store.read(DIM_USER), store.read(FACT_APP_EVENTS), database)
+    users = built.dim_user(spark, data_dir)
+    events = materialize(facts.fact_app_events(read_raw(spark, data_dir, EVENTS), users))
+    delivery.deliver_events_star(users, events, database)
     return delivery.delivered_events(spark, database)
 
 
@@ -236,8 +238,8 @@ def dim_restaurant_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     with store.change() as draft:
         draft.replace(DIM_RESTAURANT, built.dim_restaurant(spark, data_dir))
     with store.change() as draft:
-        order_updates.merge_restaurants(draft, read_raw(spark, data_dir, ORDER_UPDATES))
-    return store.read(order_updates.MERGED_RESTAURANTS)
+        star_merge.merge_restaurants(draft, read_raw(spark, data_dir, ORDER_UPDATES))
+    return store.read(star_merge.MERGED_RESTAURANTS)
 
 
 def orders_star_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,10 +247,10 @@ def orders_star_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, raw_orders = _trial_warehouse(spark), read_raw(spark, data_dir, ORDERS)
     with warehouse.store(ORDERS_STAR).change() as draft:
         order_updates.start_orders(draft, raw_orders)
-        order_updates.merge_dimensions(draft, raw_orders)
+        star_merge.merge_dimensions(draft, raw_orders)
     before = warehouse.row_counts([ORDERS_STAR])
     with warehouse.store(ORDERS_STAR).change() as draft:
-        order_updates.apply_order_updates(draft, read_raw(spark, data_dir, ORDER_UPDATES))
+        star_merge.merge_into_star(draft, read_raw(spark, data_dir, ORDER_UPDATES))
     after = warehouse.row_counts([ORDERS_STAR])
     rows = [(table, before[table], after[table]) for table in before]
     return small_frame(spark, rows, "table_name string, rows_before long, rows_after long")
@@ -272,7 +274,7 @@ def app_events_incremental_append(
     store, events = scratch_store(spark), read_raw(spark, data_dir, EVENTS)
     is_later = F.col("export_date") >= second_batch_from
     for batch, belongs in ((1, ~is_later), (2, is_later), (2, is_later)):
-        event_batches.append_event_batch(store, events.where(belongs), batch)
+        event_batches.append_event_batch(store, events.where(belongs), batch, check=False)
     return event_batches.events_per_user(store.current())
 
 

@@ -17,8 +17,7 @@ from starmart.model import tables
 from starmart.model.tables import Table
 from starmart.operators.sentiment import Scorer
 from starmart.plans import dimensions, facts
-from starmart.plans.records import OUT_OF_RANGE
-from starmart.quality.constraints import count_violations
+from starmart.quality.constraints import ConstraintsViolated, enforce_constraints, with_range_flag
 from starmart.session import in_parallel
 from starmart.sources.exports import read_source
 from starmart.sources.staging import export_staging
@@ -65,14 +64,6 @@ class LoadReport:
         return self.violations.get(table.name, {}).get(rule, 0)
 
 
-class ConstraintsViolated(Exception):
-    """New tables break the warehouse's constraints."""
-
-    def __init__(self, violations: Mapping[str, Mapping[str, int]]):
-        super().__init__(violations)
-        self.violations = violations
-
-
 def load_subject(
     warehouse: Warehouse,
     subject: Subject,
@@ -90,7 +81,7 @@ def load_subject(
     rows_extracted = raw.count()
     try:
         with warehouse.store(subject).change() as draft:
-            # Whatever was derived from the old tables, such as a summary, goes with them.
+            # The draft starts empty, so a summary of the old tables goes with them.
             draft.folders.clear()
             candidates = _write_tables(draft, subject, raw, options)
             _stage_and_check(warehouse, candidates, options)
@@ -109,9 +100,7 @@ def _write_tables(
     written = {}
 
     def write(table: Table, rows: DataFrame) -> DataFrame:
-        flag = {OUT_OF_RANGE: "string"} if OUT_OF_RANGE in rows.columns else {}
-        draft.replace(table.extended(**flag), rows)
-        written[table] = draft.read(table.extended(**flag))
+        written[table] = draft.append(with_range_flag(table, rows), rows)
         if options.on_written:
             options.on_written(table)
         return written[table]
@@ -129,12 +118,8 @@ def _stage_and_check(
         for table, rows in candidates.items()
         if options.staging_dir and table != tables.DIM_REVIEWER
     ]
-    check = partial(count_violations, candidates, options.not_null)
-    violations, *folders = in_parallel(warehouse.spark, [check, *exports])
-    for folder in folders:
-        log.info("staged %s", folder)
-    if violations:
-        raise ConstraintsViolated(violations)
+    check = partial(enforce_constraints, candidates, options.not_null)
+    in_parallel(warehouse.spark, [check, *exports])
 
 
 def _build_survey(raw: DataFrame, write: _Write, options: LoadOptions) -> None:

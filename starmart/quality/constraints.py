@@ -20,6 +20,14 @@ NULL_VALUE = "null_value"
 OVERSIZE = "oversize"
 
 
+class ConstraintsViolated(Exception):
+    """New rows break the warehouse's constraints. ``violations`` counts them by table and rule."""
+
+    def __init__(self, violations: Mapping[str, Mapping[str, int]]):
+        super().__init__(f"constraints violated: {violations}")
+        self.violations = violations
+
+
 def primary_key_violations(rows: DataFrame, key: str) -> DataFrame:
     """Each ``key_value`` that is null or repeated, with its ``problem`` and ``row_count``."""
     is_null = F.isnull("key_value")
@@ -47,6 +55,11 @@ def not_null_violations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.where(any_of(map(F.isnull, columns)))
 
 
+def with_range_flag(table: Table, rows: DataFrame) -> Table:
+    """The table that also stores the rows' ``OUT_OF_RANGE`` column, if they have one."""
+    return table.extended(**{OUT_OF_RANGE: "string"}) if OUT_OF_RANGE in rows.columns else table
+
+
 def oversize_rows(rows: DataFrame, table: Table) -> DataFrame:
     """The rows with a text wider than its column, or flagged for a number out of range."""
     faults = [too_long(F.col(c.name), c.width) for c in table.columns if c.width is not None]
@@ -81,5 +94,13 @@ def count_violations(
     return counts
 
 
+def enforce_constraints(
+    tables: Mapping[Table, DataFrame], not_null: Mapping[str, Sequence[str]] | None = None
+) -> None:
+    """Raise ``ConstraintsViolated`` unless all tables are sound."""
+    if violations := count_violations(tables, not_null):
+        raise ConstraintsViolated(violations)
+
+
 def _as_problem(violations: DataFrame, problem: str) -> DataFrame:
     return violations.select(F.lit(problem).alias("problem"))

@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 from starmart.model.tables import Table
 from starmart.sources.store import Release
 
+_NO_ROWS = "_empty"
+
 
 def quoted(name: str) -> str:
     """A name as an SQL identifier."""
@@ -26,6 +28,8 @@ def register_table(release: Release, namespace: str, table: Table) -> None:
     """
     spark = release.store.spark
     name = f"{quoted(namespace)}.{table.name}"
+    if release.is_empty(table):
+        (release.store.root / _NO_ROWS).create()
     location = _literal(_location(release, table))
     if spark.catalog.tableExists(name):
         spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
@@ -46,7 +50,7 @@ def unregister_table(spark: SparkSession, namespace: str, table: Table) -> None:
 def _location(release: Release, table: Table) -> str:
     """One glob that matches exactly the table's folders."""
     periods_by_write = defaultdict(list)
-    for folder in release.folders.get(table.name) or ["_empty"]:
+    for folder in release.folders.get(table.name) or [_NO_ROWS]:
         write, _, period = folder.partition("=")
         periods_by_write[write].append(period)
     globs = [

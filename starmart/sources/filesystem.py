@@ -25,6 +25,11 @@ class Folder:
         """A subfolder with a name that nothing else uses."""
         return OwnFolder(self.spark, (self / f"{label}-{uuid.uuid4().hex}").path)
 
+    def create(self) -> None:
+        """Make the folder unless it exists."""
+        system, path = self._locate()
+        system.mkdirs(path)
+
     def names(self) -> list[str]:
         """The sorted names of the entries, without hidden ones."""
         system, path = self._locate()

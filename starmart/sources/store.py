@@ -7,6 +7,7 @@ folders behind. Published files are never changed or removed. A store takes one
 """
 
 import json
+import re
 from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -24,6 +25,8 @@ from starmart.sources.scratch import scratch_path, scratch_scope
 _RELEASES = "_releases"
 _PERIOD = "period"
 _UNDATED = "undated"
+# A written folder is named for its table and release, and made unique.
+_WRITTEN_NAME = re.compile(r"\w+-(\d+)-[0-9a-f]{32}")
 
 
 @dataclass
@@ -173,12 +176,20 @@ class TableStore:
             self._on_publish(draft)
 
     def unused_paths(self) -> list[str]:
-        """The folders that the newest release doesn't list, for a retention job to expire."""
-        used = {folder for folders in self.current().folders.values() for folder in folders}
+        """The store's superseded and abandoned folders, for a retention job to expire.
+
+        Anything that the store didn't write, or that a draft may be writing now, is left out.
+        """
+        release = self.current()
+        used = {folder for folders in release.folders.values() for folder in folders}
         partly_used = {folder.partition("/")[0] for folder in used} - used
-        present = [name for name in self.root.names() if name not in partly_used]
-        present += [f"{name}/{part}" for name in partly_used for part in (self.root / name).names()]
-        return [(self.root / folder).path for folder in sorted(set(present) - used)]
+        written = {
+            name
+            for name in self.root.names()
+            if (match := _WRITTEN_NAME.fullmatch(name)) and int(match[1]) <= release.number
+        }
+        parts = {f"{name}/{part}" for name in partly_used for part in (self.root / name).names()}
+        return [(self.root / each).path for each in sorted((written | parts) - partly_used - used)]
 
 
 def scratch_store(spark: SparkSession) -> TableStore:

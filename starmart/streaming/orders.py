@@ -1,11 +1,13 @@
 """Streams of orders and of their updates."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.loads.merging import add_to_totals
-from starmart.loads.order_updates import apply_order_updates
+from starmart.loads.order_updates import upsert_orders
 from starmart.loads.summaries import STATUS_TOTALS, start_summary
 from starmart.model.tables import DIM_RESTAURANT, Table, columns_of
 from starmart.plans import marts
@@ -47,15 +49,19 @@ def keep_revenue_by_area(
 
 
 def keep_orders_current(
-    raw_updates: DataFrame, store: TableStore, every: str | None = None
+    raw_updates: DataFrame,
+    store: TableStore,
+    every: str | None = None,
+    merge: Callable[[Draft, DataFrame], None] = upsert_orders,
 ) -> StreamingQuery:
     """Upsert updates into the order fact of ``store``, and move the status totals with them.
 
-    An older update never overwrites a newer one, in whichever batches the two arrive.
+    An older update never overwrites a newer one, in whichever batches the two arrive. For a fact
+    that is part of a star, pass ``merge_into_star`` as ``merge``.
     """
 
     def upsert(draft: Draft, batch: DataFrame) -> None:
         start_summary(draft, STATUS_TOTALS)
-        apply_order_updates(draft, batch)
+        merge(draft, batch)
 
     return start("order_updates", raw_updates, store, upsert, every)

@@ -5,13 +5,13 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.loads import event_batches, order_updates, quarantine, summaries
+from starmart.loads import event_batches, order_updates, quarantine, star_merge, summaries
 from starmart.loads.stars import load_subject
 from starmart.loads.warehouse import EVENTS_STAR, ORDERS_STAR, Warehouse
 from starmart.model.layouts import EVENTS, ORDER_UPDATES, ORDERS
 from starmart.model.tables import DIM_RESTAURANT, DIM_TIME, FACT_ORDERS
 from starmart.plans import dimensions, facts, marts
-from starmart.quality.constraints import count_violations
+from starmart.quality.constraints import ConstraintsViolated, count_violations
 from starmart.sources.raw import read_raw
 from tests.oracle import assert_matches_sql, assert_same_rows, run_sql
 from tests.samples import event, frame, order
@@ -50,8 +50,8 @@ def test_upserts_out_of_order_and_replayed(store, awkward_dir, raw_orders, updat
 def test_merging_restaurants_again_changes_no_attribute(store, awkward_dir, raw_orders, updates):
     with store.change() as draft:
         draft.replace(DIM_RESTAURANT, dimensions.dim_restaurant(raw_orders))
-        order_updates.merge_restaurants(draft, updates)
-        order_updates.merge_restaurants(draft, updates)
+        star_merge.merge_restaurants(draft, updates)
+        star_merge.merge_restaurants(draft, updates)
     _, merged = run_sql("dim_restaurant_merge", awkward_dir)
     assert_same_rows(store.read(DIM_RESTAURANT), [row[:-1] for row in merged])
 
@@ -76,27 +76,33 @@ def test_quarantine_in_two_batches_and_replayed(store, awkward_dir, raw_orders,
     assert_same_rows(store.read(quarantine.QUARANTINE).drop("reason"), refused)
 
 
-def test_updating_a_loaded_star_keeps_its_constraints(spark, warehouse):
+@pytest.mark.parametrize("append_only", [False, True])
+def test_updating_a_loaded_star_keeps_its_constraints(spark, warehouse, append_only):
     load_subject(warehouse, ORDERS_STAR, frame(spark, ORDERS, [order("o1"), order("o2")]))
     moved = order("o2", restaurant_id="r2", customer_id="b", order_placed_at="1:00 AM, May 1 2024")
     store = warehouse.store(ORDERS_STAR)
-    updates = frame(spark, ORDER_UPDATES, [moved, order("o3")])
+    updates = frame(spark, ORDER_UPDATES, [moved, order("o3"), order("o4", customer_id="c" * 97)])
     for _ in range(2):
         with store.change() as draft:
-            order_updates.apply_order_updates(draft, updates)
+            star_merge.merge_into_star(draft, updates, append_only)
 
     assert count_violations({table: store.read(table) for table in ORDERS_STAR.tables}) == {}
     assert_same_rows(store.read(DIM_TIME).select("time_key", "month"), [(1, 9), (2, 5)])
     in_catalog = spark.sql(f"SELECT order_id, restaurant_id FROM {warehouse.namespace}.fact_orders")
-    assert_same_rows(in_catalog, [("o1", "r1"), ("o2", "r2"), ("o3", "r1")])
+    second = ("o2", "r1" if append_only else "r2")
+    assert_same_rows(in_catalog, [("o1", "r1"), second, ("o3", "r1")])
+    refused = [("o4", "oversize")] + ([("o2", "existing_key")] if append_only else [])
+    assert_same_rows(store.read(quarantine.QUARANTINE).select("order_id", "reason"), refused)
 
 
 def test_event_batches_extend_a_loaded_star_once(spark, warehouse, monkeypatch):
     load_subject(warehouse, EVENTS_STAR, frame(spark, EVENTS, [event("u9"), event(None)]))
     store = warehouse.store(EVENTS_STAR)
     batch = frame(spark, EVENTS, [event("u7"), event("NA"), event("u1"), event("u9")])
+    with pytest.raises(ConstraintsViolated):
+        event_batches.append_event_batch(store, batch.withColumn("amount", F.lit("1e9")), 1)
     with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
-        broken.setattr(event_batches, "fact_app_events", lambda *arguments: 1 / 0)
+        broken.setattr(event_batches, "fact_app_events", lambda *arguments, **options: 1 / 0)
         event_batches.append_event_batch(store, batch, 1)
     assert [event_batches.append_event_batch(store, batch, 1) for _ in range(2)] == [True, False]
 

@@ -81,7 +81,7 @@ def test_a_rejected_load_keeps_the_old_tables(
     report = load_subject(warehouse, subject, faulty, options)
     assert (report.status, report.violations) == ("rejected", violations)
     assert warehouse.store(subject).current().folders == before.folders
-    assert warehouse.store(subject).unused_paths() == []
+    assert len(before.store.root.names()) == len(subject.tables)
 
 
 def test_a_user_can_be_made_mandatory(warehouse, sources):
@@ -135,7 +135,7 @@ def test_a_restart_redoes_nothing_that_was_finished(spark, warehouse, options, s
     dying = replace(options, on_written=die_in_the_events_load)
     with pytest.raises(KeyboardInterrupt):
         refresh.refresh_warehouse(warehouse, sources, dying, refresh.Run("may"), concurrently=False)
-    assert warehouse.store(EVENTS_STAR).unused_paths()
+    (abandoned,) = warehouse.store(EVENTS_STAR).root.names()
     assert warehouse.read(tables.DIM_USER).isEmpty()
 
     reopened = Warehouse(spark, warehouse.root.path, warehouse.namespace)
@@ -144,6 +144,7 @@ def test_a_restart_redoes_nothing_that_was_finished(spark, warehouse, options, s
     assert [report.status for report in reports] == ["loaded", "rejected", "loaded", "loaded"]
     runs = [refresh.loading_run(reopened, subject) for subject in SUBJECTS]
     assert [run and run.attempt for run in runs] == [1, None, 2, 2]
+    assert [Path(path).name for path in reopened.store(EVENTS_STAR).unused_paths()] == [abandoned]
     june = refresh.refresh_warehouse(reopened, {"survey": "is read"}, options, refresh.Run("june"))
     assert june[0].status == "failed"
 

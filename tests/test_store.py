@@ -51,11 +51,19 @@ def test_readers_see_a_change_only_when_it_is_whole(filled, rows_of):
 
 
 def test_a_failed_change_leaves_nothing_behind(filled, rows_of):
+    folders_before = filled.root.names()
     with pytest.raises(ZeroDivisionError), filled.change() as draft:
         draft.replace(PLAIN, rows_of())
         draft.notes["loaded"] = 1 / 0
     assert_same_rows(filled.read(PLAIN), ROWS)
-    assert filled.unused_paths() == []
+    assert filled.root.names() == folders_before
+
+
+def test_foreign_files_and_running_drafts_are_not_offered_for_removal(filled, rows_of):
+    filled.root.create_text("notes.txt", "keep me")
+    with filled.change() as draft:
+        draft.append(PLAIN, rows_of((MONDAY, 1)))
+        assert filled.unused_paths() == []
 
 
 def test_a_change_cleans_up_the_intermediate_results_of_all_its_threads(spark, store):
