@@ -11,13 +11,17 @@ from pyspark.sql import functions as F
 
 from starmart.loads import refresh
 from starmart.loads.delivery import deliver_events_star
-from starmart.loads.event_batches import append_event_batch
+from starmart.loads.event_batches import BATCHED_USERS, append_event_batch
+from starmart.loads.order_updates import VERSIONED_ORDERS
+from starmart.loads.quarantine import QUARANTINE
 from starmart.loads.star_merge import merge_into_star
 from starmart.loads.stars import LoadOptions, LoadReport
 from starmart.loads.warehouse import EVENTS_STAR, ORDERS_STAR, SUBJECTS, Warehouse
 from starmart.model.layouts import EVENTS, ORDER_UPDATES, ORDERS, REVIEWS
 from starmart.model.tables import (
+    DIM_CUSTOMER_ORDERS,
     DIM_RESTAURANT,
+    DIM_TIME,
     DIM_USER,
     FACT_APP_EVENTS,
     FACT_ORDERS,
@@ -67,6 +71,16 @@ _EVENT_STREAMS = {
 }
 STREAMS = (*_EVENT_STREAMS, "event_files", "reviews", "revenue_by_area", "order_updates")
 
+# The tables that grow by appends, by the folder of their store.
+_APPENDED_TABLES = {
+    ORDERS_STAR.name: (VERSIONED_ORDERS, DIM_CUSTOMER_ORDERS, DIM_TIME, QUARANTINE),
+    EVENTS_STAR.name: (BATCHED_USERS, FACT_APP_EVENTS),
+    "streams/event_files": (events.INGESTED_EVENTS, events.SKIPPED_FILES),
+    "streams/hourly_activity": (events.COUNTED_EVENTS, events.LATE_EVENTS),
+    "streams/cart_matches": (carts.CARTS, carts.MATCHES),
+    "streams/reviews": (reviews.STREAMED_REVIEWS,),
+}
+
 log = logging.getLogger(__name__)
 
 
@@ -137,6 +151,7 @@ def build_parser() -> argparse.ArgumentParser:
     command = add("query", _query, showing)
     command.add_argument("name", choices=all_queries(), metavar="NAME")
     command.add_argument("--data", required=True, help="the folder of raw tables")
+    add("compact", _compact, target)
     add("unused-paths", _unused_paths, target).add_argument("--staging")
     return parser
 
@@ -228,6 +243,18 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(all_queries()[args.name](spark, args.data), args)
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small folders that appends and streams have left. No other job may be writing."""
+    root = _warehouse(spark, args).root
+    for folder, tables in _APPENDED_TABLES.items():
+        store = TableStore(spark, (root / folder).path)
+        if store.current().folders:
+            with store.change() as draft:
+                for table in tables:
+                    draft.compact(table)
+    _warehouse(spark, args).create()
+
+
 def _unused_paths(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the folders that no published table uses any more."""
     warehouse = _warehouse(spark, args)

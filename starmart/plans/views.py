@@ -13,7 +13,9 @@ from starmart.operators.frames import row_counts
 from starmart.plans.marts import BASE_COLUMNS
 from starmart.sources.catalog import create_namespace, quoted
 
-# The views in the order in which they can be created.
+# The views in the order in which they can be created. A view can't look for hot keys, so it leaves
+# a busy restaurant to adaptive execution. That won't split a join whose partitioning a later GROUP
+# BY reuses, which the null-safe comparison rules out.
 _DEFINITIONS = {
     "v_orders_base": """
         WITH measured AS (
@@ -22,8 +24,10 @@ _DEFINITIONS = {
                    {distance_km} AS distance_km,
                    {items_count} AS items_count
             FROM {warehouse}.fact_orders
+        ), restaurants(member_id, restaurant_name, subzone, city) AS (
+            SELECT restaurant_id, restaurant_name, subzone, city FROM {warehouse}.dim_restaurant
         )
-        SELECT {base_columns} FROM measured JOIN {warehouse}.dim_restaurant USING (restaurant_id)
+        SELECT {base_columns} FROM measured JOIN restaurants ON restaurant_id <=> member_id
     """,
     "v_revenue_daily": """
         SELECT order_date, {sales}, try_divide(double(sum(total)), count(total)) AS aov

@@ -8,6 +8,7 @@ folders behind. Published files are never changed or removed. A store takes one
 
 import json
 import re
+from collections import defaultdict
 from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -45,14 +46,10 @@ class Release:
 
     def read(self, table: Table, periods: Collection[str] | None = None) -> DataFrame:
         """The table with its declared types, or just the given periods of a dated table."""
-        paths = [
-            (self.store.root / folder).path
-            for folder in self.folders.get(table.name, [])
-            if periods is None or _period_of_folder(folder) in periods
-        ]
-        reader = self.store.spark.read.schema(table.schema).options(**self.store.options)
-        rows = reader.load(paths, self.store.file_format)
-        return rows if paths else rows.limit(0)
+        folders = self.folders.get(table.name, [])
+        if periods is not None:
+            folders = [folder for folder in folders if _period_of_folder(folder) in periods]
+        return self._read_folders(table, folders)
 
     def has(self, table: Table) -> bool:
         """Whether the table has been written, if only without rows."""
@@ -83,6 +80,13 @@ class Release:
         first = max((period for period in stored if period <= first_day.isoformat()), default="")
         return {period for period in stored if first <= period <= last_day.isoformat()}
 
+    def _read_folders(self, table: Table, folders: Collection[str]) -> DataFrame:
+        paths = [(self.store.root / folder).path for folder in folders]
+        reader = self.store.spark.read.schema(table.schema).options(**self.store.options)
+        rows = reader.load(paths, self.store.file_format)
+        # The limit tells the optimizer that there are no rows, so that it drops joins with them.
+        return rows if paths else rows.limit(0)
+
 
 @dataclass
 class Draft(Release):
@@ -94,7 +98,7 @@ class Draft(Release):
         """Add rows, matching columns by name, and return their stored copy."""
         added = self._write(table, rows)
         self.folders[table.name] = self.folders.get(table.name, []) + added
-        return Release(self.store, self.number, self.grain, {table.name: added}, {}).read(table)
+        return self._read_folders(table, added)
 
     def replace(
         self, table: Table, rows: DataFrame, periods: Collection[str] | None = None
@@ -107,6 +111,20 @@ class Draft(Release):
         ]
         self.folders[table.name] = kept + self._write(table, rows)
 
+    def compact(self, table: Table) -> None:
+        """Merge the small folders that appends have left. A period's first folder stays as it is.
+
+        Only the columns of ``table`` survive, so pass it with its bookkeeping columns.
+        """
+        folders = self.folders.get(table.name, [])
+        by_period = defaultdict(list)
+        for folder in folders:
+            by_period[_period_of_folder(folder)].append(folder)
+        small = {folder for group in by_period.values() if len(group) > 2 for folder in group[1:]}
+        if small:
+            self.folders[table.name] = [folder for folder in folders if folder not in small]
+            self.append(table, self._read_folders(table, small))
+
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         target = self.store.root.new_child(f"{table.name}-{self.number:06d}")
         self.written.append(target)
@@ -198,7 +216,7 @@ def scratch_store(spark: SparkSession) -> TableStore:
 
 
 def _period_of_folder(folder: str) -> str:
-    return folder.rpartition(f"/{_PERIOD}=")[2]
+    return folder.partition(f"/{_PERIOD}=")[2]
 
 
 def _bloom_filter_options(table: Table) -> dict[str, bool]:

@@ -63,10 +63,11 @@ def test_published_views_follow_updates_and_appends(spark, starmart, inbox, data
     assert starmart("publish-marts", "--marts", marts) == 0
     assert starmart("refresh", "--orders", inbox / "orders.csv") == 0
     starmart("update-orders", f"{data_dir}/raw_order_updates.parquet")
-    for _ in range(2):
-        starmart("append-events", inbox / "events.csv", "--batch", 1)
+    for batch in (1, 2, 2, 3):
+        starmart("append-events", inbox / "events.csv", "--batch", batch)
+    starmart("compact")
     assert spark.sql(f"SELECT revenue FROM {marts}.v_revenue_daily").first()[0] == Decimal(17)
-    assert_same_rows(spark.sql(f"SELECT events FROM {marts}.v_event_funnel"), [[2]])
+    assert_same_rows(spark.sql(f"SELECT events FROM {marts}.v_event_funnel"), [[6]])
 
     capsys.readouterr()
     starmart("unused-paths")

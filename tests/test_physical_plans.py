@@ -5,20 +5,26 @@ import re
 from contextlib import redirect_stdout
 
 import pytest
+from pyspark.sql import DataFrame
 
+from starmart.loads.stars import load_subject
+from starmart.loads.warehouse import ORDERS_STAR, Warehouse
+from starmart.plans.views import publish_views
 from starmart.registry import all_queries
+from tests.samples import frame, order
 
 QUERIES = all_queries()
 
 
+def explained(df: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain(mode)
+    return text.getvalue()
+
+
 @pytest.fixture
 def plan_of(spark, small_dir):
-    def explain(name: str, mode: str = "simple") -> str:
-        with redirect_stdout(io.StringIO()) as text:
-            QUERIES[name](spark, small_dir).explain(mode)
-        return text.getvalue()
-
-    return explain
+    return lambda name, *mode: explained(QUERIES[name](spark, small_dir), *mode)
 
 
 @pytest.mark.parametrize(
@@ -88,3 +94,24 @@ def test_a_small_dimension_spares_the_fact_a_shuffle(plan_of, name):
 
 def test_a_large_dimension_is_not_broadcast(plan_of, as_if_huge):
     assert "SortMergeJoin" in plan_of("fact_app_events")
+
+
+def test_the_views_let_spark_split_a_hot_restaurant(spark, configure, tmp_path):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        }
+    )
+    records = [
+        order(f"o{n}", total=str(n), order_placed_at=f"1:00 PM, May {1 + n % 30} 2024")
+        for n in range(2000)
+    ]
+    warehouse = Warehouse(spark, str(tmp_path / "dw"), "dw_hot")
+    warehouse.create()
+    load_subject(warehouse, ORDERS_STAR, frame(spark, ORDERS_STAR.layout, records))
+    publish_views(spark, "dw_hot", "dw_hot_mart", str(tmp_path / "marts"))
+    ranking = spark.table("dw_hot_mart.v_top_restaurants")
+    assert ranking.collect()[0]["orders"] == 2000
+    assert "skew=true" in explained(ranking)

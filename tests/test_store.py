@@ -90,6 +90,17 @@ def test_appending_matches_columns_by_name_and_keeps_old_files(filled, rows_of):
     assert old_files < set(filled.read(DATED).inputFiles())
 
 
+@pytest.mark.parametrize("table", [PLAIN, DATED], ids=lambda table: table.name)
+def test_compacting_merges_appended_folders_only(filled, rows_of, table):
+    loaded = set(filled.current().folders[table.name])
+    with filled.change() as draft:
+        for count in range(3):
+            draft.append(table, rows_of((MONDAY, count)))
+        draft.compact(table)
+    assert_same_rows(filled.read(table), ROWS + [(MONDAY, count) for count in range(3)])
+    assert len(set(draft.folders[table.name]) ^ loaded) == 1
+
+
 def test_an_upsert_rewrites_only_its_periods(filled, rows_of):
     before = set(filled.current().folders[DATED.name])
     with filled.change() as draft:
