@@ -10,23 +10,14 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.csv_syntax import header_columns, split_fields, split_records, unquoted
 from starmart.functions.text import null_if_missing
 from starmart.model.layouts import SUBJECT_LAYOUTS, Layout
 from starmart.operators.frames import computed_once, small_frame
 from starmart.operators.skew import lookup
-from starmart.sources.exports import header_columns
 
 OK = "ok"
 
-# A field is an optional quoted part and then anything up to a comma or line end. The possessive
-# quantifiers keep matching linear, and keep long fields off the regex engine's stack.
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))(?:[^,\r\n]++|\r(?!\n))*+'
-# Matches follow each other without gaps and skip empty lines. They stop at a quote that is never
-# closed; otherwise they reach the end of the text, where the match is empty.
-_NEXT_RECORD = rf"\G(?:\r?\n)*+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
-_NEXT_FIELD = rf"\G({_FIELD}),"
-
 
 def check_uploads(uploads: DataFrame) -> DataFrame:
     """Each file's ``status``, which is ``ok`` or its first fault, and its number of ``records``."""
@@ -41,11 +32,11 @@ def unpack_uploads(uploads: DataFrame, layout: Layout) -> DataFrame:
     feeds both ``uploaded_records`` and ``uploaded_files``.
     """
     records = F.when(F.col("status") == OK, F.slice("rows", 2, F.size("rows")))
-    values = F.transform("places", lambda place: null_if_missing(_unquoted(F.get("record", place))))
+    values = F.transform("places", lambda place: null_if_missing(unquoted(F.get("record", place))))
     file_columns = ["file_id", "file_name", "status"]
     return (
         _parsed(uploads.where(F.col("subject") == layout.subject))
-        .withColumn("places", header_columns("header", layout))
+        .withColumn("places", header_columns("header", layout.headers))
         .select(*file_columns, "places", F.posexplode_outer(records).alias("index", "record"))
         .withColumn("values", values)
         .select(
@@ -103,10 +94,7 @@ def _parsed(uploads: DataFrame) -> DataFrame:
     subject, content = F.col("subject"), F.col("file_bytes")
     text = _by_subject({each.subject: _decoded(content, each.encoding) for each in SUBJECT_LAYOUTS})
     needed = _by_subject({each.subject: F.lit(each.headers) for each in SUBJECT_LAYOUTS})
-    rows = F.transform(
-        F.array_remove("lines", ""),
-        lambda line: F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD), 1),
-    )
+    rows = F.transform(F.array_remove("lines", ""), split_fields)
     status = (
         F.when(~subject.isin(*(each.subject for each in SUBJECT_LAYOUTS)), "unknown_subject")
         .when(F.isnull("lines"), "bad_encoding")
@@ -117,9 +105,9 @@ def _parsed(uploads: DataFrame) -> DataFrame:
         .otherwise(OK)
     )
     parsed = (
-        uploads.withColumn("lines", F.regexp_extract_all(text, F.lit(_NEXT_RECORD), 1))
+        uploads.withColumn("lines", split_records(text))
         .withColumn("rows", rows)
-        .withColumn("header", F.transform(F.get("rows", 0), _unquoted))
+        .withColumn("header", F.transform(F.get("rows", 0), unquoted))
         .withColumn("status", status)
     )
     return computed_once(parsed, "status")
@@ -134,10 +122,3 @@ def _decoded(content: Column, encoding: str) -> Column:
     if encoding != "UTF-8":
         return F.decode(content, encoding)
     return F.regexp_replace(F.try_validate_utf8(content.cast("string")), "^\ufeff", "")
-
-
-def _unquoted(field: Column) -> Column:
-    parts = rf'(?s)^"({_QUOTED_TEXT})"(.*)'
-    inside = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
-    after = F.regexp_extract(field, parts, 2)
-    return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
