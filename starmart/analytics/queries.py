@@ -62,6 +62,12 @@ def dim_restaurant_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return restaurants.history(read_orders(spark, data_dir))
 
 
+def revenue_by_area_as_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and revenue by the area that each restaurant had at the time."""
+    orders = read_orders(spark, data_dir)
+    return restaurants.revenue_by_area_as_ordered(orders, restaurants.history(orders))
+
+
 def restaurant_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The restaurant ids that are one business."""
     return restaurants.identity_groups(read_raw(spark, data_dir, ORDERS))

@@ -79,6 +79,7 @@ def duration_percentiles(orders: DataFrame) -> DataFrame:
     ranked = lookup(cumulative, sizes, series)
 
     def percentile(column: str, percent: int) -> Column:
+        # The percentile's place among the sorted values, from 0, in whole hundredths of a place.
         hundredths = (F.col("size") - 1) * percent
         is_series = F.col("duration") == column
 
@@ -135,6 +136,27 @@ def history(orders: DataFrame) -> DataFrame:
     )
 
 
+def revenue_by_area_as_ordered(orders: DataFrame, versions: DataFrame) -> DataFrame:
+    """Orders and revenue by the area that ``history`` gives each restaurant on the order date.
+
+    The marts credit all of a restaurant's revenue to one area, even from before it moved there.
+    Orders from before a restaurant's first version have a null area.
+    """
+    daily = orders.groupBy("restaurant_id", marts.order_date()).agg(*marts.sales())
+    moves = versions.select(
+        "restaurant_id",
+        F.col("valid_from").alias("order_date"),
+        F.struct("city", "subzone").alias("area"),
+    )
+    timeline = Window.partitionBy("restaurant_id").orderBy("order_date")
+    return (
+        daily.unionByName(moves, allowMissingColumns=True)
+        .withColumn("area", F.last("area", ignorenulls=True).over(timeline))
+        .groupBy("area.city", "area.subzone")
+        .agg(*marts.summed_sales())
+    )
+
+
 def identity_groups(raw_orders: DataFrame) -> DataFrame:
     """Group the restaurant ids that chains of shared names and areas show to be one business."""
     spellings = raw_orders.groupBy("restaurant_id", *RESTAURANT_ATTRIBUTES).count()

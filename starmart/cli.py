@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.loads import refresh
-from starmart.loads.delivery import deliver_events_star
+from starmart.loads.delivery import deliver_star
 from starmart.loads.event_batches import BATCHED_USERS, append_event_batch
 from starmart.loads.order_updates import VERSIONED_ORDERS
 from starmart.loads.quarantine import QUARANTINE
@@ -119,7 +119,9 @@ def build_parser() -> argparse.ArgumentParser:
     loading = argparse.ArgumentParser(add_help=False, parents=[target, scoring])
     loading.add_argument("--staging", help="a folder for CSV copies of the cleaned tables")
     loading.add_argument("--require-users", action="store_true", help="refuse events without one")
-    loading.add_argument("--refresh-id", help="a name under which a stopped refresh can resume")
+    start = loading.add_mutually_exclusive_group()
+    start.add_argument("--afresh", action="store_true", help="empty and redeclare the tables first")
+    start.add_argument("--refresh-id", help="a name under which a stopped refresh can resume")
     loading.add_argument("--attempt", type=int, default=1, help="the number of this attempt")
     showing = argparse.ArgumentParser(add_help=False)
     showing.add_argument("--output", help="a new folder for the whole result, as Parquet")
@@ -144,6 +146,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("report", _report, target, showing).add_argument("name", choices=REPORTS)
     command = add("export-database", _export_database, target)
     command.add_argument("connection", help="a JSON file with url, and properties or schema")
+    command.add_argument("--subject", choices=[subject.name for subject in SUBJECTS])
     command = add("stream", _stream, target, scoring)
     command.add_argument("job", choices=STREAMS)
     command.add_argument("--data", required=True, help="the folder of raw tables")
@@ -210,10 +213,12 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _export_database(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Deliver the events star to a relational database."""
+    """Deliver all tables, or one subject's, to a relational database."""
     database = Database(**json.loads(Path(args.connection).read_text()))
-    star = _warehouse(spark, args).read_together(DIM_USER, FACT_APP_EVENTS)
-    log.info("delivered %s", deliver_events_star(*star, database))
+    for subject in SUBJECTS:
+        if args.subject in (None, subject.name):
+            frames = _warehouse(spark, args).read_together(*subject.tables)
+            log.info("delivered %s", deliver_star(dict(zip(subject.tables, frames)), database))
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -278,7 +283,7 @@ def _scorer(spark: SparkSession, args: argparse.Namespace) -> Scorer:
 
 def _load_options(spark: SparkSession, args: argparse.Namespace) -> LoadOptions:
     not_null = {DIM_USER.name: ["user_id"]} if args.require_users else None
-    return LoadOptions(args.staging, _scorer(spark, args), not_null)
+    return LoadOptions(args.staging, _scorer(spark, args), not_null, args.afresh)
 
 
 def _run_of(args: argparse.Namespace) -> refresh.Run | None:

@@ -186,7 +186,7 @@ def app_events_database_export(
             return materialize(app_events_database_export(spark, data_dir, embedded))
     users = built.dim_user(spark, data_dir)
     events = materialize(facts.fact_app_events(read_raw(spark, data_dir, EVENTS), users))
-    delivery.deliver_events_star(users, events, database)
+    delivery.deliver_star({DIM_USER: users, FACT_APP_EVENTS: events}, database)
     return delivery.delivered_events(spark, database)
 
 

@@ -39,12 +39,14 @@ class LoadOptions:
 
     ``staging_dir`` receives the cleaned tables as CSV, also when the load is rejected. ``scorer``
     gives reviews their sentiment. ``not_null`` makes further columns mandatory, as in
-    ``{"dim_user": ["user_id"]}``. ``on_written`` is told of each table before it is published.
+    ``{"dim_user": ["user_id"]}``. ``afresh`` empties and redeclares the tables first, whatever
+    then becomes of the load. ``on_written`` is told of each table before it is published.
     """
 
     staging_dir: str | None = None
     scorer: Scorer | None = None
     not_null: Mapping[str, Sequence[str]] | None = None
+    afresh: bool = False
     on_written: Callable[[Table], None] | None = None
 
 
@@ -76,7 +78,7 @@ def load_subject(
     A repeated key or an oversize value rejects the whole load and keeps the old tables; nothing is
     deduplicated or cut to fit. ``notes`` replace those of the subject's previous release.
     """
-    warehouse.create([subject])
+    warehouse.create([subject], options.afresh)
     try:
         with warehouse.store(subject).change() as draft:
             raw = read_source(warehouse.spark, source, subject.layout)

@@ -18,6 +18,8 @@ from starmart.sources.uploads import file_name, subject_of_file
 
 MAX_BATCH_BYTES = 64 * 1024**3
 
+# By default, Spark ignores a file whose modification time is a week before the newest one's.
+_ANY_FILE_AGE = {"maxFileAge": "36500d"}
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -38,7 +40,7 @@ def stream_uploads(
 def stream_upload_folder(spark: SparkSession, folder: str, subject: str | None = None) -> DataFrame:
     """The files that appear in a folder as a stream of uploads. ``file_id`` hashes the path."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    files = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES).load(folder)
+    files = reader.options(maxBytesPerTrigger=MAX_BATCH_BYTES, **_ANY_FILE_AGE).load(folder)
     return files.select(
         F.xxhash64("path").alias("file_id"),
         file_name().alias("file_name"),
@@ -60,7 +62,9 @@ def start(
     caught up. Each batch's number is published with its data, so a batch that Spark replays after a
     stop is recognised and changes nothing.
     """
-    note = f"last_batch_of_{name}"
+    note, checkpoint = f"last_batch_of_{name}", store.root / "_checkpoints" / name
+    if note in store.current().notes and not checkpoint.names():
+        raise RuntimeError(f"{checkpoint.path} is gone. Starting over would count rows twice.")
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= store.current().notes.get(note, -1):
@@ -74,7 +78,7 @@ def start(
     return (
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(apply_once)
-        .option("checkpointLocation", (store.root / "_checkpoints" / name).path)
+        .option("checkpointLocation", checkpoint.path)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start()
     )
@@ -85,5 +89,5 @@ def _stream_table(
 ) -> DataFrame:
     # A plain path must be a folder, whereas a glob may also match a table that is a single file.
     glob = table_path(data_dir, "{" + table + "}")
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_batch_bytes)
-    return reader.parquet(glob)
+    reader = spark.readStream.options(maxBytesPerTrigger=max_batch_bytes, **_ANY_FILE_AGE)
+    return reader.schema(schema).parquet(glob)

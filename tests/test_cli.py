@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 
 from starmart import cli
+from starmart.loads.warehouse import SUBJECTS, Warehouse
 from starmart.model.layouts import EVENTS, ORDERS, REVIEWS, SURVEY
 from starmart.model.tables import FACT_APP_EVENTS
 from starmart.sources.database import embedded_database
@@ -74,15 +75,23 @@ def test_published_views_follow_updates_and_appends(spark, starmart, inbox, data
     assert "/orders/fact_orders-000001-" in capsys.readouterr().out
 
 
-def test_a_rejected_subject_fails_the_command(starmart, inbox):
-    assert starmart("refresh", "--events", inbox / "events.csv", "--require-users") == 1
+def test_a_rejected_subject_fails_the_command(spark, starmart, inbox, tmp_path):
+    warehouse, source = Warehouse(spark, str(tmp_path / "dw")), ("--events", inbox / "events.csv")
+    assert starmart("refresh", *source) == 0
+    assert starmart("refresh", *source, "--require-users") == 1
+    assert warehouse.read(FACT_APP_EVENTS).count() == 2
+    assert starmart("refresh", *source, "--require-users", "--afresh") == 1
+    assert warehouse.read(FACT_APP_EVENTS).count() == 0
 
 
 def test_exporting_to_a_database(spark, starmart, inbox, tmp_path):
-    starmart("append-events", inbox / "events.csv", "--batch", 1)
+    starmart("refresh-uploads", inbox)
     with embedded_database(spark) as database:
         (tmp_path / "connection.json").write_text(json.dumps({"url": database.url}))
         starmart("export-database", tmp_path / "connection.json")
+        warehouse = Warehouse(spark, str(tmp_path / "dw"))
+        for table in (table for subject in SUBJECTS for table in subject.tables):
+            assert_same_rows(database.read(spark, table, ["1 = 1"]), warehouse.read(table))
         assert database.count(spark, FACT_APP_EVENTS) == 2
 
 

@@ -1,5 +1,6 @@
 """Streams fed in shuffled pieces, with crashes in between, must end like a single batch."""
 
+import os
 import random
 from contextlib import nullcontext
 from functools import partial
@@ -51,7 +52,11 @@ def feed(spark, awkward_dir, tmp_path, monkeypatch):
         faults = [publish, die_after_publishing, die_before_publishing, publish]
         for part, fault in enumerate(faults):
             rows = samples.arrow_table(table, records[part::4])
-            pq.write_table(rows, inbox / f"{table}.parquet" / f"{part}.parquet")
+            path = inbox / f"{table}.parquet" / f"{part}.parquet"
+            pq.write_table(rows, path)
+            if part == 3:
+                # A file that is copied in may keep an old modification time.
+                os.utime(path, (1e9, 1e9))
             stream = open_stream(spark, str(inbox))
             monkeypatch.setattr(Folder, "create_text", fault)
             with nullcontext() if fault is publish else pytest.raises(StreamingQueryException):
@@ -126,6 +131,13 @@ def test_a_batch_without_a_usable_event_is_harmless(spark, store, tmp_path, job)
     assert store.current().number == 2
 
 
+def test_a_stream_refuses_to_go_on_without_its_checkpoint(spark, store, awkward_dir):
+    with store.change() as draft:
+        draft.notes["last_batch_of_event_funnel"] = 4
+    with pytest.raises(RuntimeError, match="count rows twice"):
+        events.keep_event_funnel(stream_raw(spark, awkward_dir, EVENTS), store)
+
+
 def test_event_files_from_a_watched_folder(spark, store, tmp_path):
     inbox = tmp_path / "uploads"
     inbox.mkdir()
