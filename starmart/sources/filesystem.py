@@ -25,6 +25,11 @@ class Folder:
         """A subfolder with a name that nothing else uses."""
         return OwnFolder(self.spark, (self / f"{label}-{uuid.uuid4().hex}").path)
 
+    def exists(self) -> bool:
+        """Whether there is a file or folder at this path."""
+        system, path = self._locate()
+        return system.exists(path)
+
     def create(self) -> None:
         """Make the folder unless it exists."""
         system, path = self._locate()

@@ -164,10 +164,14 @@ class TableStore:
     def current(self) -> Release:
         """The newest release. Before the first one, every table is empty."""
         releases = self.root / _RELEASES
-        names = releases.names()
-        if not names:
+        # Numbers have no gaps, so a few probes find the last without listing a long history.
+        number, step = 0, 1
+        while step:
+            is_there = (releases / _release_file(number + step)).exists()
+            number, step = (number + step, step * 2) if is_there else (number, step // 2)
+        if number == 0:
             return Release(self, 0, partition_grain(self.spark), {}, {})
-        return Release(self, **json.loads(releases.read_text(names[-1])))
+        return Release(self, **json.loads(releases.read_text(_release_file(number))))
 
     def read(self, table: Table) -> DataFrame:
         """One table as published now. Use ``current`` to read several consistently."""
@@ -189,7 +193,7 @@ class TableStore:
                 folder.remove()
             raise
         content = {name: getattr(draft, name) for name in ("number", "grain", "folders", "notes")}
-        (self.root / _RELEASES).create_text(f"{draft.number:012d}.json", json.dumps(content))
+        (self.root / _RELEASES).create_text(_release_file(draft.number), json.dumps(content))
         if self._on_publish:
             self._on_publish(draft)
 
@@ -215,6 +219,10 @@ def scratch_store(spark: SparkSession) -> TableStore:
     return TableStore(spark, scratch_path(spark, "store"))
 
 
+def _release_file(number: int) -> str:
+    return f"{number:012d}.json"
+
+
 def _period_of_folder(folder: str) -> str:
     return folder.partition(f"/{_PERIOD}=")[2]
 

@@ -100,6 +100,7 @@ def test_the_views_let_spark_split_a_hot_restaurant(spark, configure, tmp_path):
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.files.maxPartitionBytes": "1m",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         }

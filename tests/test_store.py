@@ -39,6 +39,13 @@ def test_a_new_store_has_empty_typed_tables(store):
     assert store.read(DATED).isEmpty()
 
 
+def test_the_newest_of_many_releases_is_found(store):
+    for number in range(20):
+        assert store.current().number == number
+        with store.change():
+            pass
+
+
 def test_readers_see_a_change_only_when_it_is_whole(filled, rows_of):
     opened_before = filled.read(PLAIN)
     with filled.change() as draft:
