@@ -1,8 +1,10 @@
 """The command line, from CSV files to reports."""
 
 import json
+import re
 import uuid
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -10,6 +12,7 @@ from starmart import cli
 from starmart.loads.warehouse import SUBJECTS, Warehouse
 from starmart.model.layouts import EVENTS, ORDERS, REVIEWS, SURVEY
 from starmart.model.tables import FACT_APP_EVENTS
+from starmart.registry import all_queries
 from starmart.sources.database import embedded_database
 from starmart.sources.store import TableStore
 from tests import samples
@@ -106,3 +109,8 @@ def test_a_stream_catches_up_and_stops(spark, starmart, data_dir, tmp_path, job)
 def test_running_a_query_by_name(starmart, data_dir, capsys):
     assert starmart("query", "dim_user", "--data", data_dir) == 0
     assert "CLK_U2" in capsys.readouterr().out
+
+
+def test_every_query_is_documented():
+    listing = (Path(cli.__file__).parents[1] / "QUERIES.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)` \|", listing, re.MULTILINE) == list(all_queries())
