@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.events import PRODUCT_VIEW, is_event
@@ -23,17 +23,21 @@ _USER_SKETCH_BITS = 14
 _QUANTILE_ACCURACY = 1000
 # A frequent-items sketch with this many counters is off by at most 0.03% of all views.
 _PRODUCT_COUNTERS = 12_000
+_MERGE_LANES = 256
 
 
 def daily_user_sketches(events: DataFrame) -> DataFrame:
     """Each day's exact number of events with a user, and a sketch of those users."""
     return (
         events.where(F.col("user_id").isNotNull())
-        .groupBy(F.to_date("event_time").alias("event_date"))
+        .withColumn("lane", _lane())
+        .groupBy(F.to_date("event_time").alias("event_date"), "lane")
         .agg(
             F.count("*").alias("events"),
             F.hll_sketch_agg("user_id", _USER_SKETCH_BITS).alias("users"),
         )
+        .groupBy("event_date")
+        .agg(F.sum("events").alias("events"), F.hll_union_agg("users").alias("users"))
     )
 
 
@@ -76,14 +80,23 @@ def frequent_products(events: DataFrame, share: float = 0.005) -> DataFrame:
     The cut is a tenth below ``share``, so that the sketch's error hides no product that reaches it.
     """
     cut = 0.9 * share
-    top = F.call_function(
-        "approx_top_k", F.col("productid"), F.lit(math.ceil(2 / share)), F.lit(_PRODUCT_COUNTERS)
-    )
+    counters = F.lit(_PRODUCT_COUNTERS)
+    sketch = F.call_function("approx_top_k_accumulate", F.col("productid"), counters)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    top = F.call_function("approx_top_k_estimate", merged, F.lit(math.ceil(2 / share)))
     return (
         events.where(is_event(PRODUCT_VIEW) & F.col("productid").isNotNull())
-        .groupBy(month_start("event_time").alias("event_month"))
-        .agg(F.count("*").alias("month_views"), top.alias("top"))
+        .withColumn("lane", _lane())
+        .groupBy(month_start("event_time").alias("event_month"), "lane")
+        .agg(F.count("*").alias("views"), sketch.alias("sketch"))
+        .groupBy("event_month")
+        .agg(F.sum("views").alias("month_views"), top.alias("top"))
         .select("event_month", F.inline("top").alias("productid", "views"), "month_views")
         .where(F.col("views") >= cut * F.col("month_views"))
         .select("event_month", "productid", "month_views", "views")
     )
+
+
+def _lane() -> Column:
+    """Splits the merging of sketches, so that no task gets one from every task of a large scan."""
+    return F.pmod(F.spark_partition_id(), _MERGE_LANES)

@@ -6,8 +6,9 @@ from datetime import timedelta
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
-from starmart.analytics import queries
+from starmart.analytics import estimates, queries
 from tests import brute_force
 from tests.oracle import assert_same_rows, sql_records
 
@@ -62,6 +63,23 @@ def test_frequent_products(spark, data_dir):
         assert frequent <= {row["productid"] for row in rows if row["event_month"] == month}
 
 
+def test_sketches_hold_their_bounds_beyond_their_size(spark):
+    """Of 600,000 views by as many users, "in" has exactly 0.5%, "out" 0.39%, and the rest one."""
+    place = F.col("id") % 10_000
+    product = F.when(place < 50, "in").when(place < 89, "out").otherwise(F.col("user_id"))
+    events = (
+        spark.range(600_000, numPartitions=7)
+        .withColumn("user_id", F.col("id").cast("string"))
+        .withColumn("productid", product)
+        .withColumn("event_name", F.lit("product_view"))
+        .withColumn("event_time", F.lit("2024-01-05").cast("timestamp_ntz"))
+    )
+    (frequent,) = estimates.frequent_products(events).collect()
+    assert (frequent["productid"], frequent["views"]) == ("in", pytest.approx(3000, abs=600))
+    (day,) = estimates.active_users(estimates.daily_user_sketches(events)).collect()
+    assert day["users_30d"] == pytest.approx(600_000, rel=0.05)
+
+
 def test_navigation_rank(spark, data_dir):
     views = sorted(
         (event["user_id"], event["sessionid"], event["step"], event["productid"])
