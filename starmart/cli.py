@@ -174,12 +174,14 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _refresh_uploads(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Replace all tables from a folder of uploads, each named for its subject."""
+    """Replace the subjects that have usable files in a folder of uploads named for them."""
     warehouse, options = _warehouse(spark, args), _load_options(spark, args)
     uploads = read_upload_folder(spark, args.folder)
     loads, files = refresh.refresh_from_uploads(warehouse, uploads, options, _run_of(args))
     for skipped in files.where(F.col("status") != OK).toLocalIterator():
         log.warning("skipped %s: %s", skipped["file_name"], skipped["status"])
+    if not loads:
+        raise SystemExit(f"{args.folder} holds no usable upload.")
     _conclude(spark, loads)
 
 

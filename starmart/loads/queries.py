@@ -90,8 +90,8 @@ def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_refresh_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all nine tables from the uploaded files, and return the audit with file counts."""
     options = replace(_options(spark, data_dir), staging_dir=None)
-    uploads = read_uploads(spark, data_dir)
-    reports, files = refresh.refresh_from_uploads(_trial_warehouse(spark), uploads, options)
+    warehouse, uploads = _trial_warehouse(spark), read_uploads(spark, data_dir)
+    reports, files = refresh.refresh_from_uploads(warehouse, uploads, options, every_subject=True)
     usable = F.col("status") == OK
     file_counts = files.groupBy("subject").agg(
         F.count_if(usable).alias("files_read"), F.count_if(~usable).alias("files_skipped")

@@ -5,6 +5,7 @@ need not have this library installed.
 """
 
 import importlib.util
+import logging
 import re
 from collections.abc import Callable
 
@@ -18,6 +19,8 @@ _EVERYDAY_WORDS = {
     -1.0: "appalling awful disgusting dreadful hate horrible inedible terrible worst",
 }
 
+log = logging.getLogger(__name__)
+
 
 def textblob_analyser() -> Callable[[], Analyser]:
     """Polarity by the optional TextBlob package, which the executors must have."""
@@ -48,4 +51,7 @@ def everyday_word_analyser() -> Callable[[], Analyser]:
 
 def default_analyser() -> Callable[[], Analyser]:
     """TextBlob where it is installed, and the stand-in otherwise."""
-    return textblob_analyser() if importlib.util.find_spec("textblob") else everyday_word_analyser()
+    if importlib.util.find_spec("textblob"):
+        return textblob_analyser()
+    log.warning("Without TextBlob or a lexicon, reviews are scored by a short word list.")
+    return everyday_word_analyser()

@@ -87,6 +87,16 @@ def test_a_rejected_subject_fails_the_command(spark, starmart, inbox, tmp_path):
     assert warehouse.read(FACT_APP_EVENTS).count() == 0
 
 
+def test_uploads_leave_subjects_without_a_usable_file_alone(spark, starmart, inbox, tmp_path):
+    starmart("refresh", "--events", inbox / "events.csv")
+    (inbox / "events.csv").write_bytes(b"")
+    assert starmart("refresh-uploads", inbox) == 0
+    counts = Warehouse(spark, str(tmp_path / "dw")).row_counts()
+    assert (counts["fact_orders"], counts["fact_app_events"]) == (2, 2)
+    with pytest.raises(SystemExit, match="no usable upload"):
+        starmart("refresh-uploads", inbox / "events.csv")
+
+
 def test_exporting_to_a_database(spark, starmart, inbox, tmp_path):
     starmart("refresh-uploads", inbox)
     with embedded_database(spark) as database:
