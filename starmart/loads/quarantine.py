@@ -29,7 +29,11 @@ QUARANTINE = Table(
 
 
 def has_oversize_value() -> Column:
-    """Whether any field of a raw order is too wide or too large to store. Null counts as false."""
+    """Whether any field of a raw order is too wide or too large to store. Null counts as false.
+
+    Store the verdict before filtering on it. From such a filter, followed by the projection of the
+    same cleaned fields, Catalyst infers an exponential number of constraints.
+    """
     bounded = [field for field in ORDER_UPDATES.fields if field.is_bounded]
     return any_of(field.may_be_oversize & field.oversize for field in bounded)
 

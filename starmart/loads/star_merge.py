@@ -28,8 +28,6 @@ def merge_into_star(draft: Draft, raw_updates: DataFrame, append_only: bool = Fa
     An update with an oversize value goes to the quarantine. With ``append_only``, so does every
     other one that is not a complete, new order.
     """
-    # The verdict is written down first. From a filter on this many cleaned fields, followed by
-    # their projection, Catalyst would infer an exponential number of constraints.
     judged = materialize(raw_updates.withColumn("reason", F.when(has_oversize_value(), OVERSIZE)))
     fitting = judged.where(F.isnull("reason"))
     merge_dimensions(draft, fitting)
