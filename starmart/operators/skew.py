@@ -10,6 +10,7 @@ from starmart.session import broadcast_bytes, hot_key_rows
 from starmart.sources.scratch import materialize
 
 MAX_HOT_KEYS = 2000
+MAX_HOT_BYTES = 64 * 1024 * 1024
 
 _SAMPLED_ROWS_PER_HOT_KEY = 40
 _BYTES_PER_VALUE = 16
@@ -37,13 +38,18 @@ def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return F.broadcast(small_frame(df.sparkSession, rows, heaviest.schema)) if rows else None
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether the frame's measured, uncompressed size is within the broadcast limit."""
+def measured_bytes(df: DataFrame) -> int:
+    """The frame's uncompressed size."""
     row_bytes = sum(
         F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) + _BYTES_PER_VALUE
         for name in df.columns
     )
-    return (df.select(F.sum(row_bytes)).first()[0] or 0) <= broadcast_bytes(df.sparkSession)
+    return df.select(F.sum(row_bytes)).first()[0] or 0
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether the frame's measured size is within the broadcast limit."""
+    return measured_bytes(df) <= broadcast_bytes(df.sparkSession)
 
 
 def lookup(
@@ -57,11 +63,22 @@ def lookup(
     """
     if fits_broadcast(dimension):
         return null_safe_join(facts, F.broadcast(dimension), keys, how)
+    return shuffled_lookup(facts, dimension, keys, how)
+
+
+def shuffled_lookup(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """``lookup`` for a dimension that grows with the facts, and so is never broadcast whole.
+
+    If even its rows for the hot keys are too large, adaptive execution has to split those keys.
+    """
     hot = hot_keys(facts, keys)
-    if hot is None:
+    hot_members = None if hot is None else null_safe_join(dimension, hot, keys, "left_semi")
+    if hot_members is None or measured_bytes(hot_members) > MAX_HOT_BYTES:
         return null_safe_join(facts, dimension, keys, how)
-    hot_members = F.broadcast(null_safe_join(dimension, hot, keys, "left_semi"))
-    crowded = null_safe_join(null_safe_join(facts, hot, keys, "left_semi"), hot_members, keys, how)
+    hot_facts = null_safe_join(facts, hot, keys, "left_semi")
+    crowded = null_safe_join(hot_facts, F.broadcast(hot_members), keys, how)
     ordinary = null_safe_join(null_safe_join(facts, hot, keys, "left_anti"), dimension, keys, how)
     return ordinary.unionByName(crowded)
 
