@@ -91,22 +91,20 @@ def drop_near_duplicates(
     classes = _with_leaders(docs, similarity, doc_id, text)
     leaders = classes.select(F.col("leader").alias("address")).distinct()
     # Repeated rows collapse before the one shuffle of the texts, which the join shares.
-    rows = pack(docs, address=_address(doc_id, text)).dropDuplicates(["address"])
+    rows = pack(docs, address=_address(docs, doc_id, text)).dropDuplicates(["address"])
     return unpack(rows.join(leaders, "address"), {})
 
 
-def _address(doc_id: str, text: str) -> Column:
+def _address(docs: DataFrame, doc_id: str, text: str) -> Column:
     """What tells a row from others and orders it: its id, with null last, and then its text."""
-    return F.struct(
-        F.col(doc_id).isNull().alias("lacks_id"),
-        F.col(doc_id).alias("id"),
-        F.xxhash64(text).alias("text_hash"),
-    )
+    # This is also the type of a written address. A join that had to cast would shuffle again.
+    kind = f"struct<lacks_id:boolean,id:{docs.schema[doc_id].dataType.simpleString()},hash:bigint>"
+    return F.struct(F.col(doc_id).isNull(), doc_id, F.xxhash64(text)).cast(kind)
 
 
 def _with_leaders(docs: DataFrame, similarity: Similarity, doc_id: str, text: str) -> DataFrame:
     """Each row's ``address`` and ``n_shingles``, and as ``leader`` its class's smallest address."""
-    texts = docs.select(_address(doc_id, text).alias("address"), F.col(text).alias("text"))
+    texts = docs.select(_address(docs, doc_id, text).alias("address"), F.col(text).alias("text"))
     signed = materialize(_signatures(texts, similarity))
     sets = materialize(
         signed.where(F.col("n_shingles") > 0)
