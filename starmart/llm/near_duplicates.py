@@ -199,15 +199,21 @@ def _confirmed_links(nodes: DataFrame, texts: DataFrame, similarity: Similarity)
     # Nodes with the same anchor are neighbours, so that most buckets lie within one block.
     order = ["anchor", "label", "node"]
     filled = with_running_total(labelled, ["everything"], order, F.col("weight"), "filled")
-    block = F.floor(F.col("filled") / similarity.block_shingles).alias("block")
-    placed = materialize(filled.select("node", "label", "shared", "halves", block))
+    # Every node also has a seat of its own: a bit in a word, so that 64 can share one number.
+    seat = F.floor(F.col("filled") / _NODE_WEIGHT)
+    places = {
+        "block": F.floor(F.col("filled") / similarity.block_shingles),
+        "word": F.shiftright(seat, 6),
+        "bit": F.call_function("shiftleft", F.lit(1).cast("long"), (seat % 64).cast("int")),
+    }
+    placed = materialize(filled.withColumns(places).select("node", "label", "shared", "halves", *places))
 
     def link_tile(tile: pa.Table) -> pa.Table:
         links = np.array(list(_tile_links(tile, similarity)), np.int64).reshape(-1, 2)
         return pa.table({"node": links[:, 0], "label": links[:, 1]})
 
-    contents = placed.drop("shared").join(shingled.select("node", "shingles"), "node")
-    tiles = _tile_members(placed).join(contents, "node").groupBy("low_block", "high_block")
+    members = _tile_members(placed).join(shingled.select("node", "shingles"), "node")
+    tiles = members.groupBy("low_block", "high_block")
     return anchor_links.union(materialize(tiles.applyInArrow(link_tile, "node long, label long")))
 
 
@@ -228,31 +234,36 @@ def _full_sets(anchored: DataFrame, texts: DataFrame, similarity: Similarity) ->
 
 
 def _tile_members(placed: DataFrame) -> DataFrame:
-    """Each ``node`` with the pairs of blocks in which it may meet a candidate of another label."""
-    keys = _table_keys(placed, "node", "label", "block")
+    """Each node once for every pair of blocks in which it may meet a candidate of another label."""
+    spans = materialize(
+        _table_keys(placed, "label", "block", "word", "bit")
+        .groupBy("key", "block", "word")
+        .agg(F.bit_or("bit").alias("bits"), F.min("label").alias("low"), F.max("label").alias("top"))
+    )
     unsettled = materialize(
-        keys.groupBy("key")
-        .agg(F.min("label").alias("lead"), F.max("label").alias("last"))
+        spans.groupBy("key")
+        .agg(F.min("low").alias("lead"), F.max("top").alias("last"))
         .where(F.col("lead") != F.col("last"))
     )
-    spans = materialize(
-        keys.groupBy("key", "block").agg(
-            F.collect_list("node").alias("nodes"), F.max("label").alias("top")
-        )
-    )
     spans = materialize(shuffled_lookup(spans, unsettled, ["key"]))
-    # Two blocks that hold nothing but the bucket's leading label have nothing to settle there.
-    mixed = spans.where(F.col("top") != F.col("lead")).select(
-        "key", F.col("block").alias("partner"), F.col("nodes").alias("partners")
-    )
+    # Nodes that all have the bucket's leading label have nothing to settle with each other.
+    mixed = spans.where(F.col("top") != F.col("lead"))
+
+    def meetings(own: DataFrame, others: DataFrame) -> DataFrame:
+        return own.join(others.select("key", F.col("block").alias("partner")).distinct(), "key")
+
     return (
-        spans.join(mixed, "key")
+        meetings(spans, mixed)
+        .union(meetings(mixed, spans))
         .groupBy(
             F.least("block", "partner").alias("low_block"),
             F.greatest("block", "partner").alias("high_block"),
+            "word",
         )
-        .agg(F.flatten(F.collect_set(F.concat("nodes", "partners"))).alias("nodes"))
-        .select("low_block", "high_block", F.explode(F.array_distinct("nodes")).alias("node"))
+        .agg(F.bit_or("bits").alias("bits"))
+        .join(placed, "word")
+        .where(F.col("bits").bitwiseAND(F.col("bit")) != 0)
+        .select("low_block", "high_block", "node", "label", "block", "halves")
     )
 
 
