@@ -151,6 +151,9 @@ def estimate_prior(positive_scores: np.ndarray, unlabelled_scores: np.ndarray) -
 
     Above a score that only positives reach, the unlabelled's share is the prior times the
     positives' share. The cut with the lowest upper confidence bound on that ratio is taken.
+
+    The result errs low by a standard error. Too high a prior would use up the risk on negatives
+    before they are learned, whereas a low one only lowers the good texts' scores a little.
     """
     cuts = np.unique(positive_scores)
     positive, unlabelled = (
@@ -159,7 +162,9 @@ def estimate_prior(positive_scores: np.ndarray, unlabelled_scores: np.ndarray) -
     )
     doubt = len(positive_scores) ** -0.5 + len(unlabelled_scores) ** -0.5
     best = np.argmin((unlabelled + doubt) / positive)
-    return float(min(unlabelled[best] / positive[best], 1.0))
+    # Even the lowest of n positives has about one in n of all good texts below it.
+    prior = min(unlabelled[best] / positive[best] + 1 / len(positive_scores), 1.0)
+    return float(prior - np.sqrt(prior * (1 - prior) / len(positive_scores)))
 
 
 def fit_non_negative_risk(good: np.ndarray, mixed: np.ndarray, prior: float) -> np.ndarray:
@@ -219,9 +224,11 @@ def _sampled_features(docs: DataFrame, text: str, rows: int) -> tuple[np.ndarray
         .where((F.col("draw") < rows / max(docs.count(), 1)) & F.col("text").rlike(WORD))
         .distinct()
     )
-    described = with_text_columns(
-        drawn, "text", lambda texts: {"features": list(text_features(texts))}, "features array<float>"
-    )
+
+    def describe(texts: pa.Array) -> dict:
+        return {"features": list(text_features(texts))}
+
+    described = with_text_columns(drawn, "text", describe, "features array<float>")
     fold = F.pmod(F.xxhash64("draw"), _FOLDS).alias("fold")
     sample = materialize(described.select("draw", "features", fold))
     table = sample.orderBy("draw").limit(rows).toArrow()
