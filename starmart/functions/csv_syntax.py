@@ -21,7 +21,8 @@ def split_records(text: Column) -> Column:
 
 def split_fields(record: Column) -> Column:
     """A record's fields, still in their quotes."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    matched = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    return F.when(record.contains('"'), matched).otherwise(F.split(record, ","))
 
 
 def unquoted(field: Column) -> Column:

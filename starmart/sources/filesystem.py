@@ -35,6 +35,13 @@ class Folder:
         system, path = self._locate()
         system.mkdirs(path)
 
+    def move_to(self, target: "Folder") -> None:
+        """Give the folder another path, which must be free."""
+        (system, path), (_, destination) = self._locate(), target._locate()
+        system.mkdirs(destination.getParent())
+        if system.exists(destination) or not system.rename(path, destination):
+            raise FileExistsError(target.path)
+
     def names(self) -> list[str]:
         """The sorted names of the entries, without hidden ones."""
         system, path = self._locate()

@@ -5,15 +5,14 @@ quotes for which an upload must be refused. The files are cut up by two regular
 inside the JVM and without a shuffle.
 """
 
-from urllib.parse import unquote
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.csv_syntax import header_columns, split_fields, split_records, unquoted
 from starmart.functions.text import null_if_missing
 from starmart.model.layouts import SUBJECT_LAYOUTS, Layout
-from starmart.operators.frames import computed_once, small_frame
+from starmart.operators.frames import computed_once
+from starmart.operators.ordering import with_row_number
 from starmart.operators.skew import lookup
 
 OK = "ok"
@@ -65,17 +64,17 @@ def in_upload_order(records: DataFrame) -> DataFrame:
 
 
 def read_upload_folder(spark: SparkSession, folder: str, subject: str | None = None) -> DataFrame:
-    """The files of a folder as uploads, with ``file_id`` numbering them by name.
+    """The files of a folder as uploads, with ``file_id`` numbering them by name and then path.
 
     Without ``subject``, a file's subject is the start of its name, as in ``orders_2024-03.csv``.
     """
     files = spark.read.format("binaryFile").load(folder)
     # Spark lists files of no bytes but doesn't scan them, and they too must be reported.
-    names = sorted(unquote(path.rpartition("/")[2]) for path in files.inputFiles())
-    listing = small_frame(spark, enumerate(names, start=1), "file_id bigint, file_name string")
-    contents = files.select(file_name().alias("file_name"), F.col("content").alias("file_bytes"))
-    empty = listing.join(contents, "file_name", "left_anti").withColumn("file_bytes", F.lit(b""))
-    uploads = lookup(contents, listing, ["file_name"]).unionByName(empty)
+    listed = _listed_paths(files).withColumn("file_name", file_name())
+    listing = with_row_number(listed, ["file_name", "path"], "file_id")
+    contents = files.select(_without_scheme("path"), "content").toDF("path", "file_bytes")
+    empty = listing.join(contents, "path", "left_anti").withColumn("file_bytes", F.lit(b""))
+    uploads = lookup(contents, listing, ["path"]).unionByName(empty).drop("path")
     return uploads.withColumn("subject", subject_of_file(subject))
 
 
@@ -89,6 +88,21 @@ def subject_of_file(subject: str | None) -> Column:
     return F.lit(subject) if subject else F.regexp_extract("file_name", "^[A-Za-z]*", 0)
 
 
+def _listed_paths(files: DataFrame) -> DataFrame:
+    """The ``path`` of every file in Spark's own listing, which never leaves the JVM."""
+    spark, jvm = files.sparkSession, files.sparkSession._jvm
+    urls = spark._jsparkSession.createDataset(
+        jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles()),
+        jvm.org.apache.spark.sql.Encoders.STRING(),
+    )
+    path = F.url_decode(F.replace(_without_scheme("value"), F.lit("+"), F.lit("%2B")))
+    return DataFrame(urls.toDF(), spark).select(path.alias("path"))
+
+
+def _without_scheme(url: str) -> Column:
+    return F.regexp_replace(url, "^[^/]*(//[^/]*)?", "")
+
+
 def _parsed(uploads: DataFrame) -> DataFrame:
     """Add ``rows`` (all records, as arrays of still quoted fields), ``header`` and ``status``."""
     subject, content = F.col("subject"), F.col("file_bytes")

@@ -8,6 +8,9 @@ from starmart.sources.scratch import clear_scratch
 from starmart.sources.store import TableStore
 from tests import awkward, samples
 
+# Thousands of tiny jobs end before the optimizing compiler would pay off.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -16,6 +19,7 @@ def spark():
         session.session_builder("starmart-tests")
         .master("local[*]")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", QUICK_JVM)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.sql.codegen.cache.maxEntries", "2000")

@@ -97,3 +97,12 @@ def test_a_folder_of_uploads(spark, either_size, tmp_path):
     )
     reviews = uploads.uploaded_records(uploads.unpack_uploads(files, REVIEWS))
     assert_same_rows(reviews, [(3, 1, "A", "5", "1300000000", "é")])
+
+
+def test_uploads_of_the_same_name_stay_apart(spark, tmp_path):
+    for day in (1, 2):
+        (tmp_path / f"day={day}").mkdir()
+        content = samples.csv_bytes(ORDERS, [samples.order(f"o{day}")])
+        (tmp_path / f"day={day}" / "orders.csv").write_bytes(content)
+    unpacked = uploads.unpack_uploads(uploads.read_upload_folder(spark, str(tmp_path)), ORDERS)
+    assert_same_rows(unpacked.select("file_id", "order_id"), [(1, "o1"), (2, "o2")])
