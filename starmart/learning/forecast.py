@@ -1,12 +1,12 @@
 """Forecasting each city's daily revenue as level times trend times weekday factor.
 
-All three come from a few sums per city. A city with few orders borrows its trend and weekday
-pattern from all cities together.
+All three come from a few weighted sums per city, over every training day. A city with few orders
+borrows its trend and weekday pattern from all cities together.
 """
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.measures import MONEY_SUM_TYPE, ratio
@@ -16,10 +16,10 @@ from starmart.sources.scratch import materialize
 WEEK = 7
 # A city's own pattern counts half once it has this many orders.
 _TRUST_ORDERS = 3000
-# A trend is fitted only to a history of at least this many days.
-_DAYS_FOR_TREND = 4 * WEEK
-# History starts after this share of orders, so that a few wrong dates don't dilute the level.
-_STRAY_SHARE = 0.001
+# A trend counts half once the history has this many days.
+_TRUST_DAYS = 4 * WEEK
+# A week counts about half if all cities together have this share of a usual week's orders in it.
+_TRUST_WEEK_SHARE = 0.1
 
 
 def forecast_city_revenue(
@@ -35,10 +35,7 @@ def forecast_city_revenue(
     )
     # Days are counted from the last known one, so history is 0 and below.
     history = daily.withColumn("day", F.datediff("order_date", F.lit(last_known))).where("day <= 0")
-    first_day = history.select(F.percentile("day", _STRAY_SHARE, F.col("orders"))).first()[0]
-    forecasts = _fitted(history, int(first_day or 0)).withColumn(
-        "day", F.explode(F.sequence(F.lit(1), F.lit(horizon)))
-    )
+    forecasts = _fitted(history).withColumn("day", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
     trend = 1 + F.col("slope") * (F.col("day") - F.col("middle"))
     forecast = F.col("level") * trend * F.get("factors", F.pmod("day", WEEK))
     return (
@@ -53,29 +50,48 @@ def forecast_city_revenue(
     )
 
 
-def _fitted(history: DataFrame, first_day: int) -> DataFrame:
-    """Per city: its mean ``level``, relative ``slope`` about day ``middle``, and day ``factors``.
+def _calendar(history: DataFrame) -> DataFrame:
+    """Each ``day`` of the weeks that have orders, with its ``weight`` and its ``time``.
+
+    A week weighs by how busy it was, so that a few wrong dates years ago neither dilute the level
+    nor, since time passes by the same weights, get the leverage to tilt the trend.
+    """
+    weeks = history.groupBy(F.ceil(F.col("day") / WEEK).alias("week")).agg(
+        F.sum("orders").cast("double").alias("orders"), F.min("day").alias("day")
+    )
+    orders, last_day = F.col("orders"), F.col("week") * WEEK
+    usual, first_day = weeks.select(F.sum(orders**2) / F.sum(orders), F.min("day")).first()
+    days = F.sequence(F.greatest(last_day - WEEK + 1, F.lit(first_day)), last_day)
+    weight = (1 + _TRUST_WEEK_SHARE) * orders / (orders + _TRUST_WEEK_SHARE * (usual or 0))
+    passed_since = F.sum("weight").over(Window.orderBy(F.desc("day"))) - F.col("weight")
+    weighted = weeks.select(F.explode(days).alias("day"), weight.alias("weight"))
+    return weighted.withColumn("time", -passed_since)
+
+
+def _fitted(history: DataFrame) -> DataFrame:
+    """Per city: its mean ``level``, relative ``slope`` about time ``middle``, and day ``factors``.
 
-    Days without orders have no row. They count as 0, because sums are divided by calendar days.
+    A city's days without orders have no row. They count as 0, as the calendar divides the sums.
     """
-    days = range(first_day, 1)
-    middle = first_day / 2
-    spread = len(days) * (len(days) ** 2 - 1) / 12
-    revenue = F.when(F.col("day") >= first_day, F.col("revenue").cast("double"))
-    level = F.sum(revenue) / len(days)
+    calendar, weight = materialize(_calendar(history)), F.col("weight")
+    weekdays = [(F.pmod("day", WEEK) == weekday).cast("int") for weekday in range(WEEK)]
+    sums = (F.sum(weight * term) for term in (1, F.col("time"), F.col("time") ** 2, *weekdays))
+    days, times, squares, *such_days = (value or 0.0 for value in calendar.select(*sums).first())
+    middle = times / days if days else 0.0
+    spread = squares - times * middle + days * _TRUST_DAYS**2 / 12
+    revenue = weight * F.col("revenue").cast("double")
+    level = ratio(F.sum(revenue), F.lit(days))
 
-    def factor(weekday: int) -> Column:
-        on_that_day = F.sum(revenue * (F.pmod("day", WEEK) == weekday).cast("int"))
-        such_days = len(days[(weekday - first_day) % WEEK :: WEEK])
-        return F.coalesce(ratio(on_that_day, level * such_days), F.lit(1.0))
+    def factor(is_weekday: Column, count: float) -> Column:
+        return F.coalesce(ratio(F.sum(revenue * is_weekday), level * count), F.lit(1.0))
 
-    slope = ratio(F.sum(revenue * (F.col("day") - middle)), level * spread)
-    slope = F.coalesce(F.when(F.lit(len(days) >= _DAYS_FOR_TREND), slope), F.lit(0.0))
-    shape = [slope, *map(factor, range(WEEK))]
+    slope = F.coalesce(ratio(F.sum(revenue * (F.col("time") - middle)), level * spread), F.lit(0.0))
+    shape = [slope, *map(factor, weekdays, such_days)]
     trust = F.sum("orders") / (F.sum("orders") + _TRUST_ORDERS)
-    pooled = history.select(shape).first()
+    weighted = history.join(calendar, "day")
+    pooled = weighted.select(shape).first()
     slope, *factors = (trust * own + (1 - trust) * common for own, common in zip(shape, pooled))
-    return history.groupBy("city").agg(
+    return weighted.groupBy("city").agg(
         level.alias("level"),
         F.lit(middle).alias("middle"),
         slope.alias("slope"),

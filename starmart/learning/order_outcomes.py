@@ -24,7 +24,7 @@ from starmart.operators.skew import lookup
 from starmart.sources.scratch import materialize
 
 _CATEGORIES = ("hour", "delivery")
-_NUMBERS = ("km", "items", "log_bill", "track_record")
+_NUMBERS = ("log_km", "log_items", "log_bill", "track_record")
 _HASHED_FEATURES = 512
 
 
@@ -93,16 +93,16 @@ def predict(orders: DataFrame, outcome: Outcome, path: str) -> DataFrame:
 
 
 def _features() -> list[Column]:
-    """Bounded and never null, so that no odd order can throw a prediction far off."""
+    """Never null, and on a log scale, so that no odd order can throw a prediction far off."""
     km = distance_km("distance")
     # No delivery covers 100 km. Such a figure was written in metres.
     km = F.when(km >= 100, km / 1000).otherwise(km).cast("double")
     return [
         F.hour("order_placed_at").cast("string").alias("hour"),
         fold_text(F.col("delivery_type")).alias("delivery"),
-        clamp(F.coalesce(km, F.lit(3.0)), 0.0, 15.0).alias("km"),
-        clamp(items_count("items_in_order"), 1.0, 5.0).alias("items"),
-        clamp(F.coalesce(F.log("bill_subtotal"), F.lit(6.0)), 3.0, 9.0).alias("log_bill"),
+        F.log1p(F.coalesce(km, F.lit(3.0))).alias("log_km"),
+        F.log1p(items_count("items_in_order")).alias("log_items"),
+        F.coalesce(F.log("bill_subtotal"), F.lit(6.0)).alias("log_bill"),
     ]
 
 

@@ -8,6 +8,7 @@ most customers anywhere have tried. Nothing scores every customer against every
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.operators.frames import with_each_number
 from starmart.operators.ordering import with_row_number
 from starmart.operators.skew import lookup
 from starmart.sources.scratch import materialize
@@ -29,8 +30,9 @@ def recommend_restaurants(orders: DataFrame, picks: int = 5) -> DataFrame:
     )
     audiences = customers.withColumn("audience", F.explode(F.array("home", F.lit(None))))
     deep_enough = F.least("end", F.col("top") + F.col("tried") + picks - 1)
-    places = lookup(audiences, materialize(bounds), ["audience"]).select(
-        "customer_id", F.explode(F.sequence("top", deep_enough)).alias("place")
+    depths = lookup(audiences, materialize(bounds), ["audience"])
+    places = with_each_number(depths, F.col("top"), deep_enough, "place").select(
+        "customer_id", "place"
     )
     best_first = Window.partitionBy("customer_id").orderBy("place")
     return (

@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from starmart.session import shuffle_partitions
+
+_NUMBERS_PER_CHUNK = 4096
+
 
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of the conditions, true if there are none."""
@@ -52,6 +56,17 @@ def null_safe_join(
     return left.join(right.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def with_each_number(df: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
+    """Repeat each row for every number from ``first`` through ``last``, which is not smaller.
+
+    Ranges are cut into chunks and dealt out first, so that no task expands a huge one alone.
+    """
+    starts = F.sequence(first, last, F.lit(_NUMBERS_PER_CHUNK))
+    chunks = df.withColumn(name, F.explode(starts)).repartition(shuffle_partitions(df.sparkSession))
+    numbers = F.sequence(name, F.least(last, F.col(name) + _NUMBERS_PER_CHUNK - 1))
+    return chunks.withColumn(name, F.explode(numbers))
+
+
 def computed_once(df: DataFrame, column: str) -> DataFrame:
     """The same rows, with a costly column protected from being computed again by later filters.
 

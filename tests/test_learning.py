@@ -3,8 +3,9 @@
 import math
 import re
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -132,20 +133,26 @@ def test_planted_topics_are_found(spark, tmp_path):
         for score, words in themes.items()
         for n in range(200)
     ]
-    odd = [samples.review("a", review_text=text) for text in (None, "NA", "of the", "unique")]
+    odd = [samples.review("a", review_text=text) for text in (None, "NA", "of the")]
     data_dir = samples.write_tables(tmp_path, raw_reviews=reviews * 2 + odd)
     found = review_topics(read_raw(spark, data_dir, REVIEWS), topics=2, shown_words=4).collect()
-    assert_same_rows(
-        [(sorted(row["top_words"].split(", ")), row["reviews"], row["avg_score"]) for row in found],
-        [(sorted(words.split()), 200, float(score)) for score, words in themes.items()],
-    )
+    expected = [(", ".join(sorted(words.split())), 200, float(n)) for n, words in themes.items()]
+    assert_same_rows([row[1:] for row in found], [*expected, (None, 2, 5.0)])
+
+
+def test_no_word_is_too_rare_for_a_topic(spark, tmp_path):
+    rare = ["".join(letters) for letters in product("bcdfghjklmnpq", repeat=4)]
+    reviews = [samples.review(word, review_text=word) for word in rare]
+    found = queries.review_topics(spark, samples.write_tables(tmp_path, raw_reviews=reviews))
+    assert sum(row["reviews"] for row in found.dropna().collect()) == len(rare) > 28_000
 
 
 def test_topics_of_odd_reviews(spark, odd_dir):
     found = queries.review_topics(spark, odd_dir)
     assert found.columns == ["topic", "top_words", "reviews", "avg_score"]
-    records = samples.read_records(odd_dir, "raw_reviews")
-    assert sum(row["reviews"] for row in found.collect()) <= len(records)
+    names = [*(field.name for field in REVIEWS.fields), "review_text"]
+    reviews = {tuple(map(row.get, names)) for row in sql_records("review_texts", odd_dir)}
+    assert sum(row["reviews"] for row in found.collect()) == len(reviews)
 
 
 def test_segments_are_compact(spark, large_dir):
@@ -230,3 +237,19 @@ def test_every_known_city_gets_fourteen_forecasts(spark, odd_dir):
     expected = [(city, day, revenue[city, day]) for city in cities for day in days]
     assert_same_rows([row[:-1] for row in rows], expected)
     assert all(0 <= row["forecast"] < math.inf for row in rows)
+
+
+def test_early_days_count_and_a_stray_date_hardly_does(spark, tmp_path):
+    def sold(city: str, day: date, count: int) -> list[dict]:
+        placed = {"order_placed_at": f"1:00 PM, {day:%B %d %Y}", "total": "500"}
+        return [samples.order("o", restaurant_id=city, city=city, **placed)] * count
+
+    days = [date(2024, 3, 17) - timedelta(back) for back in range(91)]
+    records = [one for day in days[:70] for one in sold("busy", day, 400)]
+    records += [one for day in days[70:] for one in sold("early", day, 1)]
+    records += sold("busy", date(1970, 1, 1), 1)
+    data_dir = samples.write_tables(tmp_path, raw_orders=records)
+    forecasts = queries.city_revenue_forecast(spark, data_dir)
+    means = dict(forecasts.groupBy("city").avg("forecast").collect())
+    assert means["early"] > 0
+    assert means["busy"] == pytest.approx(400 * 500, rel=0.05)
