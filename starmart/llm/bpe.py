@@ -151,7 +151,8 @@ class Vocabulary:
     def decode(self, ids: np.ndarray) -> str:
         """The text of tokens, which pass through the decoder a chunk at a time."""
         decoder, starts = StreamingDecoder(self), range(0, len(ids), CHUNK)
-        return "".join(decoder.feed(ids[at : at + CHUNK].tolist(), at == starts[-1]) for at in starts)
+        emitted = (decoder.feed(ids[at : at + CHUNK].tolist(), at == starts[-1]) for at in starts)
+        return "".join(emitted)
 
     def split(self, text: str) -> list[str]:
         """The pieces that no merge crosses: special strings, words, numbers, signs and spaces."""
@@ -234,7 +235,7 @@ class StreamingEncoder:
 
 
 class StreamingDecoder:
-    """Turns chunks of tokens into text. Its state is an unfinished character: three bytes at most."""
+    """Turns chunks of tokens into text. Its state is the bytes of one unfinished character."""
 
     def __init__(self, vocabulary: Vocabulary):
         self._spelling = vocabulary.spellings.get
@@ -261,7 +262,8 @@ def _piece_pattern() -> str:
         guarded = f"|(?=[\U00010000-\U0010ffff])[{astral}]" if astral else ""
         return f"(?:[{basic}]+{guarded})+"
 
-    letters, numbers, spaces, signs = map(run_without, (r"\P{L}", r"\P{N}", r"\S", r"[\s\p{L}\p{N}]"))
+    letters, numbers, spaces = map(run_without, (r"\P{L}", r"\P{N}", r"\S"))
+    signs = run_without(r"[\s\p{L}\p{N}]")
     return (
         rf"'s|'t|'re|'ve|'m|'ll|'d| ?{letters}| ?{numbers}| ?{signs}"
         rf"|{spaces}(?={spaces}|\Z)|{spaces}"

@@ -192,7 +192,7 @@ def count_grams(training: DataFrame, text: str = "text") -> DataFrame:
 
 
 def initial_weights() -> np.ndarray:
-    """Weights that trust the longest context that was seen often, and a map that changes nothing."""
+    """Weights that trust the longest familiar context, and a map that changes nothing."""
     trust = 1 - 0.5 ** np.arange(_LEVELS)
     gates = np.maximum(trust[:, None] - trust, 0).ravel()
     return np.concatenate([np.tile(gates, len(ORDERS)), np.zeros(256 * _KNOTS)], dtype=np.float32)

@@ -151,7 +151,7 @@ def identify_language(
     rejection_rate: float = REJECTION_RATE,
     text: str = "text",
 ) -> DataFrame:
-    """Add each whole text's likeliest language as ``lang_pred``, with its ``cross_entropy`` in bits.
+    """Add each whole text's likeliest language as ``lang_pred``, with its ``cross_entropy``.
 
     ``rejected`` marks texts that fit even that language badly, as about ``rejection_rate`` of its
     own texts do. ``score`` is the language's probability among those learned, reduced for rejected
@@ -196,7 +196,8 @@ def _estimate(counts: DataFrame, limit: int) -> dict[str, CharacterModel]:
     levels = [counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))]
     for _ in range(ORDER - 1):
         # A shorter gram counts the distinct characters that it follows.
-        levels.append(levels[-1].groupBy("lang", F.substring("gram", 2, ORDER).alias("gram")).count())
+        suffix = F.substring("gram", 2, ORDER).alias("gram")
+        levels.append(levels[-1].groupBy("lang", suffix).count())
     context = F.substring("gram", 1, F.length("gram") - 1)
     grams = materialize(
         union_all(levels).withColumns({"order": F.length("gram"), "context": context})

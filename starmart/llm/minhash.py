@@ -74,7 +74,8 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
     shingles = hashes.copy()
     for step in range(1, shingle_words):
         is_same_text = words.owners[:-step] == words.owners[step:]
-        np.copyto(shingles[:-step], _mixed(_mixed(shingles[:-step]) + hashes[step:]), where=is_same_text)
+        longer = _mixed(_mixed(shingles[:-step]) + hashes[step:])
+        np.copyto(shingles[:-step], longer, where=is_same_text)
     sets = []
     for start, stop in pairwise([0, *np.cumsum(counts)]):
         own = np.sort(shingles[start:stop][: max(1, stop - start - shingle_words + 1)])

@@ -28,7 +28,7 @@ _LENGTH_CLASS = ["source", "size"]
 
 
 def cyclic_weights(docs: DataFrame, cycle: tuple[float, ...], source: str = "source") -> DataFrame:
-    """Each ``source`` with a ``weight`` from a repeating cycle, by code point and with null last."""
+    """Each ``source`` with a ``weight`` from a repeating cycle, by code point, null last."""
     sources = materialize(docs.select(F.col(source).alias("source")).distinct())
     numbered = with_row_number(sources, [F.asc_nulls_last("source")], "number")
     place = ((F.col("number") - 1) % len(cycle)).cast("int")
@@ -72,8 +72,8 @@ def mix_sources(
     if not cutoffs.where(is_split).isEmpty():
         # A cut-off falls among rows with the same draw, so only those need numbers.
         contested = is_split & (F.col("draw") == F.col("cutoff"))
-        ties = materialize(placed.where(contested).withColumn("row", F.monotonically_increasing_id()))
-        numbered = with_running_total(ties, _LENGTH_CLASS, ["row"], F.lit(1), "place")
+        ties = placed.where(contested).withColumn("row", F.monotonically_increasing_id())
+        numbered = with_running_total(materialize(ties), _LENGTH_CLASS, ["row"], F.lit(1), "place")
         placed = placed.where(~contested).unionByName(numbered.drop("row"))
 
     is_drawn = (F.col("draw") < F.col("cutoff")) | (
@@ -102,7 +102,9 @@ def source_targets(
     sizes = lengths.groupBy("source").agg(
         F.sum(F.col("size") * F.col("documents")).alias("source_size")
     )
-    sources = materialize(null_safe_join(sizes, weights.select("source", "weight"), ["source"], "left"))
+    sources = materialize(
+        null_safe_join(sizes, weights.select("source", "weight"), ["source"], "left")
+    )
     weight, limit = F.coalesce("weight", F.lit(0.0)), F.col("source_size") * float(max_epochs)
     is_capped, capped_before = F.lit(False), -1
     while True:
@@ -112,7 +114,8 @@ def source_targets(
             F.sum(F.when(is_capped, limit).otherwise(0)),
             F.sum(F.when(~is_capped, weight)),
         ).first()
-        share = weight * (budget_ratio * total - supplied) / open_weight if open_weight else F.lit(0)
+        unshared = budget_ratio * total - supplied if open_weight else 0.0
+        share = weight * unshared / (open_weight or 1)
         if capped <= capped_before or not open_weight:
             break
         is_capped, capped_before = share > limit, capped

@@ -182,14 +182,14 @@ def _confirmed_links(nodes: DataFrame, texts: DataFrame, similarity: Similarity)
         .groupBy("node")
         .agg(F.min("anchor").alias("anchor"))
     )
-    anchored = materialize(nodes.select("node", "address", "shared", "halves").join(anchors, "node"))
+    anchored = materialize(nodes.drop("set", "company").join(anchors, "node"))
     shingled = materialize(_full_sets(anchored, texts, similarity))
 
     others = shingled.select(F.col("node").alias("anchor"), F.col("shingles").alias("others"))
     pairs = shuffled_lookup(shingled.where(F.col("node") != F.col("anchor")), others, ["anchor"])
     sizes = (F.array_intersect("shingles", "others"), "shingles", "others")
     is_linked = similarity.links(*(F.size(one).cast("long") for one in sizes))
-    anchor_links = materialize(pairs.where(is_linked).select("node", F.col("anchor").alias("label")))
+    anchor_links = materialize(pairs.where(is_linked).selectExpr("node", "anchor AS label"))
 
     labelled = (
         anchored.join(shingled.select("node", "weight"), "node")
@@ -206,7 +206,9 @@ def _confirmed_links(nodes: DataFrame, texts: DataFrame, similarity: Similarity)
         "word": F.shiftright(seat, 6),
         "bit": F.call_function("shiftleft", F.lit(1).cast("long"), (seat % 64).cast("int")),
     }
-    placed = materialize(filled.withColumns(places).select("node", "label", "shared", "halves", *places))
+    placed = materialize(
+        filled.withColumns(places).select("node", "label", "shared", "halves", *places)
+    )
 
     def link_tile(tile: pa.Table) -> pa.Table:
         links = np.array(list(_tile_links(tile, similarity)), np.int64).reshape(-1, 2)
@@ -218,7 +220,7 @@ def _confirmed_links(nodes: DataFrame, texts: DataFrame, similarity: Similarity)
 
 
 def _full_sets(anchored: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``shingles`` of the nodes that share a bucket, computed again rather than kept for all."""
+    """The ``shingles`` of the nodes that share a bucket, computed again from their texts."""
 
     def shingle(block: pa.Array) -> dict:
         sets = shingle_sets(block, similarity.shingle_words)
@@ -238,7 +240,9 @@ def _tile_members(placed: DataFrame) -> DataFrame:
     spans = materialize(
         _table_keys(placed, "label", "block", "word", "bit")
         .groupBy("key", "block", "word")
-        .agg(F.bit_or("bit").alias("bits"), F.min("label").alias("low"), F.max("label").alias("top"))
+        .agg(
+            F.bit_or("bit").alias("bits"), F.min("label").alias("low"), F.max("label").alias("top")
+        )
     )
     unsettled = materialize(
         spans.groupBy("key")
@@ -268,7 +272,7 @@ def _tile_members(placed: DataFrame) -> DataFrame:
 
 
 def _tile_links(tile: pa.Table, similarity: Similarity) -> Iterator[tuple[int, int]]:
-    """Compare the candidates within a block, or between two, and yield the labels that they join."""
+    """Compare the candidates in a block or between two, and yield the labels that they join."""
     tile = tile.sort_by([("block", "ascending"), ("node", "ascending")])
     labels, blocks = tile["label"].to_numpy().copy(), tile["block"].to_numpy()
     halves = pc.list_flatten(tile["halves"]).to_numpy().reshape(len(tile), -1)

@@ -54,8 +54,8 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         measures.n_repeat_words,
     )
     judged = quality_rules.judge_by_rules(read_documents(spark, data_dir), report=report)
-    words, repeated = F.col("n_words"), F.col("n_repeat_words")
-    failed = quality_rules.TOO_SHORT.rejects(words) | quality_rules.REPETITIVE.rejects(repeated, words)
+    is_short = quality_rules.TOO_SHORT.rejects(F.col("n_words"))
+    failed = is_short | quality_rules.REPETITIVE.rejects(F.col("n_repeat_words"), F.col("n_words"))
     names = (measure.__name__ for measure in report)
     return judged.select("doc_id", *names, failed.alias("base_failed"), "kept")
 
@@ -97,7 +97,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the documents as shards of equal bytes, with equal texts side by side, and list them."""
+    """Write the documents as shards of equal bytes, equal texts side by side, and list them."""
     size = _text_bytes() + RECORD_OVERHEAD_BYTES
     docs = read_documents(spark, data_dir).select("doc_id", "text")
     sharded = sharding.assign_shards(docs, SHARDS, F.xxhash64("text"), size, F.col("doc_id"))

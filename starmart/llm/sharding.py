@@ -171,7 +171,7 @@ def _subdivide(
 def _tasks(
     ranges: list[_Range], shards: int, total: int, task_size: float
 ) -> Iterator[tuple[str | None, int, int]]:
-    """Join a shard's neighbouring ranges while a task can hold them: splitter, shard, first slot."""
+    """Join a shard's adjacent ranges while a task can hold them: splitter, shard, first slot."""
     start, current, slot, load = 0, None, 0, 0
     for one in ranges:
         shard = (2 * start + one.size) * shards // (2 * total)
