@@ -21,6 +21,14 @@ MAX_INLINE_WORDS = 500
 
 SCORE = "sentiment_score"
 
+# Everyday English words of praise and blame, by polarity.
+_EVERYDAY_WORDS = {
+    1.0: "amazing best brilliant delicious excellent fantastic perfect superb wonderful",
+    0.5: "enjoyable fresh good great love lovely nice pleasant tasty terrific",
+    -0.5: "bad bland burnt disappointing greasy poor soggy stale tasteless",
+    -1.0: "appalling awful disgusting dreadful hate horrible inedible terrible worst",
+}
+
 # A scorer takes a frame and the name of its text column, and adds the column SCORE.
 Scorer = Callable[[DataFrame, str], DataFrame]
 Analyser = Callable[[str], float]
@@ -57,6 +65,12 @@ def lexicon_scorer(lexicon: DataFrame) -> Scorer:
     return score
 
 
+def score_by_everyday_words(df: DataFrame, text: str) -> DataFrame:
+    """The default scorer: ``lexicon_scorer`` with a short, fixed list of words."""
+    polarities = {word: value for value, line in _EVERYDAY_WORDS.items() for word in line.split()}
+    return df.withColumn(SCORE, _score_inline(F.col(text), polarities))
+
+
 def analyser_scorer(make_analyser: Callable[[], Analyser]) -> Scorer:
     """Score a text with the caller's language analyser, or 0 where that fails.
 

@@ -3,11 +3,11 @@
 import pytest
 
 from starmart.operators import sentiment
-from starmart.operators.analysers import everyday_word_analyser
 from starmart.operators.frames import small_frame
 from starmart.plans import queries
 from tests import samples
 from tests.oracle import assert_matches_sql, assert_same_rows, sql_records
+from tests.plans import explained
 
 SCORES = {
     "Good café": 0.75,
@@ -56,7 +56,8 @@ def test_every_kept_review_goes_to_the_callers_analyser(spark, awkward_dir):
     assert_same_rows(scored, expected)
 
 
-def test_the_stand_in_analyser_rises_with_the_score(spark, small_dir):
-    scored = queries.review_sentiment_external_scorer(spark, small_dir, everyday_word_analyser())
+def test_the_default_scorer_is_native_and_rises_with_the_score(spark, small_dir):
+    scored = queries.review_sentiment_external_scorer(spark, small_dir)
+    assert "Python" not in explained(scored)
     means = dict(scored.groupBy("score").avg("sentiment_score").collect())
     assert means[1] < means[2] < 0 < means[4] < means[5]
