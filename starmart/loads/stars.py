@@ -40,7 +40,8 @@ class LoadOptions:
     ``staging_dir`` receives the cleaned tables as CSV, also when the load is rejected. ``scorer``
     gives reviews their sentiment. ``not_null`` makes further columns mandatory, as in
     ``{"dim_user": ["user_id"]}``. ``afresh`` empties and redeclares the tables first, whatever
-    then becomes of the load. ``on_written`` is told of each table before it is published.
+    then becomes of the load. ``on_written`` is told of each table before it is published. Without
+    ``check`` nothing is rejected, and a number that is too large is stored as unreadable.
     """
 
     staging_dir: str | None = None
@@ -48,6 +49,7 @@ class LoadOptions:
     not_null: Mapping[str, Sequence[str]] | None = None
     afresh: bool = False
     on_written: Callable[[Table], None] | None = None
+    check: bool = True
 
 
 @dataclass(frozen=True)
@@ -120,19 +122,19 @@ def _stage_and_check(
         for table, rows in candidates.items()
         if options.staging_dir and table != tables.DIM_REVIEWER
     ]
-    check = partial(enforce_constraints, candidates, options.not_null)
-    in_parallel(warehouse.spark, [check, *exports])
+    checks = [partial(enforce_constraints, candidates, options.not_null)] if options.check else []
+    in_parallel(warehouse.spark, checks + exports)
 
 
 def _build_survey(raw: DataFrame, write: _Write, options: LoadOptions) -> None:
-    write(tables.DIM_CUSTOMER, dimensions.dim_customer(raw, flag_ranges=True))
+    write(tables.DIM_CUSTOMER, dimensions.dim_customer(raw, options.check))
 
 
 def _build_orders(raw: DataFrame, write: _Write, options: LoadOptions) -> None:
     in_parallel(
         raw.sparkSession,
         [
-            lambda: write(tables.FACT_ORDERS, facts.fact_orders(raw, flag_ranges=True)),
+            lambda: write(tables.FACT_ORDERS, facts.fact_orders(raw, options.check)),
             lambda: write(tables.DIM_TIME, dimensions.dim_time(raw)),
             lambda: write(tables.DIM_RESTAURANT, dimensions.dim_restaurant(raw)),
             lambda: write(tables.DIM_CUSTOMER_ORDERS, dimensions.dim_customer_orders(raw)),
@@ -142,13 +144,13 @@ def _build_orders(raw: DataFrame, write: _Write, options: LoadOptions) -> None:
 
 def _build_events(raw: DataFrame, write: _Write, options: LoadOptions) -> None:
     users = write(tables.DIM_USER, dimensions.dim_user(raw))
-    write(tables.FACT_APP_EVENTS, facts.fact_app_events(raw, users, flag_ranges=True))
+    write(tables.FACT_APP_EVENTS, facts.fact_app_events(raw, users, options.check))
 
 
 def _build_reviews(raw: DataFrame, write: _Write, options: LoadOptions) -> None:
     if options.scorer is None:
         raise ValueError("Loading reviews needs a sentiment scorer in its options.")
-    reviews = write(tables.FACT_REVIEWS, facts.fact_reviews(raw, options.scorer, flag_ranges=True))
+    reviews = write(tables.FACT_REVIEWS, facts.fact_reviews(raw, options.scorer, options.check))
     write(tables.DIM_REVIEWER, dimensions.dim_reviewer(reviews))
 
 

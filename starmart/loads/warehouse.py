@@ -9,7 +9,7 @@ from starmart.model import layouts, tables
 from starmart.model.layouts import Layout
 from starmart.model.tables import Table
 from starmart.operators.frames import row_counts
-from starmart.sources import catalog
+from starmart.sources.catalog import CatalogGroup
 from starmart.sources.filesystem import Folder
 from starmart.sources.store import Release, TableStore
 
@@ -74,8 +74,8 @@ class Warehouse:
             with store.change() as draft:
                 draft.folders.clear()
                 draft.notes.clear()
-                for table in subject.tables if self.namespace else ():
-                    catalog.unregister_table(self.spark, self.namespace, table)
+                if self.namespace:
+                    self._entries(subject).withdraw()
 
     def row_counts(self, subjects: Iterable[Subject] = SUBJECTS) -> dict[str, int]:
         """The rows that readers see in each table, counted from storage."""
@@ -86,8 +86,8 @@ class Warehouse:
         return dict(row_counts(frames).collect())
 
     def _register(self, subject: Subject, release: Release) -> None:
-        if self.namespace is None:
-            return
-        catalog.create_namespace(self.spark, self.namespace, (self.root / "_namespace").path)
-        for table in subject.tables:
-            catalog.register_table(release, self.namespace, table)
+        if self.namespace:
+            self._entries(subject).publish(release, (self.root / "_namespace").path)
+
+    def _entries(self, subject: Subject) -> CatalogGroup:
+        return CatalogGroup(self.spark, self.namespace, subject.name, subject.tables)

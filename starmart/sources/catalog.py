@@ -1,6 +1,14 @@
-"""Catalog names for stored tables, so that SQL and views can read them."""
+"""Catalog names for stored tables, so that SQL and views can read them.
 
+A catalog changes one entry at a time, but a subject's tables must change together. Each name is
+therefore a view over external tables in a second namespace, and all of a subject's views choose
+among those by one shared one-row view, the switch. Altering the switch publishes a release. The
+optimizer folds the choice away, so a query plans as if it read the one table directly.
+"""
+
+import hashlib
 from collections import defaultdict
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -21,30 +29,78 @@ def create_namespace(spark: SparkSession, namespace: str, location: str | None =
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(namespace)}{clause}")
 
 
-def register_table(release: Release, namespace: str, table: Table) -> None:
-    """Point a table's catalog entry at a release, creating it with its declared types if absent.
-
-    The entry is external: it owns no files, and dropping it removes none.
-    """
-    spark = release.store.spark
-    name = f"{quoted(namespace)}.{table.name}"
-    if release.is_empty(table):
+class CatalogGroup:
+    """The catalog entries of tables that are published together. None of them owns any file."""
+
+    def __init__(self, spark: SparkSession, namespace: str, name: str, tables: Sequence[Table]):
+        self._spark = spark
+        self._namespace = namespace
+        self._storage = f"{namespace}_storage"
+        self._switch = f"{quoted(self._storage)}.{name}_release"
+        self._tables = tables
+
+    def publish(self, release: Release, location: str) -> None:
+        """Show a release under the tables' names, creating what is absent.
+
+        After any one statement, and so wherever a job stops, readers see one whole release.
+        ``location`` is the folder of the namespaces, should they have to be created.
+        """
+        places = {table: _location(release, table) for table in self._tables}
+        tag = hashlib.sha256(repr([*places.values()]).encode()).hexdigest()[:16]
+        shown = self._shown_tag()
+        if shown == tag and all(self._exists(self._name(table)) for table in self._tables):
+            return
+        if shown is None:
+            create_namespace(self._spark, self._namespace, location)
+            create_namespace(self._spark, self._storage, f"{location}_storage")
+            self._define_view(self._switch, f"SELECT '{tag}' AS tag")
         (release.store.root / _NO_ROWS).create()
-    location = _literal(_location(release, table))
-    if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
-    else:
-        spark.sql(f"CREATE TABLE {name} ({table.schema}) USING parquet LOCATION {location}")
-
-
-def unregister_table(spark: SparkSession, namespace: str, table: Table) -> None:
-    """Drop a table's catalog entry. A managed table is refused, as its files would go with it."""
-    name = f"{quoted(namespace)}.{table.name}"
-    if not spark.catalog.tableExists(name):
-        return
-    if spark.catalog.getTable(name).tableType != "EXTERNAL":
-        raise ValueError(f"{name} is not an external table, so it isn't part of this warehouse")
-    spark.sql(f"DROP TABLE {name}")
+        for table, place in places.items():
+            self._spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {self._stored(table, tag)} ({table.schema})"
+                f" USING parquet LOCATION {_literal(place)}"
+            )
+            self._define_view(self._name(table), self._choice(table, sorted({shown or tag, tag})))
+        if shown not in (None, tag):
+            self._define_view(self._switch, f"SELECT '{tag}' AS tag")
+            for table in self._tables:
+                self._define_view(self._name(table), self._choice(table, [tag]))
+                self._spark.sql(f"DROP TABLE IF EXISTS {self._stored(table, shown)}")
+
+    def withdraw(self) -> None:
+        """Drop all entries, so that the next release may have other columns."""
+        shown = self._shown_tag()
+        for view in (*map(self._name, self._tables), self._switch):
+            self._spark.sql(f"DROP VIEW IF EXISTS {view}")
+        for table in self._tables if shown else ():
+            self._spark.sql(f"DROP TABLE IF EXISTS {self._stored(table, shown)}")
+
+    def _choice(self, table: Table, tags: Sequence[str]) -> str:
+        """The table's rows in whichever of these releases the switch names."""
+        switch = f"(SELECT tag FROM {self._switch})"
+        checked = (
+            f"IF({switch} IN ({', '.join(map(_literal, tags))}), {switch},"
+            " raise_error('A load was published while this query was planned. Run it again.'))"
+        )
+        return " UNION ALL ".join(
+            f"SELECT * FROM {self._stored(table, tag)} WHERE {checked} = '{tag}'" for tag in tags
+        )
+
+    def _define_view(self, name: str, query: str) -> None:
+        # CREATE OR REPLACE drops the view first, which a reader could notice.
+        self._spark.sql(f"{'ALTER' if self._exists(name) else 'CREATE'} VIEW {name} AS {query}")
+
+    def _shown_tag(self) -> str | None:
+        return self._spark.table(self._switch).first()[0] if self._exists(self._switch) else None
+
+    def _exists(self, name: str) -> bool:
+        return self._spark.catalog.tableExists(name)
+
+    def _name(self, table: Table) -> str:
+        return f"{quoted(self._namespace)}.{table.name}"
+
+    def _stored(self, table: Table, tag: str) -> str:
+        return f"{quoted(self._storage)}.{table.name}_{tag}"
 
 
 def _location(release: Release, table: Table) -> str:

@@ -3,11 +3,13 @@
 import uuid
 from dataclasses import replace
 from datetime import date
+from itertools import groupby
 from pathlib import Path
 
 import pytest
 
 from starmart.loads import lookups, refresh
+from starmart.loads.queries import warehouse_refresh
 from starmart.loads.stars import LoadOptions, load_subject
 from starmart.loads.warehouse import (
     EVENTS_STAR,
@@ -23,7 +25,7 @@ from starmart.plans import dimensions, facts, queries, views
 from starmart.quality.constraints import count_violations
 from starmart.sources.staging import read_staging
 from tests.oracle import assert_matches_sql, assert_same_rows
-from tests.samples import LEXICON, csv_bytes, event, frame, order, response, review
+from tests.samples import LEXICON, csv_bytes, event, frame, order, response, review, write_tables
 
 SOUND = {
     SURVEY_STAR: [response(gender="x" * 10 + "  "), response(age="old", gender="x" * 11)],
@@ -176,8 +178,59 @@ def test_views_equal_the_marts_and_follow_a_reload(spark, warehouse, awkward_dir
         assert_matches_sql(spark.table(f"{marts}.{view}"), view[2:], awkward_dir, ordered)
 
 
-def test_a_time_lookup_opens_only_its_period(spark, store, small_dir):
+def test_sql_readers_see_one_whole_release_at_every_catalog_statement(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    def load(number: int) -> None:
+        record = order(f"o{number}", restaurant_id=f"r{number}")
+        load_subject(warehouse, ORDERS_STAR, frame(spark, ORDERS_STAR.layout, [record]))
+
+    marts = f"{warehouse.namespace}_mart"
+    warehouse.create()
+    load(1)
+    views.publish_views(spark, warehouse.namespace, marts, str(tmp_path / "marts"))
+    run, seen, fatal = spark.sql, [], []
+
+    def run_and_look(statement: str):
+        if any(part in statement.partition(" AS ")[0] for part in fatal):
+            raise KeyboardInterrupt
+        result = run(statement)
+        seen.append([row["order_id"] for row in spark.table(f"{marts}.v_orders_base").collect()])
+        return result
+
+    monkeypatch.setattr(spark, "sql", run_and_look)
+    fatal.append("orders_release")
+    with pytest.raises(KeyboardInterrupt):
+        load(2)
+    assert seen and all(rows == ["o1"] for rows in seen)
+    fatal.clear()
+    # The next load first catches up with the release that the stopped one had stored.
+    load(3)
+    assert [rows for rows, _ in groupby(seen)] == [["o1"], ["o2"], ["o3"]]
+
+
+def test_a_crashed_load_fails_the_trial_refresh(spark, tmp_path):
+    data_dir = write_tables(tmp_path)
+    (tmp_path / "raw_reviews.parquet").write_bytes(b"made up, and no Parquet")
+    with pytest.raises(refresh.RefreshIncomplete, match="reviews failed") as failure:
+        warehouse_refresh(spark, data_dir)
+    assert [report.status for report in failure.value.reports] == ["loaded"] * 3 + ["failed"]
+
+
+def periods_read(rows) -> set[str]:
+    return {Path(path).parent.name.removeprefix("period=") for path in rows.inputFiles()}
+
+
+def test_a_time_lookup_opens_only_its_periods(spark, store, small_dir):
     with store.change() as stored:
         stored.replace(tables.FACT_ORDERS, queries.fact_orders(spark, small_dir))
-    week = lookups.orders_between(stored, date(2024, 2, 27), date(2024, 3, 3))
-    assert {Path(path).parent.name for path in week.inputFiles()} == {"period=2024-02-26"}
+    days = lookups.orders_between(stored, date(2024, 2, 29), date(2024, 3, 1))
+    assert periods_read(days) == {"2024-02-29", "2024-03-01"}
+
+
+def test_the_latest_event_counts_open_only_the_newest_periods(spark, store, small_dir):
+    with store.change() as stored:
+        stored.replace(tables.FACT_APP_EVENTS, queries.fact_app_events(spark, small_dir))
+    latest = lookups.latest_event_counts(stored)
+    assert_matches_sql(latest, "latest_event_counts", small_dir, ordered=True)
+    assert len(periods_read(latest)) <= 6 < len(stored.stored_periods(tables.FACT_APP_EVENTS))
