@@ -1,6 +1,6 @@
-"""Lookups in the stored order fact, whose layout stands in for indexes.
+"""Lookups in the stored facts, whose layout stands in for indexes.
 
-A time lookup reads only its periods. Files are sorted by status and restaurant, so those filters
+A time lookup reads only its periods. Orders are sorted by status and restaurant, so those filters
 skip most Parquet pages, and a bloom filter skips the row groups that lack a customer.
 """
 
@@ -9,7 +9,8 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.model.tables import FACT_ORDERS
+from starmart.model.tables import FACT_APP_EVENTS, FACT_ORDERS
+from starmart.plans import reports
 from starmart.sources.store import Release
 
 
@@ -31,3 +32,15 @@ def most_frequent(release: Release, column: str) -> str | None:
     counts = release.read(FACT_ORDERS).groupBy(column).count()
     top = counts.orderBy(F.desc("count"), column).first()
     return top[column] if top else None
+
+
+def latest_event_counts(release: Release, limit: int = 50) -> DataFrame:
+    """The report of that name, from no more of the newest periods than it takes to fill it."""
+    # The period of the events without a readable time sorts first here, as they do in the report.
+    periods, taken = sorted(release.stored_periods(FACT_APP_EVENTS), reverse=True), 3
+    while True:
+        events = release.read(FACT_APP_EVENTS, periods[:taken])
+        counts = reports.latest_event_counts(events, limit)
+        if taken >= len(periods) or counts.count() == limit:
+            return counts
+        taken *= 2

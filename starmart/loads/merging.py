@@ -57,5 +57,17 @@ def unseen_rows(draft: Draft, table: Table, rows: DataFrame) -> DataFrame:
     return null_safe_join(rows, seen, table.key, "left_anti")
 
 
+def retire_members(draft: Draft, dimension: Table, members: DataFrame) -> None:
+    """Take members out of a dimension, and note how many, so that no generated key is reused."""
+    keys = materialize(members.select(*dimension.key))
+    draft.replace(dimension, draft.read(dimension).join(keys, [*dimension.key], "left_anti"))
+    draft.notes[f"retired_from_{dimension.name}"] = retired_members(draft, dimension) + keys.count()
+
+
+def retired_members(draft: Draft, dimension: Table) -> int:
+    """How many members a dimension has lost since it was last loaded in full."""
+    return draft.notes.get(f"retired_from_{dimension.name}", 0)
+
+
 def _periods(draft: Draft, table: Table, rows: DataFrame) -> set[str] | None:
-    return draft.periods_of(rows, table.dated_by()) if table.dated_by else None
+    return draft.periods_of(table, rows) if table.dated_by else None

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starmart.loads.merging import upsert_rows
 from starmart.loads.summaries import SUMMARISED, move_summaries
-from starmart.model.tables import FACT_ORDERS
+from starmart.model.tables import FACT_ORDERS, Table, columns_of
 from starmart.plans.records import complete_orders
 from starmart.sources.scratch import materialize
 from starmart.sources.store import Draft, Release
@@ -17,30 +17,67 @@ from starmart.sources.store import Draft, Release
 # only from updates.
 VERSIONED_ORDERS = FACT_ORDERS.extended(update_seq="bigint", inserted="boolean")
 
+# The times under which each order has been stored, for finding one whose date an update has moved.
+# It is started when it is first needed, and only appended to: an outdated row just costs a look.
+ORDER_TIMES = Table(
+    "order_times",
+    columns_of(order_id="string", order_placed_at="timestamp_ntz"),
+    sorted_by=("order_id",),
+)
+
 
 def latest_versions(raw_orders: DataFrame, position: str) -> DataFrame:
-    """Each order's complete record with the highest ``position``."""
-    others = [name for name in FACT_ORDERS.column_names if name != "order_id"]
-    return (
-        complete_orders(raw_orders)
-        .groupBy("order_id")
-        .agg(F.max_by(F.struct(*others, position), position).alias("latest"))
-        .select("order_id", "latest.*")
-    )
+    """Each order's complete record with the highest ``position``, and any copies of it.
+
+    The superseded positions are found on two columns, so no whole record is sorted or aggregated.
+    """
+    orders = complete_orders(raw_orders).select(*FACT_ORDERS.column_names, position)
+    newest = orders.groupBy("order_id").agg(F.max(position).alias(position))
+    superseded = orders.select(position).distinct().join(newest, position, "left_anti")
+    return orders.join(materialize(superseded), position, "left_anti")
 
 
 def start_orders(draft: Draft, raw_orders: DataFrame) -> None:
     """Store each order's last record as the base for updates."""
+    draft.folders.pop(ORDER_TIMES.name, None)
     draft.replace(FACT_ORDERS, latest_versions(raw_orders, "src_pos"))
 
 
+def stored_versions(draft: Draft, batch: DataFrame) -> DataFrame:
+    """The summarised and bookkeeping columns of the stored rows of a batch's orders.
+
+    Most updates keep their order's date, so the batch's own periods are searched first. Only the
+    ids that are not there are looked up in ``ORDER_TIMES``, and only their periods are opened.
+    """
+
+    def find(ids: DataFrame, periods: set[str]) -> DataFrame:
+        found = draft.read(VERSIONED_ORDERS, periods).join(ids, "order_id", "left_semi")
+        return found.select("order_id", *SUMMARISED, "update_seq", "inserted")
+
+    ids, own_periods = batch.select("order_id").distinct(), draft.periods_of(FACT_ORDERS, batch)
+    if own_periods >= draft.stored_periods(FACT_ORDERS):
+        return find(ids, own_periods)
+    nearby = materialize(find(ids, own_periods))
+    missing = materialize(ids.join(nearby, "order_id", "left_anti"))
+    if missing.isEmpty():
+        return nearby
+    if not draft.has(ORDER_TIMES):
+        draft.replace(ORDER_TIMES, draft.read(FACT_ORDERS))
+    times = draft.read(ORDER_TIMES).join(missing, "order_id", "left_semi")
+    return nearby.union(find(missing, draft.periods_of(FACT_ORDERS, times) - own_periods))
+
+
+def note_order_times(draft: Draft, entered: DataFrame) -> None:
+    """Keep ``ORDER_TIMES``, if it has been started, in step with orders that are new or moved."""
+    if draft.has(ORDER_TIMES) and not entered.isEmpty():
+        draft.append(ORDER_TIMES, entered)
+
+
 def upsert_orders(draft: Draft, raw_updates: DataFrame) -> None:
     """Store each order's newest update, unless an equal or newer one is stored already."""
-    updates = materialize(latest_versions(raw_updates, "update_seq"))
-    stored = (
-        draft.read(VERSIONED_ORDERS)
-        .join(updates, "order_id", "left_semi")
-        .select("order_id", F.struct(*SUMMARISED, "update_seq", "inserted").alias("old"))
+    updates = materialize(latest_versions(raw_updates, "update_seq").distinct())
+    stored = stored_versions(draft, updates).select(
+        "order_id", F.struct(*SUMMARISED, "update_seq", "inserted").alias("old")
     )
     changes = materialize(
         updates.join(stored, "order_id", "left")
@@ -50,6 +87,8 @@ def upsert_orders(draft: Draft, raw_updates: DataFrame) -> None:
     superseded = changes.where(F.col("old").isNotNull()).select("order_id", "old.*")
     upsert_rows(draft, VERSIONED_ORDERS, changes, superseded.select("order_id", "order_placed_at"))
     move_summaries(draft, entered=changes, left=superseded)
+    keeps_time = F.col("order_placed_at").eqNullSafe(F.col("old.order_placed_at"))
+    note_order_times(draft, changes.where(~keeps_time))
 
 
 def merged_orders(release: Release) -> DataFrame:

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.loads.order_updates import VERSIONED_ORDERS
+from starmart.loads.order_updates import VERSIONED_ORDERS, note_order_times, stored_versions
 from starmart.loads.summaries import move_summaries
 from starmart.model.layouts import ORDER_UPDATES
 from starmart.model.tables import Table, columns_of, raw_fields
 from starmart.operators.frames import any_of
-from starmart.operators.skew import lookup, sharing_keys
+from starmart.operators.skew import lookup
 from starmart.plans.records import typed_records
 from starmart.quality.constraints import OVERSIZE, REPEATED_KEY
 from starmart.session import in_parallel
@@ -68,6 +68,7 @@ def append_new_orders(draft: Draft, raw_updates: DataFrame) -> None:
         ],
     )
     move_summaries(draft, entered=appended)
+    note_order_times(draft, appended)
 
 
 def dispositions(release: Release) -> DataFrame:
@@ -83,7 +84,7 @@ def _claims(draft: Draft, sound: DataFrame) -> DataFrame:
     """Per order of the batch: its ``first_seq``, and why its key is ``taken`` if it is stored."""
     was_loaded = F.bool_or(F.isnull("inserted") | ~F.col("inserted"))
     taken = (
-        sharing_keys(draft.read(VERSIONED_ORDERS), sound, ["order_id"])
+        stored_versions(draft, typed_records(sound, ORDER_UPDATES))
         .groupBy("order_id")
         .agg(F.when(was_loaded, "existing_key").otherwise(REPEATED_KEY).alias("taken"))
     )

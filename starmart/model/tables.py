@@ -6,6 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starmart.functions.times import to_event_time
 from starmart.model.fields import StoredColumn
 from starmart.model.layouts import EVENTS, ORDERS, REVIEWS, SURVEY, Layout
 
@@ -15,8 +16,9 @@ class Table:
     """A stored table.
 
     ``references`` are the dimensions whose key column this table also has. A table with
-    ``dated_by`` is partitioned by the calendar period of that time. ``sorted_by`` orders the rows
-    of each file and ``bloom_filters`` adds Parquet bloom filters, so that lookups skip most data.
+    ``dated_by`` is partitioned by the ``grain``, a calendar period, of that time. ``sorted_by``
+    orders the rows of each file and ``bloom_filters`` adds Parquet bloom filters, so that lookups
+    skip most data. ``indexes`` are the columns that a relational database indexes instead.
     """
 
     name: str
@@ -24,8 +26,10 @@ class Table:
     key: tuple[str, ...] = ()
     references: tuple["Table", ...] = ()
     dated_by: Callable[[], Column] | None = None
+    grain: str = "week"
     sorted_by: tuple[str, ...] = ()
     bloom_filters: tuple[str, ...] = ()
+    indexes: tuple[str, ...] = ()
 
     @property
     def column_names(self) -> list[str]:
@@ -86,8 +90,8 @@ DIM_TIME = Table(
         day="int",
         month="int",
         year="int",
-        weekday="string",
-    ),
+    )
+    + (StoredColumn("weekday", width=20),),
     key=("time_key",),
 )
 
@@ -101,14 +105,17 @@ FACT_ORDERS = Table(
     key=("order_id",),
     references=(DIM_RESTAURANT, DIM_CUSTOMER_ORDERS),
     dated_by=lambda: F.col("order_placed_at"),
+    grain="day",
     sorted_by=("order_status", "restaurant_id", "order_placed_at"),
     bloom_filters=("customer_id",),
+    indexes=("order_placed_at", "restaurant_id", "customer_id"),
 )
 
 FACT_APP_EVENTS = Table(
     "fact_app_events",
     (_USER_SK, *stored_fields(EVENTS, without=["user_id"])),
     references=(DIM_USER,),
+    dated_by=lambda: to_event_time(F.col("timestamp")),
 )
 
 FACT_REVIEWS = Table(

@@ -25,6 +25,8 @@ def session_builder(app_name: str = "starmart") -> SparkSession.Builder:
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # HotSpot won't compile a method beyond this size, which a wide record can generate.
         .config("spark.sql.codegen.hugeMethodLimit", "8000")
+        # Listing a dated table would otherwise take a task for each of its periods.
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "400")
     )
 
 
@@ -48,10 +50,10 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS, "50000"))
 
 
-def partition_grain(spark: SparkSession) -> str:
-    """The calendar period by which a new store partitions its dated tables."""
-    grain = spark.conf.get(PARTITION_GRAIN, "week")
-    if grain not in ("day", "week", "month"):
+def partition_grain(spark: SparkSession) -> str | None:
+    """The calendar period by which a new store partitions all dated tables, if one is set."""
+    grain = spark.conf.get(PARTITION_GRAIN, None)
+    if grain not in (None, "day", "week", "month"):
         raise ValueError(f"{PARTITION_GRAIN} must be day, week or month, not {grain!r}")
     return grain
 

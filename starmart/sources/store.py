@@ -9,7 +9,7 @@ folders behind. Published files are never changed or removed. A store takes one
 import json
 import re
 from collections import defaultdict
-from collections.abc import Callable, Collection, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import date
@@ -35,12 +35,13 @@ class Release:
     """One consistent state of a store's tables.
 
     ``folders`` holds each table's folders, relative to the store. ``notes`` are published with
-    them, which lets a job record what it has loaded in the same step as the data.
+    them, which lets a job record what it has loaded in the same step as the data. ``grain`` is set
+    if the store was started with one for all its tables.
     """
 
     store: "TableStore"
     number: int
-    grain: str
+    grain: str | None
     folders: dict[str, list[str]]
     notes: dict[str, Any]
 
@@ -59,15 +60,16 @@ class Release:
         """Whether the table is known to be empty without reading anything."""
         return not self.folders.get(table.name)
 
-    def period(self, time: Column) -> Column:
-        """The period that holds a time, named by its first day."""
-        day = F.to_date(time)
-        start = day if self.grain == "day" else F.trunc(day, self.grain)
+    def period(self, table: Table, time: Column) -> Column:
+        """The table's period that holds a time, named by its first day."""
+        day, grain = F.to_date(time), self.grain or table.grain
+        start = day if grain == "day" else F.trunc(day, grain)
         return F.coalesce(start.cast("string"), F.lit(_UNDATED))
 
-    def periods_of(self, rows: DataFrame, *times: Column) -> set[str]:
-        """The periods that hold the rows' times. The calendar bounds what is collected."""
-        periods = rows.select(F.explode(F.array(*map(self.period, times)))).distinct()
+    def periods_of(self, table: Table, rows: DataFrame, *times: Column) -> set[str]:
+        """The table's periods that hold the rows' times. The calendar bounds what is collected."""
+        named = (self.period(table, time) for time in times or [table.dated_by()])
+        periods = rows.select(F.explode(F.array(*named))).distinct()
         return {row[0] for row in periods.collect()}
 
     def stored_periods(self, table: Table) -> set[str]:
@@ -82,8 +84,7 @@ class Release:
 
     def _read_folders(self, table: Table, folders: Collection[str]) -> DataFrame:
         paths = [(self.store.root / folder).path for folder in folders]
-        reader = self.store.spark.read.schema(table.schema).options(**self.store.options)
-        rows = reader.load(paths, self.store.file_format)
+        rows = self.store.spark.read.schema(table.schema).parquet(*paths)
         # The limit tells the optimizer that there are no rows, so that it drops joins with them.
         return rows if paths else rows.limit(0)
 
@@ -134,12 +135,12 @@ class Draft(Release):
         partitions = [_PERIOD] if table.dated_by else []
         if table.dated_by:
             # Rebalancing gives each task few periods, and splits a period that is too big for one.
-            period = self.period(table.dated_by())
+            period = self.period(table, table.dated_by())
             rows = rows.withColumn(_PERIOD, period).hint("rebalance", _PERIOD)
         if table.sorted_by:
             rows = rows.sortWithinPartitions(*partitions, *table.sorted_by)
-        writer = rows.write.options(**self.store.options, **_bloom_filter_options(table))
-        writer.save(target.path, self.store.file_format, partitionBy=partitions)
+        writer = rows.write.options(**_bloom_filter_options(table))
+        writer.parquet(target.path, partitionBy=partitions)
         name = target.path.rpartition("/")[2]
         return [f"{name}/{period}" for period in target.names()] if partitions else [name]
 
@@ -148,17 +149,10 @@ class TableStore:
     """A folder of tables. ``on_publish`` is told of every new release."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        on_publish: Callable[[Release], None] | None = None,
-        file_format: str = "parquet",
-        options: Mapping[str, Any] | None = None,
+        self, spark: SparkSession, path: str, on_publish: Callable[[Release], None] | None = None
     ):
         self.spark = spark
         self.root = Folder(spark, path).qualified()
-        self.file_format = file_format
-        self.options = dict(options or {})
         self._on_publish = on_publish
 
     def current(self) -> Release:

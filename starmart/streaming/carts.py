@@ -77,7 +77,7 @@ def _stored_near(
     draft: Draft, table: Table, new: DataFrame, time: str, reach: timedelta
 ) -> DataFrame:
     """The stored rows of the new rows' users and products, in the periods within their reach."""
-    periods = draft.periods_of(new, F.col(time), F.col(time) + reach)
+    periods = draft.periods_of(table, new, F.col(time), F.col(time) + reach)
     return sharing_keys(draft.read(table, periods), new, _SHOPPER)
 
 
@@ -89,7 +89,7 @@ def _with_latest_cart(purchases: DataFrame, carts: DataFrame) -> DataFrame:
     is_purchase = F.col("purchased_at").isNotNull()
     # A cart has no src_pos, which sorts it ahead of a purchase at the same instant.
     ordered = with_preceding(
-        timeline,
+        materialize(timeline),
         _SHOPPER,
         [F.coalesce("purchased_at", "carted_before"), "src_pos"],
         F.when(~is_purchase, F.col("carted_before")),

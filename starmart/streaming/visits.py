@@ -64,7 +64,7 @@ def _merge_batch(draft: Draft, events: DataFrame) -> None:
 def _visits_near(draft: Draft, spans: DataFrame) -> DataFrame:
     """The stored visits that come within a pause of the time that their user's spans cover."""
     earliest, latest = F.min("started_at") - LONGEST_PAUSE, F.max("ended_at") + LONGEST_PAUSE
-    first_period = spans.select(draft.period(earliest)).first()[0]
+    first_period = spans.select(draft.period(VISITS, earliest)).first()[0]
     periods = {period for period in draft.stored_periods(VISITS) if period >= first_period}
     reach = spans.groupBy(F.col("user_id").alias("user")).agg(
         earliest.alias("earliest"), latest.alias("latest")

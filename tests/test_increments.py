@@ -13,7 +13,9 @@ from starmart.model.tables import DIM_RESTAURANT, DIM_TIME, FACT_ORDERS
 from starmart.plans import dimensions, facts, marts
 from starmart.quality.constraints import ConstraintsViolated, count_violations
 from starmart.sources.raw import read_raw
+from starmart.sources.store import Release
 from tests.oracle import assert_matches_sql, assert_same_rows, run_sql
+from tests.plans import explained
 from tests.samples import event, frame, order
 
 
@@ -47,6 +49,38 @@ def test_upserts_out_of_order_and_replayed(store, awkward_dir, raw_orders, updat
     assert_matches_sql(restated, "revenue_daily_incremental", awkward_dir)
 
 
+def test_an_upsert_opens_only_the_periods_of_its_orders(spark, store, monkeypatch):
+    def on_day(order_id: str, day: int, **fields) -> dict:
+        return order(order_id, order_placed_at=f"1:00 PM, May {day} 2024", **fields)
+
+    records = [on_day(f"o{day}", day) for day in range(1, 6)]
+    with store.change() as draft:
+        order_updates.start_orders(draft, frame(spark, ORDERS, records))
+    opened, read = set(), Release._read_folders
+
+    def note_and_read(release, table, folders):
+        opened.update(int(folder[-2:]) for folder in folders if table.name == FACT_ORDERS.name)
+        return read(release, table, folders)
+
+    def days_opened_by(update: dict) -> set[int]:
+        opened.clear()
+        with store.change() as draft:
+            order_updates.upsert_orders(draft, frame(spark, ORDER_UPDATES, [update]))
+        return set(opened)
+
+    monkeypatch.setattr(Release, "_read_folders", note_and_read)
+    assert days_opened_by(on_day("o2", 2, update_seq=1)) == {2}
+    days_opened_by(on_day("new", 9, update_seq=2))
+    assert days_opened_by(on_day("o3", 4, update_seq=3)) == {3, 4}
+    assert days_opened_by(on_day("new", 1, update_seq=4)) == {1, 9}
+    stored = store.read(FACT_ORDERS).select("order_id", F.day("order_placed_at"))
+    assert_same_rows(stored, [("o1", 1), ("new", 1), ("o2", 2), ("o3", 4), ("o4", 4), ("o5", 5)])
+
+
+def test_the_latest_versions_are_found_without_sorting_whole_records(raw_orders):
+    assert "Sort" not in explained(order_updates.latest_versions(raw_orders, "src_pos"))
+
+
 def test_merging_restaurants_again_changes_no_attribute(store, awkward_dir, raw_orders, updates):
     with store.change() as draft:
         draft.replace(DIM_RESTAURANT, dimensions.dim_restaurant(raw_orders))
