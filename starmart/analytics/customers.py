@@ -48,7 +48,7 @@ def _score_cuts(customers: DataFrame, merits: list[Column], population: int) ->
     """By index of the measure: the values that a customer must exceed to rise by one level."""
     values = F.array(*(merit.cast(MONEY_SUM_TYPE) for merit in merits))
     counts = customers.select(F.posexplode(values).alias("measure", "value"))
-    counts = counts.groupBy("measure", "value").count()
+    counts = materialize(counts.groupBy("measure", "value").count())
     totals = with_running_total(counts, ["measure"], ["value"], F.col("count"), "at_most")
     cuts = [
         F.min(F.when(F.col("at_most") * SCORE_LEVELS >= level * population, F.col("value")))

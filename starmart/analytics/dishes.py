@@ -34,7 +34,9 @@ def dish_sales(orders: DataFrame) -> DataFrame:
         .agg(F.sum("orders").alias("orders"), F.sum("quantity").alias("quantity"))
     )
     best_first = [F.desc("quantity"), "dish"]
-    ranked = with_running_total(sold, ["restaurant_id"], best_first, F.lit(1), "dish_rank")
+    ranked = with_running_total(
+        materialize(sold), ["restaurant_id"], best_first, F.lit(1), "dish_rank"
+    )
     return ranked.withColumn("dish_rank", F.col("dish_rank").cast("int"))
 
 

@@ -29,7 +29,9 @@ def frequent_itemsets(baskets: DataFrame, min_baskets: int, max_size: int) -> Da
         candidates = _extended(occurrences)
         levels.append(_frequent(candidates, "set", min_baskets))
         if size < max_size:
-            occurrences = lookup(candidates, levels[-1].select("set"), ["set"], "left_semi")
+            extensible = candidates.where(F.col("used") < F.size("basket"))
+            frequent = levels[-1].select("set")
+            occurrences = materialize(lookup(extensible, frequent, ["set"], "left_semi"))
 
     members = union_all(levels).withColumn("item", F.explode("set"))
     return (

@@ -2,7 +2,8 @@
 
 Each cuts the ordered rows into slices of similar size, works inside the slices in parallel, and
 passes one summary per slice on to the later slices. The keyed ones do that for hot keys only, and
-give the others a plain window. All write their input down, so pass only the columns needed.
+give the others a plain window. Sliced rows are written down, so pass only the columns needed. The
+input is read more than once, so it must be deterministic, and materialized if it is costly.
 """
 
 from collections.abc import Callable, Sequence
@@ -73,7 +74,6 @@ def _over_earlier_rows(
     slice_summary: Column,
 ) -> DataFrame:
     """Aggregate a key's earlier rows in two parts: those of the row's slice, and those before."""
-    df = materialize(df)
     hot = hot_keys(df, keys)
     ordinary = df if hot is None else null_safe_join(df, hot, keys, "left_anti")
     result = ordinary.withColumns(

@@ -5,8 +5,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.model.layouts import EVENTS, ORDERS, REVIEWS, SURVEY
-from starmart.operators.analysers import default_analyser
-from starmart.operators.sentiment import Analyser, analyser_scorer, lexicon_scorer
+from starmart.operators.sentiment import (
+    Analyser,
+    analyser_scorer,
+    lexicon_scorer,
+    score_by_everyday_words,
+)
 from starmart.plans import dimensions, facts, marts, reports
 from starmart.plans.inputs import read_events, read_orders
 from starmart.plans.records import complete_records
@@ -69,8 +73,11 @@ def fact_reviews_numbered(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_sentiment_external_scorer(
     spark: SparkSession, data_dir: str, make_analyser: Callable[[], Analyser] | None = None
 ) -> DataFrame:
-    """The review fact scored by the caller's language analyser, with 0 wherever that fails."""
-    scorer = analyser_scorer(make_analyser or default_analyser())
+    """The review fact scored by the caller's language analyser, with 0 wherever that fails.
+
+    Without an analyser, a fixed list of everyday words is applied, and no row reaches Python.
+    """
+    scorer = analyser_scorer(make_analyser) if make_analyser else score_by_everyday_words
     return facts.fact_reviews(read_raw(spark, data_dir, REVIEWS), scorer)
 
 
@@ -117,7 +124,7 @@ def top_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 newest orders."""
-    return reports.latest_orders(read_orders(spark, data_dir), dim_restaurant(spark, data_dir))
+    return reports.latest_raw_orders(read_raw(spark, data_dir, ORDERS))
 
 
 def latest_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

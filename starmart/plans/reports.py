@@ -7,27 +7,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.model.tables import RESTAURANT_ATTRIBUTES
-from starmart.plans import marts
+from starmart.plans import dimensions, marts
+from starmart.plans.records import complete_orders
+from starmart.sources.scratch import materialize
 
 
 def latest_orders(orders: DataFrame, restaurants: DataFrame, limit: int = 20) -> DataFrame:
-    """The newest orders, with the columns of the base mart. Only these few are joined."""
-    # Unchecked orders may repeat an id, and are then told apart by their source position.
-    tie_breakers = [name for name in ("order_id", "src_pos") if name in orders.columns]
-    newest_first = [F.desc("order_placed_at"), *tie_breakers]
-    # Finding the cut-off in the time column alone spares reading all the others in full.
+    """The newest orders of the stored fact, with the columns of the base mart."""
+    # A cut-off that is found in the time column alone lets the scan skip nearly all files.
     times = orders.select("order_placed_at").orderBy(F.desc("order_placed_at")).limit(limit)
     cut_off = F.lit(times.select(F.min("order_placed_at").cast("string")).first()[0])
     recent = orders.where(F.col("order_placed_at") >= cut_off.cast("timestamp_ntz"))
-    return (
-        marts.with_order_measures(recent.drop(*RESTAURANT_ATTRIBUTES))
-        .orderBy(*newest_first)
-        .limit(limit)
-        .join(restaurants, "restaurant_id")
-        .orderBy(*newest_first)
-        .limit(limit)
-        .select(*marts.BASE_COLUMNS)
-    )
+    return _as_base_rows(_newest(recent, limit), restaurants, limit)
+
+
+def latest_raw_orders(raw_orders: DataFrame, limit: int = 20) -> DataFrame:
+    """``latest_orders`` from raw records, by one top-k. Only the restaurants shown are built."""
+    needed = {*marts.BASE_COLUMNS, "distance", "items_in_order", "src_pos"}
+    orders = complete_orders(raw_orders).drop(*RESTAURANT_ATTRIBUTES)
+    newest = materialize(_newest(orders.drop(*set(orders.columns) - needed), limit))
+    shown = [row["restaurant_id"] for row in newest.select("restaurant_id").collect()]
+    restaurants = dimensions.dim_restaurant(raw_orders.where(F.col("restaurant_id").isin(shown)))
+    return _as_base_rows(newest, restaurants, limit)
 
 
 def latest_daily_revenue(orders: DataFrame, limit: int = 20) -> DataFrame:
@@ -61,3 +62,14 @@ def latest_event_counts(events: DataFrame, limit: int = 50) -> DataFrame:
 def restaurant_leaderboard(orders: DataFrame, restaurants: DataFrame, limit: int = 20) -> DataFrame:
     """The restaurants with the highest revenue."""
     return marts.top_restaurants(orders, restaurants).limit(limit)
+
+
+def _newest(orders: DataFrame, limit: int) -> DataFrame:
+    # Unchecked orders may repeat an id, and are then told apart by their source position.
+    tie_breakers = [name for name in ("order_id", "src_pos") if name in orders.columns]
+    return orders.orderBy(F.desc("order_placed_at"), *tie_breakers).limit(limit)
+
+
+def _as_base_rows(newest: DataFrame, restaurants: DataFrame, limit: int) -> DataFrame:
+    measured = marts.with_order_measures(newest.drop(*RESTAURANT_ATTRIBUTES))
+    return _newest(measured.join(restaurants, "restaurant_id"), limit).select(*marts.BASE_COLUMNS)

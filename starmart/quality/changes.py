@@ -15,7 +15,7 @@ def order_change_log(orders: DataFrame, updates: DataFrame) -> DataFrame:
     """Each distinct update, compared with its order's previous update or else its last record."""
     version = F.struct(*TRACKED_FIELDS)
     updates = materialize(updates.select("order_id", "update_seq", *TRACKED_FIELDS).distinct())
-    originals = (
+    originals = materialize(
         sharing_keys(orders, updates, ["order_id"])
         .groupBy("order_id")
         .agg(F.max_by(version, "src_pos").alias("version"))

@@ -1,25 +1,33 @@
 """Properties of the physical plans that decide how the queries behave on large tables."""
 
-import io
 import re
-from contextlib import redirect_stdout
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from starmart.loads.stars import load_subject
 from starmart.loads.warehouse import ORDERS_STAR, Warehouse
+from starmart.operators.frames import with_each_number
 from starmart.plans.views import publish_views
 from starmart.registry import all_queries
+from tests.plans import explained
 from tests.samples import frame, order
 
 QUERIES = all_queries()
 
 
-def explained(df: DataFrame, mode: str = "simple") -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        df.explain(mode)
-    return text.getvalue()
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plans of the intermediate results, which a query's final plan no longer shows."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def explain_and_write(writer, *arguments, **options):
+        plans.append(explained(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    return plans
 
 
 @pytest.fixture
@@ -55,8 +63,27 @@ def test_a_filter_does_not_parse_the_order_time_again(plan_of):
 
 
 @pytest.mark.parametrize("name", ["dim_customer", "dim_time", "dim_user", "customer_rfm_scores"])
-def test_numbering_and_ranking_never_use_a_single_task(plan_of, name):
-    assert "SinglePartition" not in plan_of(name)
+def test_numbering_and_ranking_never_use_a_single_task(plan_of, written_plans, name):
+    steps = plan_of(name) + "".join(written_plans)
+    assert "Exchange" in steps and "SinglePartition" not in steps
+
+
+def test_windows_without_a_hot_key_write_nothing_down(plan_of, written_plans):
+    assert "Window" in plan_of("event_transitions") + "".join(written_plans)
+    assert all("Aggregate" in plan for plan in written_plans)
+
+
+def test_the_latest_orders_take_one_top_k_and_build_only_their_restaurants(plan_of, written_plans):
+    assert re.search(r"PushedFilters: .*In\(restaurant_id", plan_of("latest_orders", "formatted"))
+    (top_k,) = written_plans
+    assert "TakeOrderedAndProject" in top_k and "Exchange" not in top_k
+
+
+def test_a_huge_range_is_expanded_by_many_tasks(spark):
+    numbers = with_each_number(spark.range(1), F.lit(5), F.lit(100_004), "number")
+    by_task = numbers.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("number")).collect()
+    assert sum(total for *_, total in by_task) == sum(range(5, 100_005))
+    assert max(rows for _, rows, _ in by_task) < 20_000
 
 
 @pytest.mark.parametrize(
@@ -116,3 +143,4 @@ def test_the_views_let_spark_split_a_hot_restaurant(spark, configure, tmp_path):
     ranking = spark.table("dw_hot_mart.v_top_restaurants")
     assert ranking.collect()[0]["orders"] == 2000
     assert "skew=true" in explained(ranking)
+    assert "Subquery" not in explained(ranking)
