@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starmart.functions.answers import AGREEMENT_SCORES, yes_flag
 from starmart.functions.measures import money_sum, ratio
 from starmart.functions.orders import distance_km
-from starmart.functions.text import fold_text, is_present
+from starmart.functions.text import fold_text, is_present, whole_field
 from starmart.model.fields import AGREEMENT, FLAG
 from starmart.model.layouts import ORDERS, SURVEY
 from starmart.plans.records import typed_records
@@ -14,6 +14,9 @@ from starmart.plans.records import typed_records
 # The answers that plainly mean no.
 _NO_ANSWERS = ("no", "false", "0")
 
+_FIGURE = r"([0-9]++\.?[0-9]*+|\.[0-9]++)\s*+"
+_KILOMETRES = _FIGURE + "(kms?|kilomet(er|re)s?)?"
+
 
 def revenue_reconciliation(raw_orders: DataFrame) -> DataFrame:
     """Control totals per export date: the records and revenue that reach the marts, and the rest.
@@ -34,15 +37,25 @@ def revenue_reconciliation(raw_orders: DataFrame) -> DataFrame:
 
 
 def misread_distances(orders: DataFrame) -> DataFrame:
-    """The distance texts that the marts' digits-only rule drops or turns into a wrong figure.
+    """Every distance text that is no plain figure in km, and so may mislead the digits-only rule.
 
-    ``problem`` is ``unreadable``, ``joined_digits`` as in ``1-2km``, or ``metres`` as in ``750m``.
+    ``problem`` is ``unreadable``, ``joined_digits`` as in ``1-2km``, ``metres`` as in ``750 m``,
+    ``other_unit`` as in ``2 miles``, ``bound`` as in ``<1km``, or ``other_text`` as in
+    ``approx. 3km``.
     """
     text = F.col("distance")
+
+    def reads(pattern: str) -> Column:
+        return fold_text(text).rlike(whole_field(pattern))
+
     problem = (
         F.when(F.isnull("read_as_km"), "unreadable")
+        .when(reads(_KILOMETRES), None)
         .when(text.rlike("[0-9][^0-9.]++[0-9]"), "joined_digits")
-        .when(text.rlike("[0-9] *+[Mm]"), "metres")
+        .when(reads(_FIGURE + "(m|met(er|re)s?)"), "metres")
+        .when(reads(_FIGURE + "[a-z]+"), "other_unit")
+        .when(reads(r"[<>]=?\s*" + _KILOMETRES), "bound")
+        .otherwise("other_text")
     )
     return (
         orders.where(text.isNotNull())

@@ -9,7 +9,7 @@ from starmart.functions.times import to_event_time, to_order_time, to_review_tim
 from starmart.model.layouts import EVENTS, ORDER_UPDATES, ORDERS, REVIEWS, SUBJECT_LAYOUTS, SURVEY
 from starmart.operators.frames import union_all
 from starmart.plans.records import complete_orders
-from starmart.quality import bills, changes, fields, keys, losses
+from starmart.quality import bills, changes, fields, keys, losses, volumes
 from starmart.sources.raw import read_raw
 
 
@@ -95,3 +95,9 @@ def source_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for layout, time in own_times.items()
     )
+
+
+def export_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a source's export is absent, or unusually small or large."""
+    sources = {layout.raw_table: read_raw(spark, data_dir, layout) for layout in SUBJECT_LAYOUTS}
+    return volumes.volume_alerts(sources)

@@ -6,8 +6,10 @@ from decimal import Decimal
 import pytest
 
 from starmart.model.layouts import EVENTS, ORDERS, REVIEWS, SURVEY
+from starmart.operators.frames import small_frame
 from starmart.operators.sentiment import lexicon_scorer
 from starmart.plans import dimensions, facts, marts
+from starmart.quality.losses import misread_distances
 from tests.oracle import assert_same_rows
 from tests.samples import LEXICON, event, frame, order, response, review
 
@@ -99,3 +101,18 @@ def test_reviews_lose_copies_and_incomplete_rows(spark):
     reviews = facts.fact_reviews(frame(spark, REVIEWS, records), scorer)
     assert_same_rows(dimensions.dim_reviewer(reviews), [["REV_A"], ["REV_B"]])
     assert_same_rows(marts.reviews_summary(reviews), [(1, 1, -0.375), (5, 2, 0.375)], ordered=True)
+
+
+def test_every_distance_that_is_no_plain_figure_in_km_is_reported(spark):
+    problems = {
+        "approx. 3km": "other_text",
+        "500 ft": "other_unit",
+        "2 miles": "other_unit",
+        "750\xa0m": "metres",
+        "1-2km": "joined_digits",
+        "<1km": "bound",
+        "near": "unreadable",
+    }
+    texts = [[text] for text in (*problems, "3km", " 2.5 KM", "4", None)]
+    found = misread_distances(small_frame(spark, texts, "distance string"))
+    assert dict(found.select("distance", "problem").collect()) == problems
