@@ -82,6 +82,17 @@ def read_records(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def exports_between(
+    data_dir: str, folder: Path, since: date = date.min, before: date = date.max
+) -> str:
+    """A copy of a data folder with only the records that were exported in a span of days."""
+    tables = {
+        name: [row for row in read_records(data_dir, name) if since <= row["export_date"] < before]
+        for name in (layout.raw_table for layout in SUBJECT_LAYOUTS)
+    }
+    return write_tables(folder, sentiment_lexicon=read_records(data_dir, LEXICON_TABLE), **tables)
+
+
 def csv_bytes(layout: Layout, records: list[dict], **dialect) -> bytes:
     """Records as a CSV file under the layout's headers and in its encoding."""
     text = io.StringIO()
