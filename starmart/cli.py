@@ -4,16 +4,20 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.loads import refresh
-from starmart.loads.delivery import deliver_star
+from starmart.loads import lookups, refresh
+from starmart.loads.archive import archive_old_facts
+from starmart.loads.delivery import deliver_warehouse
 from starmart.loads.event_batches import BATCHED_USERS, append_event_batch
-from starmart.loads.order_updates import VERSIONED_ORDERS
+from starmart.loads.mart_delivery import deliver_marts
+from starmart.loads.order_updates import ORDER_TIMES, VERSIONED_ORDERS
 from starmart.loads.quarantine import QUARANTINE
+from starmart.loads.reload_diff import review_reload
 from starmart.loads.star_merge import merge_into_star
 from starmart.loads.stars import LoadOptions, LoadReport
 from starmart.loads.warehouse import EVENTS_STAR, ORDERS_STAR, SUBJECTS, Warehouse
@@ -26,9 +30,9 @@ from starmart.model.tables import (
     FACT_APP_EVENTS,
     FACT_ORDERS,
     FACT_REVIEWS,
+    Table,
 )
-from starmart.operators.analysers import default_analyser
-from starmart.operators.sentiment import Scorer, analyser_scorer, lexicon_scorer
+from starmart.operators.sentiment import Scorer, lexicon_scorer, score_by_everyday_words
 from starmart.plans import marts, reports
 from starmart.plans.views import publish_views, view_row_counts
 from starmart.quality.constraints import ConstraintsViolated
@@ -37,6 +41,7 @@ from starmart.session import session_builder
 from starmart.sources.database import Database
 from starmart.sources.exports import read_source
 from starmart.sources.filesystem import Folder
+from starmart.sources.outbox import earlier_exports
 from starmart.sources.scratch import clear_scratch
 from starmart.sources.store import TableStore
 from starmart.sources.uploads import OK, read_upload_folder
@@ -45,22 +50,30 @@ from starmart.streaming.runner import stream_raw, stream_uploads
 
 _ORDER_TABLES = (FACT_ORDERS, DIM_RESTAURANT)
 
-# Each report with the stored tables that it takes.
+
+def _over(build: Callable[..., DataFrame], *tables: Table) -> Callable[[Warehouse], DataFrame]:
+    return lambda warehouse: build(*warehouse.read_together(*tables))
+
+
+def _latest_event_counts(warehouse: Warehouse) -> DataFrame:
+    return lookups.latest_event_counts(warehouse.store(EVENTS_STAR).current())
+
+
 REPORTS = {
-    "orders_base": (marts.orders_base, _ORDER_TABLES),
-    "revenue_daily": (marts.revenue_daily, (FACT_ORDERS,)),
-    "revenue_by_area": (marts.revenue_by_area, _ORDER_TABLES),
-    "order_status_ratio": (marts.order_status_ratio, (FACT_ORDERS,)),
-    "distance_items_dist": (marts.distance_items_dist, (FACT_ORDERS,)),
-    "event_funnel": (marts.event_funnel, (FACT_APP_EVENTS,)),
-    "reviews_summary": (marts.reviews_summary, (FACT_REVIEWS,)),
-    "top_restaurants": (marts.top_restaurants, _ORDER_TABLES),
-    "latest_orders": (reports.latest_orders, _ORDER_TABLES),
-    "latest_daily_revenue": (reports.latest_daily_revenue, (FACT_ORDERS,)),
-    "top_areas": (reports.top_areas, _ORDER_TABLES),
-    "latest_distance_items": (reports.latest_distance_items, (FACT_ORDERS,)),
-    "latest_event_counts": (reports.latest_event_counts, (FACT_APP_EVENTS,)),
-    "restaurant_leaderboard": (reports.restaurant_leaderboard, _ORDER_TABLES),
+    "orders_base": _over(marts.orders_base, *_ORDER_TABLES),
+    "revenue_daily": _over(marts.revenue_daily, FACT_ORDERS),
+    "revenue_by_area": _over(marts.revenue_by_area, *_ORDER_TABLES),
+    "order_status_ratio": _over(marts.order_status_ratio, FACT_ORDERS),
+    "distance_items_dist": _over(marts.distance_items_dist, FACT_ORDERS),
+    "event_funnel": _over(marts.event_funnel, FACT_APP_EVENTS),
+    "reviews_summary": _over(marts.reviews_summary, FACT_REVIEWS),
+    "top_restaurants": _over(marts.top_restaurants, *_ORDER_TABLES),
+    "latest_orders": _over(reports.latest_orders, *_ORDER_TABLES),
+    "latest_daily_revenue": _over(reports.latest_daily_revenue, FACT_ORDERS),
+    "top_areas": _over(reports.top_areas, *_ORDER_TABLES),
+    "latest_distance_items": _over(reports.latest_distance_items, FACT_ORDERS),
+    "latest_event_counts": _latest_event_counts,
+    "restaurant_leaderboard": _over(reports.restaurant_leaderboard, *_ORDER_TABLES),
 }
 
 _EVENT_STREAMS = {
@@ -73,7 +86,7 @@ STREAMS = (*_EVENT_STREAMS, "event_files", "reviews", "revenue_by_area", "order_
 
 # The tables that grow by appends, by the folder of their store.
 _APPENDED_TABLES = {
-    ORDERS_STAR.name: (VERSIONED_ORDERS, DIM_CUSTOMER_ORDERS, DIM_TIME, QUARANTINE),
+    ORDERS_STAR.name: (VERSIONED_ORDERS, ORDER_TIMES, DIM_CUSTOMER_ORDERS, DIM_TIME, QUARANTINE),
     EVENTS_STAR.name: (BATCHED_USERS, FACT_APP_EVENTS),
     "streams/event_files": (events.INGESTED_EVENTS, events.SKIPPED_FILES),
     "streams/hourly_activity": (events.COUNTED_EVENTS, events.LATE_EVENTS),
@@ -123,6 +136,9 @@ def build_parser() -> argparse.ArgumentParser:
     start.add_argument("--afresh", action="store_true", help="empty and redeclare the tables first")
     start.add_argument("--refresh-id", help="a name under which a stopped refresh can resume")
     loading.add_argument("--attempt", type=int, default=1, help="the number of this attempt")
+    sourcing = argparse.ArgumentParser(add_help=False)
+    for subject in SUBJECTS:
+        sourcing.add_argument(f"--{subject.name}", metavar="SOURCE", help="CSV or *.parquet")
     showing = argparse.ArgumentParser(add_help=False)
     showing.add_argument("--output", help="a new folder for the whole result, as Parquet")
 
@@ -132,10 +148,13 @@ def build_parser() -> argparse.ArgumentParser:
         return subparser
 
     add("create", _create, target).add_argument("--afresh", action="store_true")
-    command = add("refresh", _refresh, loading)
-    for subject in SUBJECTS:
-        command.add_argument(f"--{subject.name}", metavar="SOURCE", help="CSV or *.parquet")
-    add("refresh-uploads", _refresh_uploads, loading).add_argument("folder")
+    add("refresh", _refresh, loading, sourcing)
+    add("refresh-uploads", _refresh_uploads, loading, showing).add_argument("folder")
+    command = add("review-reload", _review_reload, target, scoring, sourcing, showing)
+    command.add_argument("--report", required=True, help="a folder for the rows that differ")
+    command = add("archive", _archive, target, showing)
+    command.add_argument("archive", help="the archive's folder")
+    command.add_argument("--before", required=True, type=date.fromisoformat, metavar="DATE")
     command = add("update-orders", _update_orders, target)
     command.add_argument("source")
     command.add_argument("--append-only", action="store_true", help="never change a stored order")
@@ -147,6 +166,11 @@ def build_parser() -> argparse.ArgumentParser:
     command = add("export-database", _export_database, target)
     command.add_argument("connection", help="a JSON file with url, and properties or schema")
     command.add_argument("--subject", choices=[subject.name for subject in SUBJECTS])
+    destination = add("export-marts", _export_marts, target, showing).add_mutually_exclusive_group(
+        required=True
+    )
+    destination.add_argument("--folder", help="each mart becomes FOLDER/current/MART")
+    destination.add_argument("--connection", help="a JSON file as for export-database")
     command = add("stream", _stream, target, scoring)
     command.add_argument("job", choices=STREAMS)
     command.add_argument("--data", required=True, help="the folder of raw tables")
@@ -155,7 +179,9 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("name", choices=all_queries(), metavar="NAME")
     command.add_argument("--data", required=True, help="the folder of raw tables")
     add("compact", _compact, target)
-    add("unused-paths", _unused_paths, target).add_argument("--staging")
+    add("unused-paths", _unused_paths, target).add_argument(
+        "--exports", nargs="*", default=[], help="staging, mart and report folders"
+    )
     return parser
 
 
@@ -166,25 +192,34 @@ def _create(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the tables of each subject whose source is given."""
-    sources = {each.name: getattr(args, each.name) for each in SUBJECTS if getattr(args, each.name)}
-    if not sources:
-        raise SystemExit("Give the source of at least one subject.")
+    sources = _sources(args)
     warehouse, options = _warehouse(spark, args), _load_options(spark, args)
     _conclude(spark, refresh.refresh_warehouse(warehouse, sources, options, _run_of(args)))
 
 
 def _refresh_uploads(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Replace the subjects that have usable files in a folder of uploads named for them."""
+    """Replace the subjects that have usable files in a folder of uploads, and list the others."""
     warehouse, options = _warehouse(spark, args), _load_options(spark, args)
     uploads = read_upload_folder(spark, args.folder)
     loads, files = refresh.refresh_from_uploads(warehouse, uploads, options, _run_of(args))
-    for skipped in files.where(F.col("status") != OK).toLocalIterator():
-        log.warning("skipped %s: %s", skipped["file_name"], skipped["status"])
+    _show(files.where(F.col("status") != OK), args)
     if not loads:
         raise SystemExit(f"{args.folder} holds no usable upload.")
     _conclude(spark, loads)
 
 
+def _review_reload(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show what a refresh from the given sources would add, remove and change."""
+    warehouse = _warehouse(spark, args)
+    _show(review_reload(warehouse, _sources(args), args.report, _scorer(spark, args)), args)
+
+
+def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Move the facts from before a date to an archive, with the members that they use."""
+    archive = Warehouse(spark, args.archive)
+    _show(archive_old_facts(_warehouse(spark, args), archive, args.before), args)
+
+
 def _update_orders(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge a raw Parquet table of order updates into the orders star."""
     updates = spark.read.schema(ORDER_UPDATES.raw_schema).parquet(args.source)
@@ -210,17 +245,18 @@ def _publish_marts(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Compute a mart or report from the stored warehouse."""
-    build, tables = REPORTS[args.name]
-    _show(build(*_warehouse(spark, args).read_together(*tables)), args)
+    _show(REPORTS[args.name](_warehouse(spark, args)), args)
 
 
 def _export_database(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Deliver all tables, or one subject's, to a relational database."""
-    database = Database(**json.loads(Path(args.connection).read_text()))
-    for subject in SUBJECTS:
-        if args.subject in (None, subject.name):
-            frames = _warehouse(spark, args).read_together(*subject.tables)
-            log.info("delivered %s", deliver_star(dict(zip(subject.tables, frames)), database))
+    """Deliver all tables, or one subject's, to a relational database with their constraints."""
+    subjects = [subject for subject in SUBJECTS if args.subject in (None, subject.name)]
+    log.info("delivered %s", deliver_warehouse(_warehouse(spark, args), _database(args), subjects))
+
+
+def _export_marts(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Deliver the eight marts to a folder or a relational database, where they outlive the job."""
+    _show(deliver_marts(_warehouse(spark, args), args.folder or _database(args)), args)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -266,21 +302,32 @@ def _unused_paths(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the folders that no published table uses any more."""
     warehouse = _warehouse(spark, args)
     stores = [warehouse.store(subject) for subject in SUBJECTS]
-    for parent in filter(None, [(warehouse.root / "streams").path, args.staging]):
-        stores += [TableStore(spark, f"{parent}/{name}") for name in Folder(spark, parent).names()]
-    for store in stores:
-        for path in store.unused_paths():
-            print(path)
+    streams = warehouse.root / "streams"
+    stores += [TableStore(spark, (streams / name).path) for name in streams.names()]
+    paths = [path for store in stores for path in store.unused_paths()]
+    paths += [path for outbox in args.exports for path in earlier_exports(Folder(spark, outbox))]
+    print(*paths, sep="\n")
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, args.target, args.namespace)
 
 
+def _sources(args: argparse.Namespace) -> dict[str, str]:
+    sources = {each.name: getattr(args, each.name) for each in SUBJECTS if getattr(args, each.name)}
+    if not sources:
+        raise SystemExit("Give the source of at least one subject.")
+    return sources
+
+
+def _database(args: argparse.Namespace) -> Database:
+    return Database(**json.loads(Path(args.connection).read_text()))
+
+
 def _scorer(spark: SparkSession, args: argparse.Namespace) -> Scorer:
     if args.lexicon:
         return lexicon_scorer(spark.read.parquet(args.lexicon))
-    return analyser_scorer(default_analyser())
+    return score_by_everyday_words
 
 
 def _load_options(spark: SparkSession, args: argparse.Namespace) -> LoadOptions:

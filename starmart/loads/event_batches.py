@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.loads.merging import retired_members
 from starmart.model.tables import DIM_USER, FACT_APP_EVENTS
 from starmart.plans.dimensions import dim_user
 from starmart.plans.facts import fact_app_events
@@ -25,7 +26,7 @@ def append_event_batch(
     if batch in store.current().notes.get("batches", []):
         return False
     with store.change() as draft:
-        new_users = dim_user(raw_events, known=draft.read(DIM_USER))
+        new_users = dim_user(raw_events, draft.read(DIM_USER), retired_members(draft, DIM_USER))
         draft.append(BATCHED_USERS, new_users.withColumn("first_batch", F.lit(batch)))
         users = draft.read(DIM_USER)
         events = fact_app_events(raw_events, users, flag_ranges=check)

@@ -5,22 +5,26 @@ shows what a load would do without touching a real target.
 """
 
 import uuid
+from collections.abc import Iterable
 from contextlib import suppress
 from dataclasses import replace
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.measures import money_sum
 from starmart.loads import (
+    archive,
     delivery,
     event_batches,
     lookups,
+    mart_delivery,
     order_updates,
     quarantine,
     refresh,
+    reload_diff,
     star_merge,
     summaries,
 )
@@ -59,6 +63,8 @@ from starmart.sources.staging import export_staging, read_staging
 from starmart.sources.store import Release, scratch_store
 from starmart.sources.uploads import OK
 
+_FACT_SUBJECTS = (ORDERS_STAR, EVENTS_STAR, REVIEWS_STAR)
+
 
 def survey_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the customer survey, and return the stored ``dim_customer``."""
@@ -84,6 +90,7 @@ def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all nine tables, and return the audit."""
     sources, options = _sources(spark, data_dir), _options(spark, data_dir)
     reports = refresh.refresh_warehouse(_trial_warehouse(spark), sources, options)
+    refresh.raise_if_failed(reports)
     return refresh.load_audit(spark, reports)
 
 
@@ -92,6 +99,7 @@ def warehouse_refresh_from_files(spark: SparkSession, data_dir: str) -> DataFram
     options = replace(_options(spark, data_dir), staging_dir=None)
     warehouse, uploads = _trial_warehouse(spark), read_uploads(spark, data_dir)
     reports, files = refresh.refresh_from_uploads(warehouse, uploads, options, every_subject=True)
+    refresh.raise_if_failed(reports)
     usable = F.col("status") == OK
     file_counts = files.groupBy("subject").agg(
         F.count_if(usable).alias("files_read"), F.count_if(~usable).alias("files_skipped")
@@ -117,11 +125,10 @@ def warehouse_refresh_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     after_stop = warehouse.row_counts()
     second_run = refresh.Run("drill", attempt=2)
     reports = refresh.refresh_warehouse(warehouse, sources, options, second_run)
+    refresh.raise_if_failed(reports)
 
     rows = []
     for report in reports:
-        if report.error:
-            raise report.error
         run = refresh.loading_run(warehouse, report.subject)
         for table in report.subject.tables:
             counts = after_stop[table.name], report.rows_loaded.get(table.name, 0)
@@ -186,7 +193,7 @@ def app_events_database_export(
             return materialize(app_events_database_export(spark, data_dir, embedded))
     users = built.dim_user(spark, data_dir)
     events = materialize(facts.fact_app_events(read_raw(spark, data_dir, EVENTS), users))
-    delivery.deliver_star({DIM_USER: users, FACT_APP_EVENTS: events}, database)
+    delivery.deliver_tables({DIM_USER: users, FACT_APP_EVENTS: events}, database, constrained=False)
     return delivery.delivered_events(spark, database)
 
 
@@ -278,6 +285,58 @@ def app_events_incremental_append(
     return event_batches.events_per_user(store.current())
 
 
+def warehouse_database_export(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
+    """Deliver all nine tables with their constraints, and describe each column as it arrived.
+
+    Without a ``database``, an embedded one is used, which works in local mode only.
+    """
+    if database is None:
+        with embedded_database(spark) as embedded:
+            return warehouse_database_export(spark, data_dir, embedded)
+    warehouse = _stored(spark, data_dir, SUBJECTS, check=True)
+    delivery.deliver_warehouse(warehouse, database)
+    return delivery.delivered_columns(spark, database)
+
+
+def marts_export(
+    spark: SparkSession,
+    data_dir: str,
+    target: Database | str | None = None,
+    first_before: date = date(2024, 3, 1),
+) -> DataFrame:
+    """Deliver the marts of the earlier records and then of all, and total what each left there."""
+    target = target or scratch_path(spark, "marts")
+    deliveries = []
+    for number, is_exported in enumerate((F.col("export_date") < first_before, None), start=1):
+        warehouse = _stored(spark, data_dir, _FACT_SUBJECTS, is_exported)
+        totals = mart_delivery.deliver_marts(warehouse, target)
+        deliveries.append(totals.select(F.lit(number).alias("delivery"), "*"))
+    return union_all(deliveries)
+
+
+def warehouse_reload_diff(
+    spark: SparkSession,
+    data_dir: str,
+    published_before: date = date(2024, 3, 1),
+    staged_from: date = date(2023, 11, 1),
+) -> DataFrame:
+    """Store the earlier exports, and count what a reload from the later ones would change."""
+    warehouse = _stored(spark, data_dir, SUBJECTS, F.col("export_date") < published_before)
+    sources = _records(spark, data_dir, SUBJECTS, F.col("export_date") >= staged_from)
+    scorer = _options(spark, data_dir).scorer
+    return reload_diff.review_reload(warehouse, sources, scratch_path(spark, "report"), scorer)
+
+
+def warehouse_archive(
+    spark: SparkSession, data_dir: str, cut_off: date = date(2024, 1, 1)
+) -> DataFrame:
+    """Store the three stars, move their old facts to an archive, and count both sides."""
+    target = Warehouse(spark, scratch_path(spark, "archive"))
+    return archive.archive_old_facts(_stored(spark, data_dir, _FACT_SUBJECTS), target, cut_off)
+
+
 class _DrillStop(BaseException):
     """Ends a refresh as a killed process would: no handler runs, and half-written tables stay."""
 
@@ -304,6 +363,28 @@ def _loaded(spark: SparkSession, data_dir: str, subject: Subject) -> Warehouse:
     return warehouse
 
 
+def _records(
+    spark: SparkSession, data_dir: str, subjects: Iterable[Subject], where: Column | None
+) -> dict[str, DataFrame]:
+    raw = {subject.name: read_raw(spark, data_dir, subject.layout) for subject in subjects}
+    return raw if where is None else {name: rows.where(where) for name, rows in raw.items()}
+
+
+def _stored(
+    spark: SparkSession,
+    data_dir: str,
+    subjects: Iterable[Subject],
+    where: Column | None = None,
+    check: bool = False,
+) -> Warehouse:
+    """A new warehouse of the subjects' records, without catalog names or staging files."""
+    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
+    options = replace(_options(spark, data_dir), staging_dir=None, check=check)
+    sources = _records(spark, data_dir, subjects, where)
+    refresh.raise_if_failed(refresh.refresh_warehouse(warehouse, sources, options))
+    return warehouse
+
+
 def _attempt_outcome(attempt: int, report: LoadReport, published: Release) -> DataFrame:
     violations = {
         "repeated_keys": report.violation_count(FACT_ORDERS, REPEATED_KEY),

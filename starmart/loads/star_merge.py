@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.loads.merging import unseen_rows
+from starmart.loads.merging import retired_members, unseen_rows
 from starmart.loads.order_updates import upsert_orders
 from starmart.loads.quarantine import QUARANTINE, append_new_orders, has_oversize_value
 from starmart.model.tables import (
@@ -48,7 +48,8 @@ def merge_dimensions(draft: Draft, raw_updates: DataFrame) -> None:
         draft.append(DIM_CUSTOMER_ORDERS, unseen_rows(draft, DIM_CUSTOMER_ORDERS, customers))
 
     def add_times() -> None:
-        draft.append(DIM_TIME, dimensions.dim_time(records, known=draft.read(DIM_TIME)))
+        known, retired = draft.read(DIM_TIME), retired_members(draft, DIM_TIME)
+        draft.append(DIM_TIME, dimensions.dim_time(records, known, retired))
 
     merges = [add_customers, add_times, lambda: merge_restaurants(draft, records)]
     in_parallel(records.sparkSession, merges)

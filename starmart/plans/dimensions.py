@@ -54,14 +54,15 @@ def dim_customer_orders(raw_orders: DataFrame) -> DataFrame:
     return typed_records(raw_orders.select("customer_id"), ORDERS).dropna().distinct()
 
 
-def dim_time(raw_orders: DataFrame, known: DataFrame | None = None) -> DataFrame:
+def dim_time(raw_orders: DataFrame, known: DataFrame | None = None, retired: int = 0) -> DataFrame:
     """One row per observed order time, and one for all unreadable times together.
 
-    Given the ``known`` dimension, only the rows to add to it are returned.
+    Given the ``known`` dimension, only the rows to add to it are returned. Their keys also skip
+    those of its ``retired`` members.
     """
     times = typed_records(raw_orders.select("src_pos", "order_placed_at"), ORDERS)
     time = F.col("order_placed_at")
-    return _number_members(times, "order_placed_at", known).select(
+    return _number_members(times, "order_placed_at", known, retired).select(
         F.col("number").alias("time_key"),
         time,
         F.to_date(time).alias("date"),
@@ -73,13 +74,14 @@ def dim_time(raw_orders: DataFrame, known: DataFrame | None = None) -> DataFrame
     )
 
 
-def dim_user(raw_events: DataFrame, known: DataFrame | None = None) -> DataFrame:
+def dim_user(raw_events: DataFrame, known: DataFrame | None = None, retired: int = 0) -> DataFrame:
     """One row per app user. Events without a user share one member, whose ``user_id`` is null.
 
-    Given the ``known`` dimension, only the rows to add to it are returned.
+    Given the ``known`` dimension, only the rows to add to it are returned. Their keys also skip
+    those of its ``retired`` members.
     """
     users = typed_records(raw_events.select("src_pos", "user_id"), EVENTS)
-    return _number_members(users, "user_id", known).select(
+    return _number_members(users, "user_id", known, retired).select(
         prefixed_key(F.col("number"), APP_USER_PREFIX).alias("user_sk"), "user_id"
     )
 
@@ -89,11 +91,13 @@ def dim_reviewer(reviews: DataFrame) -> DataFrame:
     return reviews.select("reviewer_id").distinct()
 
 
-def _number_members(records: DataFrame, member: str, known: DataFrame | None) -> DataFrame:
+def _number_members(
+    records: DataFrame, member: str, known: DataFrame | None, retired: int
+) -> DataFrame:
     """Give each new value of ``member`` the next free ``number``, in order of first appearance."""
     members = records.groupBy(member).agg(F.min("src_pos").alias("src_pos"))
     if known is None:
         return with_row_number(members, ["src_pos"], "number")
     unseen = null_safe_join(members, known.select(member), [member], "left_anti")
     numbered = with_row_number(unseen, ["src_pos"], "number")
-    return numbered.withColumn("number", F.col("number") + known.count())
+    return numbered.withColumn("number", F.col("number") + known.count() + retired)

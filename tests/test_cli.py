@@ -104,8 +104,20 @@ def test_exporting_to_a_database(spark, starmart, inbox, tmp_path):
         starmart("export-database", tmp_path / "connection.json")
         warehouse = Warehouse(spark, str(tmp_path / "dw"))
         for table in (table for subject in SUBJECTS for table in subject.tables):
-            assert_same_rows(database.read(spark, table, ["1 = 1"]), warehouse.read(table))
-        assert database.count(spark, FACT_APP_EVENTS) == 2
+            assert_same_rows(database.read(spark, table), warehouse.read(table))
+        assert database.count(spark, FACT_APP_EVENTS.name) == 2
+
+
+def test_reviewing_a_reload_exporting_marts_and_archiving(spark, starmart, inbox, tmp_path):
+    source = ("--orders", inbox / "orders.csv")
+    assert starmart("review-reload", *source, "--report", tmp_path / "report") == 0
+    report = spark.read.parquet(str(tmp_path / "report" / "fact_orders"))
+    assert_same_rows(report.select("change", "new.order_id"), [("added", "o1"), ("added", "o2")])
+    starmart("refresh", *source)
+    assert starmart("export-marts", "--folder", tmp_path / "marts") == 0
+    assert spark.read.parquet(str(tmp_path / "marts" / "current" / "v_orders_base")).count() == 2
+    assert starmart("archive", tmp_path / "cold", "--before", "2025-01-01") == 0
+    assert Warehouse(spark, str(tmp_path / "cold")).row_counts()["fact_orders"] == 2
 
 
 @pytest.mark.parametrize("job", cli.STREAMS)
