@@ -36,13 +36,18 @@ def place_in_partition() -> Column:
 def with_row_number(df: DataFrame, order: Order, name: str) -> DataFrame:
     """Number all rows from 1, without gaps. ``order`` must tell all rows apart."""
     sliced = _sliced(df, order)
-    # One count per slice is collected, and so no more than there are shuffle partitions.
-    sizes = dict(sliced.groupBy(_SLICE).count().collect())
-    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
-    number = F.get(F.lit(list(starts)), F.col(_SLICE)) + F.col(_PLACE)
+    number = _before_slice(sliced, F.count("*")) + F.col(_PLACE) + 1
     return sliced.withColumn(name, number).drop(_SLICE, _PLACE)
 
 
+def with_overall_total(df: DataFrame, order: Order, count: Column, name: str) -> DataFrame:
+    """Add the sum of ``count``, which is never null, over all rows up to and including this."""
+    sliced = _sliced(df, order)
+    within = F.sum(count).over(Window.partitionBy(_SLICE).orderBy(_PLACE))
+    total = _before_slice(sliced, F.sum(count)) + within
+    return _task_per_slice(sliced).withColumn(name, total).drop(_SLICE, _PLACE)
+
+
 def with_running_total(
     df: DataFrame, keys: Sequence[str], order: Order, count: Column, name: str
 ) -> DataFrame:
@@ -87,8 +92,7 @@ def _over_earlier_rows(
     carry = aggregate(F.col("summary")).over(_earlier_rows(keys, [_SLICE])).alias(_CARRIED)
     # At most one row per hot key plus one per slice, which bounds the broadcast.
     carried = sliced.groupBy(*piece).agg(slice_summary.alias("summary")).select(*piece, carry)
-    # Hashing the slices, or letting adaptive execution merge them, would pile some onto one task.
-    spread = sliced.repartitionById(shuffle_partitions(df.sparkSession), _SLICE)
+    spread = _task_per_slice(sliced)
     within = spread.withColumn(_WITHIN, aggregate(value).over(_earlier_rows(piece, [_PLACE])))
     crowded = null_safe_join(within, F.broadcast(carried), piece).drop(_SLICE, _PLACE)
     return result.unionByName(crowded)
@@ -98,6 +102,19 @@ def _earlier_rows(keys: Sequence[str], order: Order) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _before_slice(sliced: DataFrame, total: Column) -> Column:
+    """The sum of an aggregate over the slices before each row's own."""
+    # One number per slice is collected, and so no more than there are shuffle partitions.
+    totals = dict(sliced.groupBy(_SLICE).agg(total).collect())
+    earlier = (totals.get(index, 0) for index in range(max(totals, default=0)))
+    return F.get(F.lit(list(accumulate(earlier, initial=0))), F.col(_SLICE))
+
+
+def _task_per_slice(sliced: DataFrame) -> DataFrame:
+    # Hashing the slices, or letting adaptive execution merge them, would pile some onto one task.
+    return sliced.repartitionById(shuffle_partitions(sliced.sparkSession), _SLICE)
+
+
 def _sliced(df: DataFrame, order: Order) -> DataFrame:
     """The rows with their slice and place, written down because the cuts come from a sample."""
     ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)

@@ -111,3 +111,9 @@ def test_frequent_itemsets_equal_counting_every_subset(spark, either_size):
     numbered = [(number, *basket) for number, basket in enumerate(baskets.items())]
     rows = small_frame(spark, numbered, "basket_id int, items array<string>, baskets long")
     assert_same_rows(frequent_itemsets(rows, 4, 4), expected)
+
+
+def test_an_overall_total_runs_across_slices(spark, either_size):
+    order, count = [F.desc("id")], F.col("id") * 10**9
+    totals = ordering.with_overall_total(spark.range(500), order, count, "total")
+    assert_same_rows(totals, [(n, sum(range(n, 500)) * 10**9) for n in range(500)])
