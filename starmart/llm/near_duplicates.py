@@ -25,7 +25,7 @@ from starmart.llm.columns import pack, unpack
 from starmart.llm.minhash import TensoredBanding, shingle_sets
 from starmart.llm.texts import with_text_columns
 from starmart.operators.graphs import connected_components
-from starmart.operators.ordering import with_row_number, with_running_total
+from starmart.operators.ordering import with_overall_total, with_row_number
 from starmart.operators.skew import shuffled_lookup
 from starmart.sources.scratch import materialize
 
@@ -194,11 +194,10 @@ def _confirmed_links(nodes: DataFrame, texts: DataFrame, similarity: Similarity)
     labelled = (
         anchored.join(shingled.select("node", "weight"), "node")
         .join(anchor_links, "node", "left")
-        .withColumns({"label": F.coalesce("label", "node"), "everything": F.lit(0)})
+        .withColumn("label", F.coalesce("label", "node"))
     )
     # Nodes with the same anchor are neighbours, so that most buckets lie within one block.
-    order = ["anchor", "label", "node"]
-    filled = with_running_total(labelled, ["everything"], order, F.col("weight"), "filled")
+    filled = with_overall_total(labelled, ["anchor", "label", "node"], F.col("weight"), "filled")
     # Every node also has a seat of its own: a bit in a word, so that 64 can share one number.
     seat = F.floor(F.col("filled") / _NODE_WEIGHT)
     places = {
