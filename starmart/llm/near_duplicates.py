@@ -202,8 +202,8 @@ def _confirmed_links(nodes: DataFrame, texts: DataFrame, similarity: Similarity)
     seat = F.floor(F.col("filled") / _NODE_WEIGHT)
     places = {
         "block": F.floor(F.col("filled") / similarity.block_shingles),
-        "word": F.shiftright(seat, 6),
-        "bit": F.call_function("shiftleft", F.lit(1).cast("long"), (seat % 64).cast("int")),
+        "word": _word(seat),
+        "bit": _bit(seat),
     }
     placed = materialize(
         filled.withColumns(places).select("node", "label", "shared", "halves", *places)
@@ -249,15 +249,26 @@ def _tile_members(placed: DataFrame) -> DataFrame:
         .where(F.col("lead") != F.col("last"))
     )
     spans = materialize(shuffled_lookup(spans, unsettled, ["key"]))
-    # Nodes that all have the bucket's leading label have nothing to settle with each other.
-    mixed = spans.where(F.col("top") != F.col("lead"))
 
     def meetings(own: DataFrame, others: DataFrame) -> DataFrame:
-        return own.join(others.select("key", F.col("block").alias("partner")).distinct(), "key")
+        partners = others.groupBy("key", _word(F.col("block")).alias("partner_word")).agg(
+            F.bit_or(_bit(F.col("block"))).alias("partner_bits")
+        )
+        return own.join(partners, "key")
 
+    # Nodes that all have the bucket's leading label have nothing to settle with each other.
+    mixed, uniform = spans.where("top != lead"), spans.where("top = lead")
+    partner_blocks = F.filter(
+        F.sequence(F.col("partner_word") * 64, F.col("partner_word") * 64 + 63),
+        lambda block: F.col("partner_bits").bitwiseAND(_bit(block)) != 0,
+    )
     return (
-        meetings(spans, mixed)
+        meetings(uniform, mixed)
         .union(meetings(mixed, spans))
+        # The many buckets of one family ask for the same meetings, and collapse here.
+        .groupBy("block", "word", "partner_word", "partner_bits")
+        .agg(F.bit_or("bits").alias("bits"))
+        .withColumn("partner", F.explode(partner_blocks))
         .groupBy(
             F.least("block", "partner").alias("low_block"),
             F.greatest("block", "partner").alias("high_block"),
@@ -270,6 +281,16 @@ def _tile_members(placed: DataFrame) -> DataFrame:
     )
 
 
+def _word(number: Column) -> Column:
+    """Which 64-bit word of a bit set holds a number."""
+    return F.shiftright(number, 6)
+
+
+def _bit(number: Column) -> Column:
+    """A number's bit in its word."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), (number % 64).cast("int"))
+
+
 def _tile_links(tile: pa.Table, similarity: Similarity) -> Iterator[tuple[int, int]]:
     """Compare the candidates in a block or between two, and yield the labels that they join."""
     tile = tile.sort_by([("block", "ascending"), ("node", "ascending")])

@@ -37,7 +37,12 @@ def test_the_query_finds_the_components_of_all_pairs(spark, corpus_dir, records)
     assert_same_rows(queries.near_duplicate_components(spark, corpus_dir), expected)
 
 
-def test_chains_and_loose_families_are_settled_across_blocks(spark, either_size):
+@pytest.mark.parametrize(("block_shingles", "is_huge"), [(400, False), (3000, True)])
+def test_chains_and_loose_families_are_settled_across_blocks(
+    spark, request, block_shingles, is_huge
+):
+    if is_huge:
+        request.getfixturevalue("as_if_huge")
     distinct = [f"w{n}" for n in range(600)]
     chain = [" ".join(distinct[start : start + 100]) for start in range(0, 400, 9)]
     family = [edited(prose(1), 1 + seed % 4, seed) for seed in range(120)]
@@ -45,7 +50,7 @@ def test_chains_and_loose_families_are_settled_across_blocks(spark, either_size)
     borderline = [" ".join(f"b{n}" for n in range(start, start + 94)) for start in (0, 10, -11)]
     texts = [*family[::2], *chain[::-1], *borderline, *family[1::2]]
     texts += [*family[:5], "a b", "A  b", "a"]
-    similarity = Similarity(block_shingles=3000)
+    similarity = Similarity(block_shingles=block_shingles)
     found = near_duplicates.near_duplicate_classes(corpus.documents(spark, texts), similarity)
     assert_same_rows(found, classes_of_all_pairs(list(enumerate(texts)), 5))
 
