@@ -201,7 +201,10 @@ def _cross_fitted_scores(
 
 
 def _descend(good: np.ndarray, mixed: np.ndarray, slopes: Callable) -> np.ndarray:
-    """Run Adam on a penalised loss, given its ``slopes`` by the log odds of both tables' rows."""
+    """Minimise a penalised loss, given its ``slopes`` by the log odds of both tables' rows.
+
+    The steps follow the momentum, scaled by the gradient's recent length, and shrink to nothing.
+    """
     centre = np.append(mixed[:, :-1].mean(axis=0), np.float32(0))
     good, mixed = good - centre, mixed - centre
     penalty = np.append(np.full(len(centre) - 1, _PENALTY / len(good) ** 0.5), 0)
