@@ -27,12 +27,20 @@ def reshared_targets(sizes: Counter) -> dict:
         weights = {source: weight for source, weight in weights.items() if source not in above}
 
 
-def test_every_source_comes_near_its_reshared_target(spark, corpus_dir, records):
+def smallest_miss(sizes: list[int], target: int) -> int:
+    """How near whole passes and any subset of the documents can come to a target."""
+    sums = 1
+    for size in sizes:
+        sums |= sums << size
+    rest = target % max(sum(sizes), 1)
+    return min(abs(total - rest) for total, bit in enumerate(f"{sums:b}"[::-1]) if bit == "1")
+
+
+def test_every_source_comes_as_near_its_target_as_it_can(spark, corpus_dir, records):
     sized = [(one["doc_id"], len(words(one["text"])), one["source"]) for one in records]
-    sizes, taken, longest = Counter(), Counter(), Counter()
+    sizes, taken = Counter(), Counter()
     for _, size, source in sized:
         sizes[source] += size
-        longest[source] = max(longest[source], size)
     targets = reshared_targets(sizes)
 
     mix = queries.source_mix(spark, corpus_dir)
@@ -42,7 +50,8 @@ def test_every_source_comes_near_its_reshared_target(spark, corpus_dir, records)
         assert row["taken"] in (0, row["size"], 2 * row["size"])
         taken[row["source"]] += row["taken"]
     for source, target in targets.items():
-        assert abs(taken[source] - target) <= (0.5 if len(records) > 500 else longest[source] / 2)
+        own = [size for _, size, other in sized if other == source]
+        assert abs(taken[source] - round(target)) == smallest_miss(own, round(target))
 
 
 def test_a_small_budget_gets_the_nearest_possible_sum():
