@@ -5,13 +5,18 @@ folder. All but the last return the columns that they were given, whatever those
 accepts nulls, repeated rows and an empty table, with the results that its docstring states.
 """
 
+import json
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import mixing, near_duplicates, quality_classifier, quality_rules, queries
 from starmart.llm.columns import pack, unpack
 from starmart.llm.texts import word_count
-from starmart.sources.scratch import materialize
+from starmart.sources.filesystem import Folder
+from starmart.sources.scratch import scratch_path, scratch_scope
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,9 +58,35 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run all stages on the folder's documents. Each result is written as Parquet and reread."""
-    docs = queries.read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Run all stages on the folder's documents. Each result is written as Parquet and reread.
+
+    With an ``output`` folder the results stay there, and running again continues after the last
+    stage that finished. Take a new folder when the documents or the stages have changed; one that
+    was started from another data folder is refused.
+    """
+    results = Folder(spark, output or scratch_path(spark, "pipeline"))
+    docs, source = queries.read_documents(spark, sf_dir), Folder(spark, sf_dir).qualified().path
+    for name, stage in STAGES:
+        source = _written_once(results, name, source, partial(stage, spark, docs, sf_dir))
+        docs = spark.read.parquet((results / source).path)
     return docs
+
+
+def _written_once(results: Folder, name: str, source: str, compute: Callable[[], DataFrame]) -> str:
+    """The subfolder with a stage's result, which is computed unless a receipt names it already.
+
+    The receipt is written last, so a stage that stopped midway is never taken for finished. The
+    stage's intermediate tables are removed as soon as its result is stored.
+    """
+    receipt = f"{name}.json"
+    if not (results / receipt).exists():
+        target = results.new_child(name)
+        with scratch_scope(results.spark):
+            compute().write.parquet(target.path)
+        written = {"source": source, "result": target.path.rpartition("/")[2]}
+        results.create_text(receipt, json.dumps(written))
+    recorded = json.loads(results.read_text(receipt))
+    if recorded["source"] != source:
+        raise ValueError(f"{results.path} holds {name} of {recorded['source']}, not of {source}")
+    return recorded["result"]

@@ -8,9 +8,11 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from starmart.llm import queries
 from starmart.llm.tokenizer_files import tokenizer_path
+from starmart.sources.filesystem import Folder
 from starmart.sources.scratch import materialize
 from tests.llm import corpus
 from tests.llm.corpus import edited, prose
+from tests.oracle import assert_same_rows
 
 
 def test_each_stage_removes_what_it_is_there_for(spark, tmp_path):
@@ -53,3 +55,62 @@ def test_odd_rows_pass_through_all_stages(spark, odd_corpus):
 
 def test_an_empty_corpus_gives_no_rows(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).isEmpty()
+
+
+def test_clashing_columns_and_a_very_long_text_pass_through_all_stages(spark, tmp_path):
+    texts = [*(prose(n) for n in range(8)), prose(8, 60_000)]
+    data_dir = corpus.write_corpus(
+        tmp_path, documents=[(n, text, None, None) for n, text in enumerate(texts * 2)]
+    )
+    given = docs = corpus.with_clashing_columns(queries.read_documents(spark, data_dir))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = materialize(stage(spark, docs, data_dir))
+        assert docs.dtypes == given.dtypes
+    assert set(docs.collect()) == set(given.where(f"doc_id < {len(texts)}").collect())
+
+    tokenizer = Tokenizer.from_file(str(tokenizer_path(queries.ENCODING_TOKENIZER)))
+    for row in corpus_pipeline.encode_tokens(spark, docs, data_dir).collect():
+        assert row["ids"] == tokenizer.encode(texts[row["doc_id"]]).ids
+
+
+def test_a_stopped_run_continues_after_its_last_finished_stage(
+    spark, odd_corpus, tmp_path, monkeypatch
+):
+    started, output = [], str(tmp_path / "results")
+
+    def keeping(name: str, condition: str):
+        return name, lambda spark, docs, data_dir: started.append(name) or docs.where(condition)
+
+    low, broken = keeping("low", "doc_id < 20"), keeping("even", "raise_error('stop') IS NULL")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [low, broken])
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        corpus_pipeline.run(spark, odd_corpus, output)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [low, keeping("even", "doc_id % 2 = 0")])
+    expected = queries.read_documents(spark, odd_corpus).where("doc_id < 20 AND doc_id % 2 = 0")
+    for _ in range(2):
+        assert_same_rows(corpus_pipeline.run(spark, odd_corpus, output), expected)
+    assert started == ["low", "even", "even"]
+
+
+def test_results_of_another_corpus_are_refused(
+    spark, odd_corpus, empty_corpus, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", lambda spark, docs, data_dir: docs)])
+    corpus_pipeline.run(spark, odd_corpus, str(tmp_path))
+    with pytest.raises(ValueError, match="holds copy of"):
+        corpus_pipeline.run(spark, empty_corpus, str(tmp_path))
+
+
+def test_a_stages_intermediate_tables_go_once_it_is_written(spark, odd_corpus, monkeypatch):
+    files = []
+
+    def through_a_table(spark, docs, data_dir):
+        copy = materialize(docs)
+        files.extend(copy.inputFiles())
+        return copy
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", through_a_table)])
+    result = corpus_pipeline.run(spark, odd_corpus)
+    assert files and not any(Folder(spark, file).exists() for file in files)
+    assert_same_rows(result, queries.read_documents(spark, odd_corpus))
