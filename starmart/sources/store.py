@@ -26,6 +26,8 @@ from starmart.sources.scratch import scratch_path, scratch_scope
 _RELEASES = "_releases"
 _PERIOD = "period"
 _UNDATED = "undated"
+# A file gets the smallest bloom filter that fits, of this many sizes that halve from 1 MB.
+_BLOOM_FILTER_SIZES = 11
 # A written folder is named for its table and release, and made unique.
 _WRITTEN_NAME = re.compile(r"\w+-(\d+)-[0-9a-f]{32}")
 
@@ -221,6 +223,9 @@ def _period_of_folder(folder: str) -> str:
     return folder.partition(f"/{_PERIOD}=")[2]
 
 
-def _bloom_filter_options(table: Table) -> dict[str, bool]:
-    options = {f"parquet.bloom.filter.enabled#{name}": True for name in table.bloom_filters}
+def _bloom_filter_options(table: Table) -> dict[str, bool | int]:
+    options = {}
+    for name in table.bloom_filters:
+        options[f"parquet.bloom.filter.enabled#{name}"] = True
+        options[f"parquet.bloom.filter.candidates.number#{name}"] = _BLOOM_FILTER_SIZES
     return options | {"parquet.bloom.filter.adaptive.enabled": True} if options else {}

@@ -156,3 +156,16 @@ def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.scratch_path(spark, "table")
+
+
+def test_a_small_file_gets_a_small_bloom_filter(spark, store):
+    bare = Table("bare", columns_of(customer="string"))
+    filtered = Table("filtered", bare.columns, bloom_filters=("customer",))
+    with store.change() as draft:
+        for table in (bare, filtered):
+            draft.replace(table, spark.range(0, 300, 1, 1).selectExpr("string(id) AS customer"))
+    without, with_filter = (
+        Path(urlparse(store.read(table).inputFiles()[0]).path).stat().st_size
+        for table in (bare, filtered)
+    )
+    assert 300 < with_filter - without < 4096
