@@ -6,8 +6,9 @@ import weakref
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from starmart.session import is_local
 from starmart.sources.filesystem import Folder, OwnFolder
@@ -38,6 +39,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return copy
 
 
+def materialize_with_summary(
+    df: DataFrame, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize``, with aggregates that are taken while the rows are written."""
+    summary = Observation()
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return materialize(df.observe(summary, *named)), summary.get
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the intermediate results of a block when it ends, as a long-running job must."""
