@@ -50,21 +50,29 @@ class Folder:
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def read_text(self, name: str) -> str:
+        """The content of a small file in UTF-8."""
+        return self.read_bytes(name).decode()
+
+    def create_text(self, name: str, content: str) -> None:
+        """``create_bytes`` for a text, in UTF-8."""
+        self.create_bytes(name, content.encode())
+
+    def read_bytes(self, name: str) -> bytes:
         """The content of a small file."""
         system, path = (self / name)._locate()
         stream = system.open(path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def create_text(self, name: str, content: str) -> None:
+    def create_bytes(self, name: str, content: bytes) -> None:
         """Make a small file appear whole. Raises ``FileExistsError`` if the name is taken."""
         system, path = (self / name)._locate()
         _, pending = self.new_child("_pending")._locate()
         stream = system.create(pending, False)
         try:
-            stream.write(bytearray(content.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if system.exists(path) or not system.rename(pending, path):
