@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers
 
 from starmart.llm.texts import blocks, whole_text
-from starmart.llm.workers import ship_library
+from starmart.llm.workers import prepare_workers
 
 CHUNK = 16_384
 
@@ -46,7 +46,7 @@ def encode_texts(
     added. Rows are independent, so nothing is shuffled and repeated rows stay repeated. The new
     columns replace any of the same name.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     types = {"ids": "array<int>"} | ({"decoded": "string"} if with_decoded else {})
 
@@ -68,7 +68,7 @@ def decode_ids(rows: DataFrame, vocabulary: "Vocabulary", ids: str = "ids") -> D
 
     Null and unknown ids spell nothing, and bytes that are not UTF-8 become U+FFFD.
     """
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
 
     @F.arrow_udf("string")

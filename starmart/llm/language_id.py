@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from starmart.llm.columns import seeded_draw
 from starmart.llm.pruning import most_frequent
 from starmart.llm.texts import blocks, flat_bytes, split_words, whole_text, with_text_columns
-from starmart.llm.workers import ship_library
+from starmart.llm.workers import prepare_workers
 from starmart.operators.frames import union_all
 from starmart.sources.scratch import materialize
 
@@ -170,7 +170,7 @@ def identify_language(
 
 def _count_grams(known: DataFrame) -> DataFrame:
     """How often each gram of the full order occurs, by language and calibration side."""
-    ship_library(known.sparkSession)
+    prepare_workers(known.sparkSession)
 
     def count(batches):
         for batch in batches:

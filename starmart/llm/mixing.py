@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.llm.columns import pack, unpack
-from starmart.llm.workers import ship_library
+from starmart.llm.workers import prepare_workers
 from starmart.operators.frames import null_safe_join
 from starmart.operators.ordering import with_row_number, with_running_total
 from starmart.operators.skew import lookup
@@ -183,7 +183,7 @@ def _quotas(lengths: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
 
     A task gets a source's distinct lengths, of which there are no more than its longest length.
     """
-    ship_library(lengths.sparkSession)
+    prepare_workers(lengths.sparkSession)
 
     def fit(table: pa.Table) -> pa.Table:
         table = table.sort_by("size")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starmart.llm.workers import ship_library
+from starmart.llm.workers import prepare_workers
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_BYTES = 2**20
@@ -40,7 +40,7 @@ def with_text_columns(
     docs: DataFrame, text: str, function: BlockFunction, columns: str
 ) -> DataFrame:
     """Add the ``columns``, given as DDL, that ``function`` computes for each text of a block."""
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     struct = StructType.fromDDL(columns)
     schema = to_arrow_schema(struct)
 
@@ -55,7 +55,7 @@ def with_text_columns(
 
 def map_text_blocks(docs: DataFrame, text: str, function: BlockFunction, columns: str) -> DataFrame:
     """The rows, however many, that ``function`` makes of each block of texts."""
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     schema = to_arrow_schema(StructType.fromDDL(columns))
 
     def by_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

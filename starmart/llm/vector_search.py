@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.workers import ship_library
+from starmart.llm.workers import prepare_workers
 from starmart.sources.scratch import materialize
 
 SHARD_ROWS = 16_384
@@ -52,7 +52,7 @@ def build_index(
     It has a row per ``shard`` and ``node`` with the box from ``low`` to ``high``. Node 1 is the
     root and node n has the children 2n and 2n + 1. Only leaves have ``ids`` and ``points``.
     """
-    ship_library(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
 
     def build(table: pa.Table) -> pa.Table:
         nodes = _tree(table["vec_id"].to_numpy(), _matrix(table["vector"]), leaf_rows)
@@ -82,7 +82,7 @@ def top_k(
     occurs, and queries with the same id share one list. A shorter vector is padded with zeros.
     Scores are exact, and stop at the ends of the 64-bit range. Empty tables give no rows.
     """
-    ship_library(index.sparkSession)
+    prepare_workers(index.sparkSession)
     index = materialize(index)
     shards = (index.select(F.max("shard")).first()[0] or 0) + 1
     queries, blocks = _dealt(queries.toDF("query_id", "vector").distinct(), block_rows)

@@ -1,4 +1,4 @@
-"""Making the library importable in the executors' Python workers."""
+"""Preparing the executors' Python workers: the code that they import, and the batches they get."""
 
 import threading
 import uuid
@@ -8,12 +8,25 @@ from zipfile import ZipFile
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * 2**20
+
 _PACKAGE = Path(__file__).resolve().parents[1]
 _supplied_applications: set[str] = set()
 _lock = threading.Lock()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the library to the workers, and keep their batches small unless the session sets a size.
+
+    Both the JVM and Python hold several copies of a batch, all of them outside the heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Have Spark send the library's sources to every executor, once per application.
 
     A library that was itself imported from an archive came by ``--py-files`` and is there already.
