@@ -3,7 +3,8 @@
 Vectors are dealt evenly into shards. Each shard's tree splits its widest coordinate at the median
 and keeps a tight box per node, whose best corner bounds the score of everything inside. Shards are
 searched in growing waves, and each wave starts from the k-th best score that the earlier ones
-found, so that it skips every box that cannot improve on it.
+found, so that it skips every box that cannot improve on it. A box that can only tie is judged by
+its smallest id, so a large group of equal vectors is skipped like any other.
 """
 
 import heapq
@@ -26,7 +27,7 @@ QUERY_BLOCK_ROWS = 4096
 _WAVE_GROWTH = 16
 _LOWEST, _HIGHEST = -(2**63), 2**63 - 1
 _NODES = (
-    "shard long, node long, low array<long>, high array<long>, ids array<long>,"
+    "shard long, node long, low array<long>, high array<long>, first_id long, ids array<long>,"
     " points array<array<long>>"
 )
 
@@ -49,14 +50,15 @@ def build_index(
 ) -> DataFrame:
     """The trees over all quantized vectors as a table, which can be stored and searched often.
 
-    It has a row per ``shard`` and ``node`` with the box from ``low`` to ``high``. Node 1 is the
-    root and node n has the children 2n and 2n + 1. Only leaves have ``ids`` and ``points``.
+    It has a row per ``shard`` and ``node`` with the box from ``low`` to ``high`` and the smallest
+    id in it, ``first_id``. Node 1 is the root and node n has the children 2n and 2n + 1. Only
+    leaves have ``ids`` and ``points``.
     """
     prepare_workers(vectors.sparkSession)
 
     def build(table: pa.Table) -> pa.Table:
         nodes = _tree(table["vec_id"].to_numpy(), _matrix(table["vector"]), leaf_rows)
-        numbers, lows, highs, ids, points = zip(*nodes, strict=True)
+        numbers, lows, highs, first_ids, ids, points = zip(*nodes, strict=True)
         longs = pa.list_(pa.int64())
         return pa.table(
             {
@@ -64,6 +66,7 @@ def build_index(
                 "node": numbers,
                 "low": pa.array(lows, longs),
                 "high": pa.array(highs, longs),
+                "first_id": pa.array(first_ids, pa.int64()),
                 "ids": pa.array(ids, longs),
                 "points": pa.array(points, pa.list_(longs)),
             }
@@ -96,7 +99,9 @@ def top_k(
     )
     first, last = 0, 0
     while first < shards:
-        floors = best.where(F.col("rank") == k).select("query_id", F.col("score").alias("floor"))
+        floors = best.where(F.col("rank") == k).selectExpr(
+            "query_id", "score AS floor", "vec_id AS floor_id"
+        )
         asked = queries.join(floors, "query_id", "left").withColumn(
             "shard", F.explode(F.sequence(F.lit(first), F.lit(last).cast("long")))
         )
@@ -124,11 +129,11 @@ def _dealt(rows: DataFrame, part_rows: int) -> tuple[DataFrame, int]:
 def _tree(ids: np.ndarray, points: np.ndarray, leaf_rows: int, node: int = 1) -> Iterator[tuple]:
     low, high = points.min(axis=0), points.max(axis=0)
     if len(ids) <= leaf_rows:
-        yield node, low, high, ids, list(points)
+        yield node, low, high, ids.min(), ids, list(points)
         return
-    yield node, low, high, None, None
+    yield node, low, high, ids.min(), None, None
     middle = len(ids) // 2
-    order = np.argpartition(points[:, np.argmax(high.astype(float) - low)], middle)
+    order = np.lexsort((ids, points[:, np.argmax(high.astype(float) - low)]))
     for child, half in enumerate((order[:middle], order[middle:]), 2 * node):
         yield from _tree(ids[half], points[half], leaf_rows, child)
 
@@ -145,24 +150,27 @@ def _search_tree(nodes: pa.Table, block: pa.Table, k: int) -> pa.Table:
     signed = np.hstack([np.maximum(queries, 0), np.minimum(queries, 0)])
     corners = np.hstack([_matrix(nodes["high"]), _matrix(nodes["low"])])
     row_of = {node: row for row, node in enumerate(nodes["node"].to_pylist())}
-    best = _Leaders(block["floor"].fill_null(_LOWEST).to_numpy(), k)
+    first_ids = nodes["first_id"].to_pylist()
+    floors, floor_ids = block["floor"].fill_null(_LOWEST), block["floor_id"].fill_null(_HIGHEST)
+    best = _Leaders(floors.to_numpy(), floor_ids.to_numpy(), k)
     frontier = []
 
     def offer(node: int, asking: np.ndarray) -> None:
         if node in row_of and len(asking):
             bounds = _products(signed[asking], corners[[row_of[node]]])[:, 0]
-            heapq.heappush(frontier, (-int(bounds.max()), node, asking, bounds))
+            promise = -int(bounds.max()), first_ids[row_of[node]]
+            heapq.heappush(frontier, (*promise, node, asking, bounds))
 
     offer(1, np.arange(len(queries)))
     while frontier:
-        _, node, asking, bounds = heapq.heappop(frontier)
-        asking, leaf = asking[bounds >= best.floors[asking]], nodes["ids"][row_of[node]]
+        _, first_id, node, asking, bounds = heapq.heappop(frontier)
+        asking, leaf = asking[best.admits(asking, first_id, bounds)], nodes["ids"][row_of[node]]
         if leaf.is_valid and len(asking):
             ids = leaf.values.to_numpy()
             points = nodes["points"][row_of[node]].values.flatten().to_numpy().reshape(-1, width)
             scores = _products(queries[asking], points)
             rows, columns = np.nonzero(
-                (scores >= best.floors[asking, None]) & (ids != query_ids[asking, None])
+                best.admits(asking[:, None], ids, scores) & (ids != query_ids[asking, None])
             )
             best.add(asking[rows], ids[columns], scores[rows, columns])
         offer(2 * node, asking)
@@ -172,25 +180,31 @@ def _search_tree(nodes: pa.Table, block: pa.Table, k: int) -> pa.Table:
 
 
 class _Leaders:
-    """The best candidates so far. ``floors`` holds the score that each query's next must reach."""
+    """The best candidates so far. A query's floor is the score and id of its k-th best."""
 
-    def __init__(self, floors: np.ndarray, k: int):
-        self.floors, self._k = floors.copy(), k
+    def __init__(self, floors: np.ndarray, floor_ids: np.ndarray, k: int):
+        self._floors, self._floor_ids, self._k = floors.copy(), floor_ids.copy(), k
         self._found, self._unsorted = [np.empty((3, 0), np.int64)], 0
 
+    def admits(self, askers: np.ndarray, ids: np.ndarray | int, scores: np.ndarray) -> np.ndarray:
+        """Whether candidates rank no worse than their askers' floors."""
+        floors = self._floors[askers]
+        return (scores > floors) | ((scores == floors) & (ids <= self._floor_ids[askers]))
+
     def add(self, askers: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         self._found.append(np.stack([askers, ids, scores]))
         self._unsorted += len(askers)
-        if self._unsorted >= self._k * len(self.floors):
+        if self._unsorted >= self._k * len(self._floors):
             self.settle()
 
     def settle(self) -> np.ndarray:
         """Keep each query's best, raise the floors, and return askers, ids and scores."""
         found = np.hstack(self._found)
         found = found[:, np.lexsort((found[1], ~found[2], found[0]))]
-        askers, _, scores = found
+        askers, ids, scores = found
         ranks = np.arange(len(askers)) - np.searchsorted(askers, askers) + 1
-        self.floors[askers[ranks == self._k]] = scores[ranks == self._k]
+        last = ranks == self._k
+        self._floors[askers[last]], self._floor_ids[askers[last]] = scores[last], ids[last]
         self._found, self._unsorted = [found[:, ranks <= self._k]], 0
         return self._found[0]
 

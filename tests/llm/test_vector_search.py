@@ -23,6 +23,16 @@ def best_of_all_pairs(vectors: list[tuple], asked: list[tuple], k: int) -> list[
     return rows
 
 
+@pytest.fixture
+def scored(monkeypatch) -> list[int]:
+    """How many vectors or corners each multiplication in this process takes."""
+    counts, products = [], vector_search._products
+    monkeypatch.setattr(
+        vector_search, "_products", lambda a, b: counts.append(len(b)) or products(a, b)
+    )
+    return counts
+
+
 def test_the_query_matches_its_sql(spark, corpus_dir):
     assert_matches_sql(queries.nearest_vectors(spark, corpus_dir), "nearest_vectors", corpus_dir)
 
@@ -46,17 +56,23 @@ def test_fewer_candidates_than_asked_for(spark):
     assert vector_search.top_k(index.limit(0), vectors).isEmpty()
 
 
-def test_boxes_are_tight_and_a_floor_spares_most_of_them(spark, monkeypatch):
+def test_boxes_are_tight_and_a_floor_spares_most_of_them(spark, scored):
     grid = small_frame(spark, [(n, [n % 32, n // 32]) for n in range(1024)], SCHEMA)
     nodes = vector_search.build_index(grid, leaf_rows=16).toArrow()
     leaves = [node for node in nodes.to_pylist() if node["ids"]]
     assert [len(leaf["ids"]) for leaf in leaves] == [16] * 64
     assert all(leaf["high"] == [*map(max, zip(*leaf["points"]))] for leaf in leaves)
 
-    scored, products = [], vector_search._products
-    monkeypatch.setattr(
-        vector_search, "_products", lambda a, b: scored.append(len(b)) or products(a, b)
-    )
-    block = pa.table({"query_id": [-1], "vector": [[1, 1]], "floor": [61]})
+    block = pa.table({"query_id": [-1], "vector": [[1, 1]], "floor": [61], "floor_id": [2000]})
     assert vector_search._search_tree(nodes, block, 5)["score"].to_pylist() == [62, 61, 61]
     assert sum(scored) < 40
+
+
+def test_a_large_group_of_equal_vectors_is_not_scanned(spark, scored):
+    ids = random.Random(0).sample(range(4096), 4096)
+    copies = small_frame(spark, [(n, [3, 4]) for n in ids], SCHEMA)
+    nodes = vector_search.build_index(copies, leaf_rows=16).toArrow()
+    unset = pa.nulls(1, pa.int64())
+    block = pa.table({"query_id": [1], "vector": [[3, 4]], "floor": unset, "floor_id": unset})
+    assert vector_search._search_tree(nodes, block, 3)["vec_id"].to_pylist() == [0, 2, 3]
+    assert sum(scored) < 64
